@@ -9,13 +9,19 @@ session's ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from epiweather.plans import cases as case_plans
 from epiweather.plans import climate as climate_plans
 from epiweather.plans import headers as header_plans
 from epiweather.plans import panel as panel_plans
-from epiweather.session import work_dir
+from epiweather.plans import reports as report_plans
+from epiweather.plans import warehouse as warehouse_plans
+from epiweather.session import materialize, work_dir
 from epiweather.sources.feeds import FeedTables
+from epiweather.sources.panel_csv import read_panel_text, write_panel_csv
+from epiweather.sources.panel_csv import scan_panel_csv as read_panel_csv
+from epiweather.sources.warehouse_store import create_tables, write_validated
 
 
 def _feeds(spark: SparkSession, tables_dir: str) -> FeedTables:
@@ -177,3 +183,158 @@ def approx_incidence_quantiles(spark: SparkSession, tables_dir: str) -> DataFram
 def late_arrivals(spark: SparkSession, tables_dir: str, days: int = 60) -> DataFrame:
     feeds = _feeds(spark, tables_dir)
     return panel_plans.late_arrivals(feeds.case_reports, feeds.climate_readings, days)
+
+
+# --------------------------------------------------------------- panel file
+
+
+def monthly_panel(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The monthly panel, also written as a semicolon CSV sorted by month and city.
+
+    The panel is materialized once as Parquet under the work folder; the CSV
+    and the returned DataFrame both read that table.
+    """
+    panel = materialize(build_panel(spark, tables_dir), "panel")
+    write_panel_csv(panel, out_dir or work_dir(spark, "panel-csv"))
+    return panel
+
+
+def export_panel_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the panel file and return its fields as the text written."""
+    path = out_dir or work_dir(spark, "panel-csv")
+    write_panel_csv(build_panel(spark, tables_dir), path)
+    return read_panel_text(spark, path)
+
+
+def scan_panel_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the panel file, then read it back into typed columns."""
+    path = out_dir or work_dir(spark, "panel-csv")
+    write_panel_csv(build_panel(spark, tables_dir), path)
+    return read_panel_csv(spark, path)
+
+
+# ---------------------------------------------------------------- warehouse
+
+
+def create_warehouse_tables(
+    spark: SparkSession, tables_dir: str, location: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Create the four star-schema tables if absent and report their declared columns."""
+    location = location or work_dir(spark, "warehouse")
+    database = database or "warehouse_" + location.rsplit("-", 1)[-1][:12]
+    create_tables(spark, database, location)
+    return warehouse_plans.declared_columns(spark)
+
+
+def _warehouse_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    return warehouse_plans.build_warehouse(materialize(build_panel(spark, tables_dir), "panel"))
+
+
+def dim_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return warehouse_plans.dim_date(build_panel(spark, tables_dir))
+
+
+def dim_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return warehouse_plans.dim_city(build_panel(spark, tables_dir))
+
+
+def fact_climate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _warehouse_tables(spark, tables_dir)["fact_climate"]
+
+
+def fact_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _warehouse_tables(spark, tables_dir)["fact_cases"]
+
+
+def panel_key_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    panel = materialize(build_panel(spark, tables_dir), "panel")
+    return warehouse_plans.panel_key_lookup(
+        panel, warehouse_plans.dim_date(panel), warehouse_plans.dim_city(panel)
+    )
+
+
+def load_warehouse_tables(spark: SparkSession, tables_dir: str, location: str | None = None) -> dict[str, DataFrame]:
+    """Load the panel into the four tables at ``location`` (validated, overwriting)."""
+    location = location or work_dir(spark, "warehouse")
+    return write_validated(spark, _warehouse_tables(spark, tables_dir), location, mode="overwrite")
+
+
+def load_warehouse(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
+    """Load the warehouse and report the rows per table."""
+    tables = load_warehouse_tables(spark, tables_dir, location)
+    return table_shapes_of(tables)
+
+
+def table_shapes_of(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows per warehouse table, as one union of counts."""
+    parts = [
+        df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+        for name, df in tables.items()
+    ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def warehouse_constraint_check(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
+    """Violations per rule over the tables a warehouse load wrote."""
+    return warehouse_plans.constraint_violations(load_warehouse_tables(spark, tables_dir, location))
+
+
+def star_join(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
+    return warehouse_plans.star_join(load_warehouse_tables(spark, tables_dir, location))
+
+
+def star_rows_with_month(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
+    return warehouse_plans.star_rows_with_month(star_join(spark, tables_dir, location))
+
+
+def star_rows_for_cities(
+    spark: SparkSession,
+    tables_dir: str,
+    cities: list[str] | None = None,
+    lo: str = report_plans.CASES_WINDOW[0],
+    hi: str = report_plans.CASES_WINDOW[1],
+) -> DataFrame:
+    rows = star_rows_with_month(spark, tables_dir)
+    return warehouse_plans.star_rows_for_cities(rows, [report_plans.DEFAULT_CITY] if cities is None else cities, lo, hi)
+
+
+def incidence_percent_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return report_plans.incidence_percent_monthly(star_rows_with_month(spark, tables_dir))
+
+
+# ------------------------------------------------------------------ reports
+
+
+def city_zscores(spark: SparkSession, tables_dir: str, city: str = report_plans.DEFAULT_CITY) -> DataFrame:
+    return report_plans.city_zscores(star_rows_with_month(spark, tables_dir), city)
+
+
+def city_zscores_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return report_plans.city_zscores_all(build_panel(spark, tables_dir))
+
+
+def report_cases_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return report_plans.report_cases_by_city(star_rows_with_month(spark, tables_dir))
+
+
+def report_cases_by_city_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Wide month-by-city table; one column per city present in the window.
+
+    The city names are the pivot's column list and are fetched first (one row
+    per city, bounded by the manifest).
+    """
+    rows = materialize(star_rows_with_month(spark, tables_dir), "star-rows")
+    cells = report_plans.report_cases_by_city(rows)
+    cities = [r["city"] for r in cells.select("city").distinct().orderBy("city").collect()]
+    return report_plans.report_cases_by_city_wide(rows, cities)
+
+
+def report_cases_vs_precip(spark: SparkSession, tables_dir: str, city: str = report_plans.DEFAULT_CITY) -> DataFrame:
+    return report_plans.report_cases_vs_precip(star_rows_with_month(spark, tables_dir), city)
+
+
+def report_cases_vs_temp(spark: SparkSession, tables_dir: str, city: str = report_plans.DEFAULT_CITY) -> DataFrame:
+    return report_plans.report_cases_vs_temp(star_rows_with_month(spark, tables_dir), city)
