@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from epiweather.plans import cases as case_plans
 from epiweather.plans import climate as climate_plans
+from epiweather.operators.mlp import NetworkRegressor
 from epiweather.plans import headers as header_plans
+from epiweather.plans import model as model_plans
 from epiweather.plans import panel as panel_plans
 from epiweather.plans import reports as report_plans
 from epiweather.plans import warehouse as warehouse_plans
@@ -338,3 +340,68 @@ def report_cases_vs_precip(spark: SparkSession, tables_dir: str, city: str = rep
 
 def report_cases_vs_temp(spark: SparkSession, tables_dir: str, city: str = report_plans.DEFAULT_CITY) -> DataFrame:
     return report_plans.report_cases_vs_temp(star_rows_with_month(spark, tables_dir), city)
+
+
+# -------------------------------------------------------------------- model
+
+
+def _model_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return model_plans.model_input_minmax(build_panel(spark, tables_dir))
+
+
+def model_input_minmax(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _model_rows(spark, tables_dir)
+
+
+def model_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return model_plans.model_features(_model_rows(spark, tables_dir))
+
+
+def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return model_plans.train_test_split(_model_rows(spark, tables_dir))
+
+
+def _fitted(spark: SparkSession, scaled: DataFrame, regressor: NetworkRegressor | None):
+    rows = materialize(model_plans.split_features(scaled), "model-rows")
+    return rows, model_plans.fit_network(rows, regressor)
+
+
+def mlp_fit_weights(
+    spark: SparkSession, tables_dir: str, model_dir: str | None = None, regressor: NetworkRegressor | None = None
+) -> DataFrame:
+    """Fit the network on the training split and store its weights as a table."""
+    _, model = _fitted(spark, _model_rows(spark, tables_dir), regressor)
+    path = model_dir or work_dir(spark, "network-weights")
+    model.weights_frame(spark).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def mlp_training_metrics(
+    spark: SparkSession, tables_dir: str, regressor: NetworkRegressor | None = None
+) -> DataFrame:
+    """Train the network and report MSE, MAE and threshold accuracy per split."""
+    rows, model = _fitted(spark, _model_rows(spark, tables_dir), regressor)
+    return model_plans.regression_metrics(model.transform(rows))
+
+
+def case_model_training(
+    spark: SparkSession,
+    tables_dir: str,
+    panel_csv_dir: str | None = None,
+    out_dir: str | None = None,
+    regressor: NetworkRegressor | None = None,
+) -> DataFrame:
+    """Stage 4 end to end: panel file -> scaling -> split -> network -> test predictions.
+
+    The predictions of the test rows are written beside their labels.
+    """
+    csv_path = panel_csv_dir or work_dir(spark, "panel-csv")
+    write_panel_csv(build_panel(spark, tables_dir), csv_path)
+    scaled = model_plans.model_input_minmax(read_panel_csv(spark, csv_path))
+    rows, model = _fitted(spark, scaled, regressor)
+    scored = model.transform(rows.filter(F.col("split") == "test")).select(
+        "city", "month_start", "label", "prediction"
+    )
+    path = out_dir or work_dir(spark, "test-predictions")
+    scored.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
