@@ -23,7 +23,8 @@ from epiweather.session import materialize, work_dir
 from epiweather.sources.feeds import FeedTables
 from epiweather.sources.panel_csv import read_panel_text, write_panel_csv
 from epiweather.sources.panel_csv import scan_panel_csv as read_panel_csv
-from epiweather.sources.warehouse_store import create_tables, write_validated
+from epiweather.sources.jdbc import read_jdbc_query, table_row_counts, write_jdbc
+from epiweather.sources.warehouse_store import create_tables, stage_validated, write_validated
 
 
 def _feeds(spark: SparkSession, tables_dir: str) -> FeedTables:
@@ -405,3 +406,56 @@ def case_model_training(
     path = out_dir or work_dir(spark, "test-predictions")
     scored.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+# --------------------------------------------------------------------- JDBC
+
+DERBY_DRIVER = "org.apache.derby.jdbc.EmbeddedDriver"
+
+
+def _embedded_url(spark: SparkSession) -> str:
+    """A new in-memory database inside this JVM (visible to local-mode tasks only)."""
+    name = work_dir(spark, "jdbc").rsplit("-", 1)[-1]
+    return f"jdbc:derby:memory:epiweather_{name};create=true"
+
+
+def warehouse_jdbc_load_tables(
+    spark: SparkSession, tables_dir: str, url: str, driver: str | None = DERBY_DRIVER, mode: str = "overwrite"
+) -> DataFrame:
+    """Validate the warehouse, write its four tables over JDBC and count them back."""
+    staged = stage_validated(spark, _warehouse_tables(spark, tables_dir))
+    for table in warehouse_plans.TABLE_NAMES:
+        write_jdbc(staged[table], url, table, mode=mode, driver=driver)
+    return table_row_counts(spark, url, warehouse_plans.TABLE_NAMES, driver)
+
+
+def warehouse_jdbc_load(spark: SparkSession, tables_dir: str, url: str | None = None) -> DataFrame:
+    """Load the warehouse into a database (an embedded one unless ``url`` is given)."""
+    return warehouse_jdbc_load_tables(spark, tables_dir, url or _embedded_url(spark))
+
+
+def jdbc_star_join(spark: SparkSession, tables_dir: str, url: str | None = None) -> DataFrame:
+    """Load the warehouse over JDBC, then run the star join inside the database."""
+    url = url or _embedded_url(spark)
+    warehouse_jdbc_load_tables(spark, tables_dir, url).collect()
+    star = read_jdbc_query(
+        spark,
+        url,
+        warehouse_plans.STAR_JOIN_DATABASE_SQL,
+        DERBY_DRIVER if url.startswith("jdbc:derby:") else None,
+        partition_column="case_id",
+        num_partitions=spark.sparkContext.defaultParallelism,
+    )
+    return star.select(
+        F.col("month").cast("int"),
+        F.col("year").cast("int"),
+        "city",
+        "population",
+        "state",
+        F.col("cases").cast("long"),
+        "temp_max_c",
+        "temp_mean_c",
+        "temp_min_c",
+        "humidity_pct",
+        "precip_mm",
+    )

@@ -200,3 +200,16 @@ def star_rows_for_cities(rows: DataFrame, cities: list[str], lo: str, hi: str) -
     return rows.filter(
         F.col("city").isin(list(cities)) & F.col("month_start").between(F.to_date(F.lit(lo)), F.to_date(F.lit(hi)))
     )
+
+
+# The star join as one statement for a database holding the four tables
+# (identifiers quoted, as Spark's JDBC writer creates them); ``case_id`` is
+# kept so the result can be read in parallel ranges.
+STAR_JOIN_DATABASE_SQL = """
+SELECT d."month", d."year", c."city", c."population", c."state", f."cases",
+       m."temp_max_c", m."temp_mean_c", m."temp_min_c", m."humidity_pct", m."precip_mm", f."case_id"
+FROM fact_cases f
+JOIN fact_climate m ON m."climate_id" = f."climate_id"
+JOIN dim_date d ON d."date_id" = f."date_id"
+JOIN dim_city c ON c."city_id" = f."city_id"
+"""

@@ -40,25 +40,32 @@ def failed_rules(violations: DataFrame) -> list[tuple[str, int]]:
     return [(r["rule"], r["violations"]) for r in violations.filter(F.col("violations") > 0).collect()]
 
 
-def write_validated(
-    spark: SparkSession, tables: dict[str, DataFrame], location: str, mode: str = "overwrite"
+def stage_validated(
+    spark: SparkSession, tables: dict[str, DataFrame], existing: dict[str, DataFrame] | None = None
 ) -> dict[str, DataFrame]:
-    """Stage, check and publish the four tables; raise before publishing on a violation.
+    """Write the four tables to a staging folder and check every constraint there.
 
-    With ``mode="append"`` the check covers the existing rows plus the new
-    ones, so keys that would collide with stored keys are caught too.
+    ``existing`` tables (for an append) are checked together with the new
+    rows, so keys that would collide with stored keys are caught too. Raises
+    ``ConstraintViolation`` before anything is published.
     """
     staging = work_dir(spark, "warehouse-staging")
     for table in TABLE_NAMES:
         tables[table].write.mode("overwrite").parquet(table_path(staging, table))
     staged = read_warehouse(spark, staging)
-    checked = staged
-    if mode == "append":
-        existing = read_warehouse(spark, location)
-        checked = {t: existing[t].unionByName(staged[t]) for t in TABLE_NAMES}
+    checked = {t: existing[t].unionByName(staged[t]) for t in TABLE_NAMES} if existing else staged
     bad = failed_rules(constraint_violations(checked))
     if bad:
         raise ConstraintViolation(f"warehouse load rejected, violated rules: {bad}")
+    return staged
+
+
+def write_validated(
+    spark: SparkSession, tables: dict[str, DataFrame], location: str, mode: str = "overwrite"
+) -> dict[str, DataFrame]:
+    """Stage, check and publish the four tables; raise before publishing on a violation."""
+    existing = read_warehouse(spark, location) if mode == "append" else None
+    staged = stage_validated(spark, tables, existing)
     for table in TABLE_NAMES:
         staged[table].write.mode(mode).parquet(table_path(location, table))
     return read_warehouse(spark, location)
