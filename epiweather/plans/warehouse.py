@@ -213,3 +213,123 @@ JOIN fact_climate m ON m."climate_id" = f."climate_id"
 JOIN dim_date d ON d."date_id" = f."date_id"
 JOIN dim_city c ON c."city_id" = f."city_id"
 """
+
+
+def key_ceilings(tables: dict[str, DataFrame]) -> DataFrame:
+    """One row with the highest key of each table (0 for an empty table)."""
+    parts = [
+        tables[t].agg(F.coalesce(F.max(k), F.lit(0)).cast("long").alias(f"max_{k}"))
+        for t, k in PRIMARY_KEYS.items()
+    ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.crossJoin(part)
+    return out
+
+
+def _continue_keys(new_rows: DataFrame, key: str, ceiling: DataFrame, bucket, order) -> DataFrame:
+    """Dense keys for ``new_rows`` starting after the stored maximum ``max_<key>``."""
+    keyed = dense_keys(new_rows, f"_{key}", bucket=bucket, order=order)
+    return keyed.crossJoin(F.broadcast(ceiling.select(f"max_{key}"))).withColumn(
+        key, F.col(f"max_{key}") + F.col(f"_{key}")
+    ).drop(f"_{key}", f"max_{key}")
+
+
+def appended_rows(existing: dict[str, DataFrame], panel: DataFrame) -> dict[str, DataFrame]:
+    """Rows to append for ``panel`` to an existing warehouse, keys continuing.
+
+    Months and city versions already stored keep their keys; new ones are
+    numbered after the highest stored key in the usual order. Every panel row
+    becomes a new fact row numbered after the highest stored fact key.
+    """
+    ceiling = key_ceilings(existing)
+    new_months = (
+        panel.select("month_start", "year", "month")
+        .distinct()
+        .join(existing["dim_date"], ["year", "month"], "left_anti")
+    )
+    dates = _continue_keys(new_months, "date_id", ceiling, F.col("month_start"), [F.col("month_start")]).select(
+        "date_id", "month", "year"
+    )
+    fresh = panel.groupBy("city", "state", "population").agg(F.min("month_start").alias("first_month"))
+    stored = existing["dim_city"].select("city", "state", "population")
+    match = (
+        (fresh["city"] == stored["city"])
+        & (fresh["state"] == stored["state"])
+        & fresh["population"].eqNullSafe(stored["population"])
+    )
+    fresh = fresh.join(stored, match, "left_anti")
+    cities = _continue_keys(
+        fresh,
+        "city_id",
+        ceiling,
+        F.col("first_month"),
+        [F.col("first_month"), F.col("city"), F.col("state"), F.col("population").asc_nulls_first()],
+    ).select("city_id", "city", "state", "population")
+    all_dates = existing["dim_date"].unionByName(dates)
+    all_cities = existing["dim_city"].unionByName(cities)
+    keyed = dense_keys(
+        panel, "_fact", bucket=F.col("month_start"), order=[F.col("month_start"), F.col("city"), F.col("state")]
+    ).crossJoin(F.broadcast(ceiling.select("max_climate_id", "max_case_id")))
+    keyed = (
+        keyed.withColumn("climate_id", F.col("max_climate_id") + F.col("_fact"))
+        .withColumn("case_id", F.col("max_case_id") + F.col("_fact"))
+        .join(all_dates, ["year", "month"], "inner")
+        .join(city_keys(all_cities), ["city", "state"], "inner")
+    )
+    return {
+        "dim_date": dates,
+        "dim_city": cities,
+        "fact_climate": keyed.select("climate_id", *MEASURES, "date_id", "city_id"),
+        "fact_cases": keyed.select(
+            "case_id", F.col("cases").cast("long").alias("cases"), "date_id", "city_id", "climate_id"
+        ),
+    }
+
+
+def natural_fact_keys(tables: dict[str, DataFrame]) -> DataFrame:
+    """Each stored fact pair with its city, state, year and month."""
+    return (
+        tables["fact_cases"]
+        .select("case_id", "climate_id", "date_id", "city_id")
+        .join(tables["dim_date"], "date_id", "inner")
+        .join(tables["dim_city"].select("city_id", "city", "state"), "city_id", "inner")
+        .select("case_id", "climate_id", "date_id", "city_id", "city", "state", "year", "month")
+    )
+
+
+def upserted_tables(existing: dict[str, DataFrame], changes: DataFrame) -> dict[str, DataFrame]:
+    """The warehouse after merging changed panel rows into it.
+
+    A change whose (city, state, year, month) already has a fact updates that
+    fact's cases and measures in place (same keys); any other change is
+    inserted with keys continuing after the highest stored ones. Dimension
+    rows are only ever added.
+    """
+    stored = natural_fact_keys(existing)
+    matched = changes.join(stored, ["city", "state", "year", "month"], "inner")
+    inserts = changes.join(stored.select("city", "state", "year", "month"), ["city", "state", "year", "month"], "left_anti")
+    added = appended_rows(existing, inserts)
+    climate_updates = matched.select("climate_id", *MEASURES)
+    case_updates = matched.select("case_id", F.col("cases").cast("long").alias("new_cases"))
+    fact_climate = (
+        existing["fact_climate"]
+        .join(climate_updates.select("climate_id", *[F.col(m).alias(f"new_{m}") for m in MEASURES]), "climate_id", "left")
+        .select(
+            "climate_id",
+            *[F.coalesce(F.col(f"new_{m}"), F.col(m)).alias(m) for m in MEASURES],
+            "date_id",
+            "city_id",
+        )
+    )
+    fact_cases = (
+        existing["fact_cases"]
+        .join(case_updates, "case_id", "left")
+        .select("case_id", F.coalesce("new_cases", "cases").alias("cases"), "date_id", "city_id", "climate_id")
+    )
+    return {
+        "dim_date": existing["dim_date"].unionByName(added["dim_date"]),
+        "dim_city": existing["dim_city"].unionByName(added["dim_city"]),
+        "fact_climate": fact_climate.unionByName(added["fact_climate"]),
+        "fact_cases": fact_cases.unionByName(added["fact_cases"]),
+    }

@@ -11,7 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiweather.plans.warehouse import TABLE_NAMES, constraint_violations, create_table_statements
+from epiweather.plans.warehouse import (
+    TABLE_NAMES,
+    appended_rows,
+    constraint_violations,
+    create_table_statements,
+    upserted_tables,
+)
+from epiweather.schemas import PRIMARY_KEYS
 from epiweather.session import work_dir
 
 
@@ -69,3 +76,45 @@ def write_validated(
     for table in TABLE_NAMES:
         staged[table].write.mode(mode).parquet(table_path(location, table))
     return read_warehouse(spark, location)
+
+
+def append_load(spark: SparkSession, location: str, panel: DataFrame) -> dict[str, DataFrame]:
+    """Append a further panel load, keys continuing after the highest stored ones."""
+    existing = read_warehouse(spark, location)
+    added = appended_rows(existing, panel)
+    staged = stage_validated(spark, added, existing)
+    for table in TABLE_NAMES:
+        staged[table].write.mode("append").parquet(table_path(location, table))
+    return read_warehouse(spark, location)
+
+
+def upsert_load(spark: SparkSession, location: str, changes: DataFrame) -> dict[str, DataFrame]:
+    """Merge changed panel rows: update facts of known months, insert the rest.
+
+    The merged tables are staged and checked first, then replace the stored
+    ones, so a failed check leaves the warehouse untouched.
+    """
+    merged = upserted_tables(read_warehouse(spark, location), changes)
+    staged = stage_validated(spark, merged)
+    for table in TABLE_NAMES:
+        staged[table].write.mode("overwrite").parquet(table_path(location, table))
+    return read_warehouse(spark, location)
+
+
+def key_summary(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per table: rows, lowest and highest key, and distinct keys (dense when equal to rows)."""
+    parts = [
+        tables[t]
+        .agg(
+            F.count(F.lit(1)).alias("row_count"),
+            F.min(k).alias("min_key"),
+            F.max(k).alias("max_key"),
+            F.count_distinct(k).alias("distinct_keys"),
+        )
+        .select(F.lit(t).alias("table_name"), "row_count", "min_key", "max_key", "distinct_keys")
+        for t, k in PRIMARY_KEYS.items()
+    ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
