@@ -66,7 +66,8 @@ def parse_decimal_comma(text: Column | str) -> Column:
     already uses a point (``1000.0``) is read as written.
     """
     trimmed = F.trim(_col(text))
-    return F.when(~is_missing_text(trimmed), F.translate(trimmed, ",", ".").try_cast("double"))
+    missing = trimmed.isNull() | (F.lower(trimmed) == "null") | (trimmed == "")
+    return F.when(~missing, F.translate(trimmed, ",", ".").try_cast("double"))
 
 
 def clean_header_name(raw: Column | str) -> Column:

@@ -98,11 +98,15 @@ def climate_completeness(scanned: DataFrame) -> DataFrame:
     A run is a stretch of consecutive calendar months that all have a line and
     are all incomplete. Consecutive incomplete months share
     ``month_index - rank``, so runs are found with one ranking over a city's
-    incomplete months (at most one line per month, so a city's partition is
-    bounded by the calendar, not by the data volume).
+    distinct incomplete months: a city's window partition is bounded by the
+    calendar, not by the data volume.
     """
     month_index = F.year("month_start") * 12 + F.month("month_start")
-    incomplete = scanned.filter(~F.col("complete") & F.col("month_start").isNotNull())
+    # One row per incomplete city-month (repeated lines collapse map-side), so
+    # the ranking below sees at most one row per calendar month.
+    incomplete = (
+        scanned.filter(~F.col("complete") & F.col("month_start").isNotNull()).select("city", "month_start").distinct()
+    )
     by_city = Window.partitionBy("city").orderBy("month_start")
     runs = (
         incomplete.withColumn("run", month_index - F.row_number().over(by_city))

@@ -16,10 +16,12 @@ def monthly_panel(monthly_cases: DataFrame, complete_climate: DataFrame) -> Data
 
     A month missing or incomplete on either side is absent, and its cases are
     lost. Both inputs are already one row per (city, month), so the join is
-    one-to-one; Spark broadcasts a side whose measured size is small and
-    shuffles both otherwise.
+    one-to-one; Spark broadcasts a side whose measured size is small.
     """
-    joined = complete_climate.join(monthly_cases.drop("state"), ["city", "month_start"], "inner")
+    # Both sides carry the manifest's state, so joining on it too changes no
+    # row, and the case side's aggregation already hash-partitions on exactly
+    # these keys: only the climate side is shuffled for a sort-merge join.
+    joined = complete_climate.join(monthly_cases, ["city", "state", "month_start"], "inner")
     return joined.select(
         "month_start",
         *MEASURES,
