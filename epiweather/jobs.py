@@ -459,3 +459,8 @@ def jdbc_star_join(spark: SparkSession, tables_dir: str, url: str | None = None)
         "humidity_pct",
         "precip_mm",
     )
+
+
+def case_weather_lag_correlation(spark: SparkSession, tables_dir: str, max_lag: int = 3) -> DataFrame:
+    """Per city and lag of 0..3 months, correlation of cases with earlier rainfall and temperature."""
+    return panel_plans.case_weather_lag_correlation(build_panel(spark, tables_dir), max_lag)

@@ -209,3 +209,39 @@ __all__ = [
     "table_shapes",
     "unmatched_months",
 ]
+
+
+def case_weather_lag_correlation(panel: DataFrame, max_lag: int = 3, min_months: int = 3) -> DataFrame:
+    """Per city and lag k (0..max_lag months): correlation of cases with weather k months earlier.
+
+    Each panel month's weather is shifted forward by every lag (an explode of
+    a fixed, small list) and joined to the cases of the month it precedes;
+    both sides are one row per (city, month), so the join stays one-to-one.
+    A correlation is NULL when either side is constant; pairs need both
+    months in the panel.
+    """
+    weather = panel.select(
+        "city",
+        F.explode(F.sequence(F.lit(0), F.lit(max_lag))).alias("lag_months"),
+        "month_start",
+        "precip_mm",
+        "temp_mean_c",
+    ).withColumn("month_start", F.add_months("month_start", F.col("lag_months")))
+    pairs = panel.select("city", "month_start", F.col("cases").cast("double").alias("cases")).join(
+        weather, ["city", "month_start"], "inner"
+    )
+
+    def pearson(other: str):
+        constant = (F.stddev_pop("cases") == 0) | (F.stddev_pop(other) == 0)
+        return F.when(~constant, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.corr("cases", other))))
+
+    return (
+        pairs.groupBy("city", "lag_months")
+        .agg(
+            F.count(F.lit(1)).alias("months"),
+            pearson("precip_mm").alias("corr_precip"),
+            pearson("temp_mean_c").alias("corr_temp"),
+        )
+        .filter(F.col("months") >= min_months)
+        .withColumn("lag_months", F.col("lag_months").cast("int"))
+    )
