@@ -131,23 +131,30 @@ def state_monthly_totals(panel: DataFrame) -> DataFrame:
     return totals.withColumn("incidence_pct", incidence_percent("cases", "population"))
 
 
+def pearson(x, y):
+    """Pearson correlation aggregate: NULL when either side is constant, clamped to [-1, 1].
+
+    Written as ``covar_pop / (sd_x * sd_y)`` with a guarded division, because
+    the built-in ``corr`` raises on a constant group when ANSI mode is on.
+    """
+    sd_x, sd_y = F.stddev_pop(x), F.stddev_pop(y)
+    value = F.try_divide(F.covar_pop(x, y), sd_x * sd_y)
+    return F.when((sd_x != 0) & (sd_y != 0), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), value)))
+
+
 def case_weather_correlation(panel: DataFrame, min_months: int = 3) -> DataFrame:
     """Per city, Pearson correlation of cases with rainfall and with mean temperature.
 
     NULL when either side is constant; clamped to [-1, 1] against rounding.
     """
 
-    def pearson(other: str):
-        constant = (F.stddev_pop("cases") == 0) | (F.stddev_pop(other) == 0)
-        value = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.corr(F.col("cases").cast("double"), other)))
-        return F.when(~constant, value)
-
+    cases = F.col("cases").cast("double")
     return (
         panel.groupBy("city")
         .agg(
             F.count(F.lit(1)).alias("months"),
-            pearson("precip_mm").alias("corr_precip"),
-            pearson("temp_mean_c").alias("corr_temp"),
+            pearson(cases, F.col("precip_mm")).alias("corr_precip"),
+            pearson(cases, F.col("temp_mean_c")).alias("corr_temp"),
         )
         .filter(F.col("months") >= min_months)
     )
@@ -230,17 +237,12 @@ def case_weather_lag_correlation(panel: DataFrame, max_lag: int = 3, min_months:
     pairs = panel.select("city", "month_start", F.col("cases").cast("double").alias("cases")).join(
         weather, ["city", "month_start"], "inner"
     )
-
-    def pearson(other: str):
-        constant = (F.stddev_pop("cases") == 0) | (F.stddev_pop(other) == 0)
-        return F.when(~constant, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.corr("cases", other))))
-
     return (
         pairs.groupBy("city", "lag_months")
         .agg(
             F.count(F.lit(1)).alias("months"),
-            pearson("precip_mm").alias("corr_precip"),
-            pearson("temp_mean_c").alias("corr_temp"),
+            pearson(F.col("cases"), F.col("precip_mm")).alias("corr_precip"),
+            pearson(F.col("cases"), F.col("temp_mean_c")).alias("corr_temp"),
         )
         .filter(F.col("months") >= min_months)
         .withColumn("lag_months", F.col("lag_months").cast("int"))
