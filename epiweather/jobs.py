@@ -230,7 +230,8 @@ def create_warehouse_tables(
 
 
 def _warehouse_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    return warehouse_plans.build_warehouse(materialize(build_panel(spark, tables_dir), "panel"))
+    """The four tables as plans over Parquet already written to the work folder."""
+    return warehouse_plans.build_warehouse(materialize(build_panel(spark, tables_dir), "panel"), keep=materialize)
 
 
 def dim_date(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -259,7 +260,7 @@ def panel_key_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_warehouse_tables(spark: SparkSession, tables_dir: str, location: str | None = None) -> dict[str, DataFrame]:
     """Load the panel into the four tables at ``location`` (validated, overwriting)."""
     location = location or work_dir(spark, "warehouse")
-    return write_validated(spark, _warehouse_tables(spark, tables_dir), location, mode="overwrite")
+    return write_validated(spark, _warehouse_tables(spark, tables_dir), location, mode="overwrite", already_staged=True)
 
 
 def load_warehouse(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
@@ -423,7 +424,7 @@ def warehouse_jdbc_load_tables(
     spark: SparkSession, tables_dir: str, url: str, driver: str | None = DERBY_DRIVER, mode: str = "overwrite"
 ) -> DataFrame:
     """Validate the warehouse, write its four tables over JDBC and count them back."""
-    staged = stage_validated(spark, _warehouse_tables(spark, tables_dir))
+    staged = stage_validated(spark, _warehouse_tables(spark, tables_dir), already_staged=True)
     for table in warehouse_plans.TABLE_NAMES:
         write_jdbc(staged[table], url, table, mode=mode, driver=driver)
     return table_row_counts(spark, url, warehouse_plans.TABLE_NAMES, driver)

@@ -96,11 +96,17 @@ def fact_cases(keyed: DataFrame) -> DataFrame:
     )
 
 
-def build_warehouse(panel: DataFrame) -> dict[str, DataFrame]:
-    """The four star-schema tables of one panel."""
-    dates = dim_date(panel)
-    cities = dim_city(panel)
-    keyed = keyed_facts(panel, dates, cities)
+def build_warehouse(panel: DataFrame, keep=None) -> dict[str, DataFrame]:
+    """The four star-schema tables of one panel.
+
+    ``keep`` (for example ``session.materialize``) is applied to the two
+    dimensions and the keyed fact rows, so each is computed once although
+    several tables read it.
+    """
+    keep = keep or (lambda df, name: df)
+    dates = keep(dim_date(panel), "dim-date")
+    cities = keep(dim_city(panel), "dim-city")
+    keyed = keep(keyed_facts(panel, dates, cities), "keyed-facts")
     return {
         "dim_date": dates,
         "dim_city": cities,

@@ -48,18 +48,26 @@ def failed_rules(violations: DataFrame) -> list[tuple[str, int]]:
 
 
 def stage_validated(
-    spark: SparkSession, tables: dict[str, DataFrame], existing: dict[str, DataFrame] | None = None
+    spark: SparkSession,
+    tables: dict[str, DataFrame],
+    existing: dict[str, DataFrame] | None = None,
+    already_staged: bool = False,
 ) -> dict[str, DataFrame]:
     """Write the four tables to a staging folder and check every constraint there.
 
     ``existing`` tables (for an append) are checked together with the new
     rows, so keys that would collide with stored keys are caught too. Raises
-    ``ConstraintViolation`` before anything is published.
+    ``ConstraintViolation`` before anything is published. With
+    ``already_staged`` the tables are plans over files already written to the
+    work folder, and are checked where they are instead of being copied.
     """
-    staging = work_dir(spark, "warehouse-staging")
-    for table in TABLE_NAMES:
-        tables[table].write.mode("overwrite").parquet(table_path(staging, table))
-    staged = read_warehouse(spark, staging)
+    if already_staged:
+        staged = tables
+    else:
+        staging = work_dir(spark, "warehouse-staging")
+        for table in TABLE_NAMES:
+            tables[table].write.mode("overwrite").parquet(table_path(staging, table))
+        staged = read_warehouse(spark, staging)
     checked = {t: existing[t].unionByName(staged[t]) for t in TABLE_NAMES} if existing else staged
     bad = failed_rules(constraint_violations(checked))
     if bad:
@@ -68,11 +76,15 @@ def stage_validated(
 
 
 def write_validated(
-    spark: SparkSession, tables: dict[str, DataFrame], location: str, mode: str = "overwrite"
+    spark: SparkSession,
+    tables: dict[str, DataFrame],
+    location: str,
+    mode: str = "overwrite",
+    already_staged: bool = False,
 ) -> dict[str, DataFrame]:
     """Stage, check and publish the four tables; raise before publishing on a violation."""
     existing = read_warehouse(spark, location) if mode == "append" else None
-    staged = stage_validated(spark, tables, existing)
+    staged = stage_validated(spark, tables, existing, already_staged)
     for table in TABLE_NAMES:
         staged[table].write.mode(mode).parquet(table_path(location, table))
     return read_warehouse(spark, location)
