@@ -1,4 +1,7 @@
-"""Build small feed tables for tests, in the delivered layout."""
+"""Build small feed tables for tests, in the delivered layout.
+
+Every city, count and weather value built here is made up for the tests.
+"""
 
 from __future__ import annotations
 
