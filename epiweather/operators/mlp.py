@@ -257,16 +257,17 @@ class NetworkRegressor:
     batch_size: int = 32
     rounds: int = 5
     shards: int | None = None
-    rows_per_shard: int = 200_000
+    rows_per_shard: int = 2_500
     seed: int = 42
     features_col: str = "features"
     label_col: str = "label"
     order_cols: tuple[str, ...] = ()
 
-    def _shard_count(self, n_rows: int, parallelism: int) -> int:
+    def _shard_count(self, n_rows: int) -> int:
+        """One shard per ``rows_per_shard`` rows: small data trains as plain Adam."""
         if self.shards:
             return self.shards
-        return max(1, min(max(parallelism, 1), math.ceil(n_rows / 64)), math.ceil(n_rows / self.rows_per_shard))
+        return max(1, math.ceil(n_rows / self.rows_per_shard))
 
     def fit(self, df: DataFrame, n_inputs: int) -> NetworkModel:
         """Train on ``df`` (features array, label) and return the fitted model.
@@ -279,7 +280,7 @@ class NetworkRegressor:
         keys = list(self.order_cols) or [self.label_col]
         rows = df.select(*keys, F.col(self.features_col).alias("_x"), F.col(self.label_col).alias("_y"))
         n_rows = rows.count()
-        shards = self._shard_count(n_rows, spark.sparkContext.defaultParallelism)
+        shards = self._shard_count(n_rows)
         # Place shard i in partition i (an explicit partition count, which AQE
         # keeps) and cut the lineage once; every round then trains all shards
         # in parallel with a map-only pass over the checkpoint.

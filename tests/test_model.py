@@ -75,3 +75,19 @@ def test_split_size_and_partition_independence(spark, n):
         splits.append(sorted((r.city, r.split) for r in out.collect()))
     assert splits[0] == splits[1] == splits[2]
     assert sum(1 for _, s in splits[0] if s == "test") == math.ceil(0.15 * n)
+
+
+def test_training_metrics_obey_their_laws(spark, data_root):
+    from epiweather import jobs
+    from epiweather.plans import model as model_plans
+
+    tables = f"{data_root}/sf0.001"
+    metrics = {r.split: r for r in jobs.mlp_training_metrics(spark, tables).collect()}
+    rows = model_plans.split_features(model_plans.model_input_minmax(jobs.build_panel(spark, tables)))
+    train_var = rows.filter("split = 'train'").agg(F.var_pop("label")).first()[0]
+    assert set(metrics) == {"train", "test"}
+    assert metrics["train"].mse < train_var
+    for m in metrics.values():
+        assert m.mae <= math.sqrt(m.mse) + 1e-12
+        assert 0.0 <= m.threshold_accuracy <= 1.0
+    assert metrics["test"].rows == math.ceil(0.15 * (metrics["train"].rows + metrics["test"].rows))
