@@ -225,8 +225,20 @@ def create_warehouse_tables(
     """Create the four star-schema tables if absent and report their declared columns."""
     location = location or work_dir(spark, "warehouse")
     database = database or "warehouse_" + location.rsplit("-", 1)[-1][:12]
+    built = warehouse_plans.build_warehouse(build_panel(spark, tables_dir))
+    warehouse_plans.check_declared_types(built)
     create_tables(spark, database, location)
-    return warehouse_plans.declared_columns(spark)
+    return catalog_columns(spark, database)
+
+
+def catalog_columns(spark: SparkSession, database: str) -> DataFrame:
+    """Columns of the four warehouse tables as the catalog declares them."""
+    rows = [
+        (table, column.name, column.dataType, position)
+        for table in warehouse_plans.TABLE_NAMES
+        for position, column in enumerate(spark.catalog.listColumns(f"{database}.{table}"), start=1)
+    ]
+    return spark.createDataFrame(rows, "table_name string, column_name string, data_type string, ordinal int")
 
 
 def _warehouse_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:

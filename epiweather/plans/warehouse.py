@@ -7,7 +7,7 @@ NOT NULL, so ``constraint_violations`` checks them before every write.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epiweather.operators.keys import dense_keys
@@ -115,14 +115,12 @@ def build_warehouse(panel: DataFrame, keep=None) -> dict[str, DataFrame]:
     }
 
 
-def declared_columns(spark: SparkSession) -> DataFrame:
-    """Declared columns of the four tables: table, column, type and position."""
-    rows = [
-        (table, column, dtype, position)
-        for table, columns in WAREHOUSE_TABLES
-        for position, (column, dtype) in enumerate(columns, start=1)
-    ]
-    return spark.createDataFrame(rows, "table_name string, column_name string, data_type string, ordinal int")
+def check_declared_types(tables: dict[str, DataFrame]) -> None:
+    """Fail when a built table's columns differ from the declared star schema."""
+    for table, columns in WAREHOUSE_TABLES:
+        built = [(f.name, f.dataType.simpleString()) for f in tables[table].schema.fields]
+        if built != columns:
+            raise ValueError(f"{table} is built as {built}, declared as {columns}")
 
 
 def create_table_statements(database: str, location: str) -> list[str]:
