@@ -37,7 +37,7 @@ def read_warehouse(spark: SparkSession, location: str) -> dict[str, DataFrame]:
 
 def create_tables(spark: SparkSession, database: str, location: str) -> None:
     """Create the database and the four tables if absent; existing rows stay."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{table_path(location, '_catalog')}'")
     for statement in create_table_statements(database, location):
         spark.sql(statement)
 
