@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from epiweather import jobs
 from epiweather.plans import reports as report_plans
 from epiweather.plans import warehouse as warehouse_plans
@@ -61,3 +63,27 @@ def test_minmax_and_split(spark, golden):
     assert [round(s[2], 6) for s in scaled] == [0.2, 0.6, 1.0, 0.0]
     split = [r.split for r in jobs.train_test_split(spark, golden).collect()]
     assert sorted(split) == ["test", "train", "train", "train"]
+
+
+def test_empty_city_list_gives_no_rows(spark, golden):
+    assert jobs.star_rows_for_cities(spark, golden, cities=[]).count() == 0
+    assert jobs.star_rows_for_cities(spark, golden, cities=["alfa_sul"], lo="2020-02-01", hi="2020-03-01").count() == 2
+
+
+def test_panel_file_round_trip_and_bad_text(spark, golden, tmp_path):
+    from epiweather.sources.panel_csv import scan_panel_csv, write_panel_csv
+
+    panel = jobs.build_panel(spark, golden)
+    path = str(tmp_path / "panel")
+    write_panel_csv(panel, path)
+    lines = "".join(open(f).read() for f in sorted((tmp_path / "panel").glob("part-*.csv"))).splitlines()
+    assert lines[0].startswith("month_start;precip_mm;")
+    assert "2020-02-01;0,500000;31,000000;26,000000;21,000000;70,000000;alfa_sul;AA;20;1100,000000;2020;2" in lines
+    back = sorted(tuple(r) for r in scan_panel_csv(spark, path).collect())
+    assert back == sorted(tuple(r) for r in panel.collect())
+    # A made-up corrupt file: one measure is not a number.
+    bad = tmp_path / "bad"
+    bad.mkdir()
+    (bad / "part-0.csv").write_text(lines[0] + "\n" + lines[1].replace("0,", "x,", 1) + "\n")
+    with pytest.raises(Exception, match="bad"):
+        scan_panel_csv(spark, str(bad)).collect()
