@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epiweather.operators.mlp import NetworkRegressor
 from epiweather.plans import cases as case_plans
 from epiweather.plans import climate as climate_plans
-from epiweather.operators.mlp import NetworkRegressor
 from epiweather.plans import headers as header_plans
 from epiweather.plans import model as model_plans
 from epiweather.plans import panel as panel_plans
@@ -21,9 +21,9 @@ from epiweather.plans import reports as report_plans
 from epiweather.plans import warehouse as warehouse_plans
 from epiweather.session import materialize, work_dir
 from epiweather.sources.feeds import FeedTables
+from epiweather.sources.jdbc import read_jdbc_query, table_row_counts, write_jdbc
 from epiweather.sources.panel_csv import read_panel_text, write_panel_csv
 from epiweather.sources.panel_csv import scan_panel_csv as read_panel_csv
-from epiweather.sources.jdbc import read_jdbc_query, table_row_counts, write_jdbc
 from epiweather.sources.warehouse_store import create_tables, stage_validated, write_validated
 
 
@@ -58,16 +58,19 @@ def quarantine_bad_case_rows(spark: SparkSession, tables_dir: str, quarantine_di
 
 
 def current_weekly_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One current report per city, sub-area and week (revisions and repeats resolved)."""
     feeds = _feeds(spark, tables_dir)
     return case_plans.current_weekly_reports(case_plans.scan_case_reports(feeds.case_reports, feeds.places))
 
 
 def weekly_case_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current weekly cases per city with sub-areas added together."""
     feeds = _feeds(spark, tables_dir)
     return case_plans.weekly_case_series(case_plans.scan_case_reports(feeds.case_reports, feeds.places))
 
 
 def repeated_report_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per case file: re-delivered rows and weeks published more than once."""
     return case_plans.repeated_report_audit(_feeds(spark, tables_dir).case_reports)
 
 
@@ -85,20 +88,24 @@ def prepare_cases(spark: SparkSession, tables_dir: str, quarantine_dir: str | No
 
 
 def scan_climate_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Climate lines of known cities with parsed, nullable measures and a completeness flag."""
     feeds = _feeds(spark, tables_dir)
     return climate_plans.scan_climate_readings(feeds.climate_readings, feeds.places)
 
 
 def prepare_climate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complete, typed, tagged monthly climate rows per city."""
     feeds = _feeds(spark, tables_dir)
     return climate_plans.prepare_climate(feeds.climate_readings, feeds.places)
 
 
 def climate_value_parse_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per measure: present, missing, unparsable and zero values."""
     return climate_plans.climate_value_parse_audit(_feeds(spark, tables_dir).climate_readings)
 
 
 def climate_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per city: complete months and the longest run of incomplete months."""
     feeds = _feeds(spark, tables_dir)
     return climate_plans.climate_completeness(
         climate_plans.scan_climate_readings(feeds.climate_readings, feeds.places)
@@ -109,14 +116,17 @@ def climate_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def normalize_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every delivered file's header fields with their cleaned column names."""
     return header_plans.normalize_headers(_feeds(spark, tables_dir).feed_files)
 
 
 def feed_header_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files whose cleaned header differs from their feed's usual layout."""
     return header_plans.feed_header_audit(_feeds(spark, tables_dir).feed_files)
 
 
 def tag_source_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every source file of both feeds with its city, state and row count."""
     feeds = _feeds(spark, tables_dir)
     return header_plans.tag_source_city(feeds.case_reports, feeds.climate_readings, feeds.places)
 
@@ -138,6 +148,7 @@ def build_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def table_shapes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row and column counts at each stage of the panel job."""
     feeds = _feeds(spark, tables_dir)
     monthly_cases, complete_climate = _sides(spark, tables_dir)
     return panel_plans.table_shapes(
@@ -152,38 +163,47 @@ def table_shapes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def panel_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first five panel rows by month, then city."""
     return panel_plans.panel_preview(build_panel(spark, tables_dir))
 
 
 def panel_by_city_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Panel rows numbered in city order, as the model stage reads them."""
     return panel_plans.panel_by_city_order(build_panel(spark, tables_dir))
 
 
 def population_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cities whose population changes within the panel."""
     return panel_plans.population_versions(build_panel(spark, tables_dir))
 
 
 def unmatched_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """City-months the panel's inner join drops, and which side had them."""
     return panel_plans.unmatched_months(*_sides(spark, tables_dir))
 
 
 def panel_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per city: months with cases, with complete climate and in the panel."""
     return panel_plans.panel_coverage(*_sides(spark, tables_dir))
 
 
 def state_monthly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly cases, population and incidence per state."""
     return panel_plans.state_monthly_totals(build_panel(spark, tables_dir))
 
 
 def case_weather_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per city, correlation of monthly cases with rainfall and with mean temperature."""
     return panel_plans.case_weather_correlation(build_panel(spark, tables_dir))
 
 
 def approx_incidence_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of city incidence per month."""
     return panel_plans.approx_incidence_quantiles(build_panel(spark, tables_dir))
 
 
 def late_arrivals(spark: SparkSession, tables_dir: str, days: int = 60) -> DataFrame:
+    """Rows per feed and month, and how many arrived more than ``days`` after their period."""
     feeds = _feeds(spark, tables_dir)
     return panel_plans.late_arrivals(feeds.case_reports, feeds.climate_readings, days)
 
@@ -247,22 +267,27 @@ def _warehouse_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFra
 
 
 def dim_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The date dimension of the panel."""
     return warehouse_plans.dim_date(build_panel(spark, tables_dir))
 
 
 def dim_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The city dimension of the panel (one row per population version)."""
     return warehouse_plans.dim_city(build_panel(spark, tables_dir))
 
 
 def fact_climate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The climate fact of the panel."""
     return _warehouse_tables(spark, tables_dir)["fact_climate"]
 
 
 def fact_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The case fact of the panel."""
     return _warehouse_tables(spark, tables_dir)["fact_cases"]
 
 
 def panel_key_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each panel row's date key and lowest city key."""
     panel = materialize(build_panel(spark, tables_dir), "panel")
     return warehouse_plans.panel_key_lookup(
         panel, warehouse_plans.dim_date(panel), warehouse_plans.dim_city(panel)
@@ -299,10 +324,12 @@ def warehouse_constraint_check(spark: SparkSession, tables_dir: str, location: s
 
 
 def star_join(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
+    """Load the warehouse, then join the case fact to climate, date and city."""
     return warehouse_plans.star_join(load_warehouse_tables(spark, tables_dir, location))
 
 
 def star_rows_with_month(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
+    """Star rows with the first of their month in front."""
     return warehouse_plans.star_rows_with_month(star_join(spark, tables_dir, location))
 
 
@@ -313,11 +340,13 @@ def star_rows_for_cities(
     lo: str = report_plans.CASES_WINDOW[0],
     hi: str = report_plans.CASES_WINDOW[1],
 ) -> DataFrame:
+    """Star rows of the listed cities within an inclusive month range."""
     rows = star_rows_with_month(spark, tables_dir)
     return warehouse_plans.star_rows_for_cities(rows, [report_plans.DEFAULT_CITY] if cities is None else cities, lo, hi)
 
 
 def incidence_percent_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cases as a percentage of the dimension's population for every star row."""
     return report_plans.incidence_percent_monthly(star_rows_with_month(spark, tables_dir))
 
 
@@ -325,14 +354,17 @@ def incidence_percent_monthly(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def city_zscores(spark: SparkSession, tables_dir: str, city: str = report_plans.DEFAULT_CITY) -> DataFrame:
+    """One city's z-scores of cases, temperature and rainfall, with incidence."""
     return report_plans.city_zscores(star_rows_with_month(spark, tables_dir), city)
 
 
 def city_zscores_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-city z-scores for every panel row."""
     return report_plans.city_zscores_all(build_panel(spark, tables_dir))
 
 
 def report_cases_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly cases per city within the chart window."""
     return report_plans.report_cases_by_city(star_rows_with_month(spark, tables_dir))
 
 
@@ -349,10 +381,12 @@ def report_cases_by_city_wide(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def report_cases_vs_precip(spark: SparkSession, tables_dir: str, city: str = report_plans.DEFAULT_CITY) -> DataFrame:
+    """One city's case and rainfall z-scores within the chart window."""
     return report_plans.report_cases_vs_precip(star_rows_with_month(spark, tables_dir), city)
 
 
 def report_cases_vs_temp(spark: SparkSession, tables_dir: str, city: str = report_plans.DEFAULT_CITY) -> DataFrame:
+    """One city's case and mean-temperature z-scores within the chart window."""
     return report_plans.report_cases_vs_temp(star_rows_with_month(spark, tables_dir), city)
 
 
@@ -364,14 +398,17 @@ def _model_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def model_input_minmax(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Label and six features of every model row, min-max scaled."""
     return _model_rows(spark, tables_dir)
 
 
 def model_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scaled label and the ordered six-value feature list."""
     return model_plans.model_features(_model_rows(spark, tables_dir))
 
 
 def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each model row's split, with exactly ceil(0.15 n) test rows."""
     return model_plans.train_test_split(_model_rows(spark, tables_dir))
 
 
