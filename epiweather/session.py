@@ -17,6 +17,11 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Shuffles start from spark.sql.shuffle.partitions (set it to a few times
+    # the cluster's cores) and AQE merges them into partitions of about this
+    # size, so partitions fit executor memory at any volume.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
+    "spark.sql.files.maxPartitionBytes": str(128 * 1024 * 1024),
     # Only sides whose measured size is below this are broadcast; larger
     # sides fall back to a shuffled join.
     "spark.sql.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
