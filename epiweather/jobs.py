@@ -294,10 +294,19 @@ def panel_key_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def load_warehouse_tables(spark: SparkSession, tables_dir: str, location: str | None = None) -> dict[str, DataFrame]:
-    """Load the panel into the four tables at ``location`` (validated, overwriting)."""
+def load_warehouse_tables(
+    spark: SparkSession, tables_dir: str, location: str | None = None, database: str | None = None
+) -> dict[str, DataFrame]:
+    """Load the panel into the four tables at ``location`` (validated, overwriting).
+
+    The tables are registered in the catalog database ``database`` (by default
+    one named after the location) with the facts bucketed by the climate key.
+    """
     location = location or work_dir(spark, "warehouse")
-    return write_validated(spark, _warehouse_tables(spark, tables_dir), location, mode="overwrite", already_staged=True)
+    database = database or "warehouse_" + location.rstrip("/").rsplit("-", 1)[-1][:12]
+    return write_validated(
+        spark, _warehouse_tables(spark, tables_dir), location, mode="overwrite", already_staged=True, database=database
+    )
 
 
 def load_warehouse(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:

@@ -81,15 +81,52 @@ def write_validated(
     location: str,
     mode: str = "overwrite",
     already_staged: bool = False,
+    database: str | None = None,
+    buckets: int | None = None,
 ) -> dict[str, DataFrame]:
-    """Stage, check and publish the four tables; raise before publishing on a violation."""
+    """Stage, check and publish the four tables; raise before publishing on a violation.
+
+    With ``database`` (overwrite only) the tables are published as catalog
+    tables with bucketed facts (see ``publish_catalog``).
+    """
     existing = read_warehouse(spark, location) if mode == "append" else None
     staged = stage_validated(spark, tables, existing, already_staged)
+    if database and mode == "overwrite":
+        count = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        return publish_catalog(spark, staged, location, database, count)
     for table in TABLE_NAMES:
         staged[table].write.mode(mode).parquet(table_path(location, table))
     return read_warehouse(spark, location)
 
 
+# Each fact is bucketed by the climate key (the case fact's foreign key, the
+# climate fact's primary key), so the star join reads co-partitioned buckets
+# and joins the two facts without shuffling either.
+FACT_BUCKET_COLUMN = "climate_id"
+
+
+def publish_catalog(
+    spark: SparkSession,
+    staged: dict[str, DataFrame],
+    location: str,
+    database: str,
+    buckets: int,
+) -> dict[str, DataFrame]:
+    """Overwrite the four tables as Parquet catalog tables stored under ``location``.
+
+    The facts are written bucketed and sorted by ``climate_id`` into the same
+    number of buckets; the dimensions are written plain. The files stay
+    readable by path as ordinary Parquet.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{table_path(location, '_catalog')}'")
+    for table in TABLE_NAMES:
+        writer = staged[table].write.mode("overwrite").format("parquet").option("path", table_path(location, table))
+        if table.startswith("fact_"):
+            writer = writer.bucketBy(buckets, FACT_BUCKET_COLUMN).sortBy(FACT_BUCKET_COLUMN)
+        writer.saveAsTable(f"{database}.{table}")
+    return {t: spark.table(f"{database}.{t}") for t in TABLE_NAMES}
+
+
 def append_load(spark: SparkSession, location: str, panel: DataFrame) -> dict[str, DataFrame]:
     """Append a further panel load, keys continuing after the highest stored ones."""
     existing = read_warehouse(spark, location)
