@@ -127,24 +127,55 @@ def publish_catalog(
     return {t: spark.table(f"{database}.{t}") for t in TABLE_NAMES}
 
 
-def append_load(spark: SparkSession, location: str, panel: DataFrame) -> dict[str, DataFrame]:
-    """Append a further panel load, keys continuing after the highest stored ones."""
+def append_load(
+    spark: SparkSession, location: str, panel: DataFrame, database: str | None = None
+) -> dict[str, DataFrame]:
+    """Append a further panel load, keys continuing after the highest stored ones.
+
+    With ``database`` (tables published by ``publish_catalog``) the rows are
+    appended through the catalog with the same bucketing, so the facts stay
+    bucketed.
+    """
     existing = read_warehouse(spark, location)
     added = appended_rows(existing, panel)
     staged = stage_validated(spark, added, existing)
+    if database:
+        for table in TABLE_NAMES:
+            writer = staged[table].write.mode("append").format("parquet")
+            if table.startswith("fact_"):
+                buckets = _bucket_count(spark, f"{database}.{table}")
+                writer = writer.bucketBy(buckets, FACT_BUCKET_COLUMN).sortBy(FACT_BUCKET_COLUMN)
+            writer.saveAsTable(f"{database}.{table}")
+        spark.catalog.refreshByPath(location)
+        return {t: spark.table(f"{database}.{t}") for t in TABLE_NAMES}
     for table in TABLE_NAMES:
         staged[table].write.mode("append").parquet(table_path(location, table))
     return read_warehouse(spark, location)
 
 
-def upsert_load(spark: SparkSession, location: str, changes: DataFrame) -> dict[str, DataFrame]:
+def _bucket_count(spark: SparkSession, table: str) -> int:
+    """Number of buckets of a bucketed catalog table."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()
+    for r in rows:
+        if r["col_name"] == "Num Buckets":
+            return int(r["data_type"])
+    raise ValueError(f"{table} is not bucketed")
+
+
+def upsert_load(
+    spark: SparkSession, location: str, changes: DataFrame, database: str | None = None
+) -> dict[str, DataFrame]:
     """Merge changed panel rows: update facts of known months, insert the rest.
 
     The merged tables are staged and checked first, then replace the stored
-    ones, so a failed check leaves the warehouse untouched.
+    ones, so a failed check leaves the warehouse untouched. With ``database``
+    they are republished as bucketed catalog tables.
     """
     merged = upserted_tables(read_warehouse(spark, location), changes)
     staged = stage_validated(spark, merged)
+    if database:
+        buckets = _bucket_count(spark, f"{database}.fact_cases")
+        return publish_catalog(spark, staged, location, database, buckets)
     for table in TABLE_NAMES:
         staged[table].write.mode("overwrite").parquet(table_path(location, table))
     return read_warehouse(spark, location)

@@ -88,3 +88,18 @@ def test_create_tables_keeps_existing_rows(spark, golden):
     assert declared.count() == 20
     assert spark.table("wh_keep.fact_cases").count() == 4
     assert spark.table("wh_keep.dim_date").schema["date_id"].dataType.typeName() == "long"
+
+
+def test_append_and_upsert_keep_the_catalog_bucketing(spark, golden):
+    panel = jobs.build_panel(spark, golden)
+    location = work_dir(spark, "warehouse")
+    database = "wh_bucketed"
+    staged = warehouse_plans.build_warehouse(panel.filter(F.col("month") == 1))
+    write_validated(spark, staged, location, database=database, buckets=4)
+    tables = append_load(spark, location, panel.filter(F.col("month") == 2), database=database)
+    assert [r[0] for r in _rows(tables["fact_cases"])] == [1, 2, 3]
+    tables = upsert_load(spark, location, panel.filter(F.col("month") == 3), database=database)
+    assert [r[0] for r in _rows(tables["fact_cases"])] == [1, 2, 3, 4]
+    described = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {database}.fact_cases").collect()}
+    assert described.get("Num Buckets") == "4"
+    assert warehouse_plans.star_join(tables).count() == 4
