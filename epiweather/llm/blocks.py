@@ -17,17 +17,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_ITEMS = 1024
-BLOCK_WEIGHT = 1_000_000
+BLOCK_WEIGHT = 4_000_000
 
 
-def shared_keys(members: DataFrame) -> DataFrame:
+def shared_keys(members: DataFrame, block_items: int) -> DataFrame:
     """Deal the members of every key with at least two of them to block pairs.
 
     ``members`` has ``key``, ``item`` and ``weight`` (the size of what will be
     compared). Returns ``key``, ``left``, ``right``, ``own`` and ``item``: a member
     of block ``own`` is in one row for each of its key's blocks. A key has as many
-    blocks as keep each near BLOCK_ITEMS members and BLOCK_WEIGHT in sum.
+    blocks as keep each near ``block_items`` members and BLOCK_WEIGHT in sum.
     """
     sizes = (
         members.groupBy("key")
@@ -35,7 +34,7 @@ def shared_keys(members: DataFrame) -> DataFrame:
         .where("n > 1")
         .select(
             "key",
-            F.ceil(F.greatest(F.col("n") / BLOCK_ITEMS, F.col("total") / BLOCK_WEIGHT)).cast("int").alias("blocks"),
+            F.ceil(F.greatest(F.col("n") / block_items, F.col("total") / BLOCK_WEIGHT)).cast("int").alias("blocks"),
         )
     )
     dealt = members.join(sizes, "key").withColumn("own", F.expr("pmod(xxhash64(item), blocks)"))

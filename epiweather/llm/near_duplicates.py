@@ -33,6 +33,8 @@ SHINGLE_WORDS = 5
 SKETCH = 64
 RETAINED = 8
 MARGIN = 0.2
+#: Documents of one inverted list that are compared at once.
+BLOCK_DOCS = 4096
 _FOLDED = 512
 _PAD = np.iinfo(np.int64).max
 
@@ -106,12 +108,17 @@ def candidate_pairs(
     """
     n = len(sizes)
     if n > 24:
+        # In rows of a fixed number, as all pairs of a full block take too much room.
         present = np.zeros((n, _FOLDED), np.float32)
         held = sketches != _PAD
         present[np.nonzero(held)[0], sketches[held] % _FOLDED] = 1
-        # Folding only adds overlap, so no pair is lost here.
-        need = (least - MARGIN) * np.minimum(present.sum(1)[:, None], present.sum(1)[None, :])
-        i, j = np.nonzero(np.triu(present @ present.T >= need, 1))
+        found = []
+        for at in range(0, n, 1024):
+            # Folding only adds overlap, but may shrink a side; no pair is lost here.
+            need = (least - MARGIN) * np.minimum(present[at : at + 1024].sum(1)[:, None], present.sum(1)[None, :])
+            i, j = np.nonzero(present[at : at + 1024] @ present.T >= need)
+            found.append(np.stack([i + at, j])[:, j > i + at])
+        i, j = np.concatenate(found, axis=1)
     else:
         i, j = np.triu_indices(n, 1)
     small, large = np.minimum(sizes[i], sizes[j]), np.maximum(sizes[i], sizes[j])
@@ -206,9 +213,9 @@ def near_duplicate_groups(docs: DataFrame, least_similarity: float = 0.85) -> Da
     items = materialize(firsts.select("item", "n_shingles", "sketch"), "items")
 
     retained = items.select(
-        F.explode(F.slice("sketch", 1, RETAINED)).alias("key"), "item", F.least("n_shingles", F.lit(SKETCH)).alias("weight")
+        F.explode(F.slice("sketch", 1, RETAINED)).alias("key"), "item", F.col("n_shingles").alias("weight")
     )
-    met = gather(shared_keys(retained), items, ["n_shingles", "sketch"])
+    met = gather(shared_keys(retained, BLOCK_DOCS), items, ["n_shingles", "sketch"])
     paired = materialize(
         met.mapInArrow(_with_partner(least_similarity), "key long, left long, right long, own long, item long"), "paired"
     )

@@ -26,6 +26,8 @@ from epiweather.session import materialize
 TABLES = 8
 HASHES = 3
 PROBES = 6
+#: Vectors of one bucket that are compared at once.
+BLOCK_VECTORS = 1024
 
 
 def hadamard(x: np.ndarray) -> np.ndarray:
@@ -104,14 +106,15 @@ def _linked(least: float):
                 i, j = np.nonzero(near)
                 if not len(i):
                     continue
-                # Keys before this one, as bits of a number per member: no bit in common, no earlier meeting.
+                # Members without a smaller key in common meet here first.
                 mine = [content[cuts[m] : cuts[m + 1]] for m in range(at.start, at.stop)]
                 earlier = [k[k < keys[row]] for k in mine]
-                known = np.unique(np.concatenate(earlier))
+                known, held_by = np.unique(np.concatenate(earlier), return_counts=True)
+                known = known[held_by > 1]
                 if len(known):
                     shares = np.zeros((len(mine), len(known)), np.float32)
                     for m, k in enumerate(earlier):
-                        shares[m, np.searchsorted(known, k)] = 1
+                        shares[m, np.searchsorted(known, k[np.isin(k, known)])] = 1
                     first = (shares @ shares.T)[i, j] == 0
                     i, j = i[first], j[first]
                 weight = copies[at]
@@ -154,7 +157,7 @@ def vector_groups(vectors: DataFrame, least_cosine: float = 0.95) -> DataFrame:
     items = materialize(items.select("item", "copies", "vector", "keys"), "items")
 
     members = items.select(F.explode("keys").alias("key"), "item", F.size("vector").alias("weight"))
-    found = gather(shared_keys(members), items, ["copies", "vector", "keys"])
+    found = gather(shared_keys(members, BLOCK_VECTORS), items, ["copies", "vector", "keys"])
     found = materialize(found.mapInArrow(_linked(least_cosine), "item long, other long, links long"), "links")
     numbers = found.groupBy("item").agg(F.sum("links").alias("links"))
     roots = component_roots(found.where("other IS NOT NULL").select("item", "other"))
