@@ -11,6 +11,8 @@ groups; the last round keeps everything.
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -26,34 +28,80 @@ from epiweather.session import materialize
 GROUP_ROWS = 20_000
 ROUNDS = 3
 #: Words whose ids a worker remembers.
-_REMEMBERED = 400_000
+_REMEMBERED = 600_000
 
 
-@lru_cache(maxsize=1)
-def _encoder(definition: str) -> tuple:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
-
-    return Tokenizer.from_str(definition), {}
+#: Words of ASCII and accented Latin letters, without apostrophes (which may start a
+#: part of their own) and special tokens, and the parts that are encoded separately.
+_LATIN = re.compile(r"(?:(?!<\|)[\x21-\x26\x28-\x7e\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff])+")
+_PART = re.compile(r"[a-z\u00df-\u00f6\u00f8-\u00ff]+|[0-9]|[^a-z0-9\u00df-\u00f6\u00f8-\u00ff]+")
+_ACCENTED = [chr(c) for c in range(0xDF, 0x100) if c != 0xF7]
+_PROBES = ("Plain", "don", "ABC12x", "(mixed-Case_9),", "a.b", "...", "zyzzyva###", "x|y", "e=mc2;", "\u00c9t\u00e9s!", "stra\u00dfe")
 
 
-def token_ids(text: bytes, encoder: tuple) -> bytes:
-    """A text's ids as little-endian unsigned 32-bit numbers.
+class WordEncoder:
+    """Token ids of texts, word by word, for tokenizers that drop white space and never
+    join what it separates. Words are remembered.
 
-    For tokenizers that drop white space and never join what it separates, so that
-    words can be encoded one by one and remembered.
+    The library spends most of its time on normalizing and splitting. Where a test
+    shows that runs of lower-case letters are encoded on their own, those go to the
+    vocabulary directly.
     """
-    tokenizer, known = encoder
-    words = text.split()
-    new = list(set(words).difference(known))
-    if new:
-        if len(known) + len(new) > _REMEMBERED:
-            known.clear()
-            new = list(set(words))
-        encodings = tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
-        for word, encoding in zip(new, encodings, strict=True):
-            known[word] = np.array(encoding.ids, "<u4").tobytes()
-    return b"".join(map(known.__getitem__, words))
+
+    def __init__(self, definition: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.known: dict[bytes, bytes] = {}
+        self.parts: dict[str, bytes] = {}
+        # How the vocabulary writes accented letters.
+        written = {c: self.tokenizer.pre_tokenizer.pre_tokenize_str(c) for c in _ACCENTED} if self.tokenizer.pre_tokenizer else {}
+        self.written = str.maketrans({c: x[0][0] for c, x in written.items() if len(x) == 1})
+        self.by_parts = all(self._joined(word) == self._whole([word])[0] for word in _PROBES)
+
+    def _whole(self, words: list[str]) -> list[bytes]:
+        return [array("I", x.ids).tobytes() for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def _joined(self, word: str) -> bytes:
+        parts = self.parts
+        return b"".join([parts.get(part) or self._part(part) for part in _PART.findall(word.lower())])
+
+    def _part(self, part: str) -> bytes:
+        if part.isalpha():
+            plain = part if part.isascii() else part.translate(self.written)
+            ids = array("I", [token.id for token in self.tokenizer.model.tokenize(plain)]).tobytes()
+        else:
+            ids = self._whole([part])[0]
+        self.parts[part] = ids
+        return ids
+
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """Each text's ids as little-endian unsigned 32-bit numbers."""
+        lines = [text.split() for text in texts]
+        known = self.known
+        new = set().union(*lines).difference(known)
+        if new:
+            if len(known) + len(new) > _REMEMBERED:
+                known.clear()
+                self.parts.clear()
+                new = set().union(*lines)
+            rest = []
+            for word in new:
+                text = word.decode()
+                if self.by_parts and _LATIN.fullmatch(text):
+                    known[word] = self._joined(text)
+                else:
+                    rest.append(word)
+            for at in range(0, len(rest), 1000):
+                part = rest[at : at + 1000]
+                known.update(zip(part, self._whole([word.decode() for word in part]), strict=True))
+        return [b"".join(map(known.__getitem__, words)) for words in lines]
+
+
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> WordEncoder:
+    return WordEncoder(definition)
 
 
 def _pieces(definition: str, capacity: int, end_id: int):
@@ -63,13 +111,15 @@ def _pieces(definition: str, capacity: int, end_id: int):
         encoder = _encoder(definition)
         for batch in batches:
             rows, piece, start, ids = [], [], [], []
-            for row, text in enumerate(batch.column(1).cast(pa.binary()).to_pylist()):
-                tokens = token_ids(text or b"", encoder) + end
-                for k, at in enumerate(range(0, len(tokens), 4 * capacity)):
-                    rows.append(row)
-                    piece.append(k)
-                    start.append(at // 4)
-                    ids.append(tokens[at : at + 4 * capacity])
+            texts = [text or b"" for text in batch.column(1).cast(pa.binary()).to_pylist()]
+            for first in range(0, len(texts), 256):
+                for row, encoded in enumerate(encoder.encode(texts[first : first + 256]), first):
+                    tokens = encoded + end
+                    for k, at in enumerate(range(0, len(tokens), 4 * capacity)):
+                        rows.append(row)
+                        piece.append(k)
+                        start.append(at // 4)
+                        ids.append(tokens[at : at + 4 * capacity])
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0).take(pa.array(rows, pa.int64())),
