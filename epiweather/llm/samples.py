@@ -11,7 +11,7 @@ _STEPS = 1_000_000
 def sample_by_label(rows: DataFrame, label: str, per_label: int, labels: int = 256) -> DataFrame:
     """About ``per_label`` rows of each label, or all where there are fewer.
 
-    Rows are picked by a hash of ``doc_id`` and ``text``, so a rerun picks the same.
+    Rows are picked by a hash of ``doc_id``, so a rerun picks the same.
     Null labels are left out. Only the ``labels`` most frequent labels are kept,
     which bounds the sample. The counts are the only values sent to the driver.
     """
@@ -19,7 +19,7 @@ def sample_by_label(rows: DataFrame, label: str, per_label: int, labels: int = 2
     counts = rows.groupBy(label).count().orderBy(F.desc("count"), label).limit(labels).collect()
     if not counts:
         return rows.limit(0)
-    draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(_STEPS))
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(_STEPS))
     share = F.lit(0)
     for value, count in counts:
         share = F.when(F.col(label) == value, min(_STEPS, round(_STEPS * per_label / count))).otherwise(share)

@@ -170,7 +170,7 @@ def _bags(docs: list[tuple[str | None, int]]) -> list[tuple[set[str], int]]:
 
 
 def _all_margins(model: ToxicityModel, words: list[str]) -> np.ndarray:
-    return np.concatenate([model.margins(words[k : k + 20_000]) for k in range(0, len(words), 20_000)])
+    return np.concatenate([model.margins(words[k : k + 4_000]) for k in range(0, len(words), 4_000)])
 
 
 def fit_toxicity(docs: list[tuple[str | None, int]]) -> ToxicityModel | None:
@@ -240,8 +240,8 @@ def toxicity_column(model: ToxicityModel | None, text: Column) -> Column:
                 if len(known) + len(new) > 500_000:
                     known.clear()
                     new = list(words)
-                for at in range(0, len(new), 20_000):
-                    part = new[at : at + 20_000]
+                for at in range(0, len(new), 4_000):
+                    part = new[at : at + 4_000]
                     plain = [letters(w) for w in part]
                     margins = model.margins(plain).tolist()
                     known.update((w, m if len(p) > 1 else -1.5) for w, p, m in zip(part, plain, margins, strict=True))
@@ -252,18 +252,21 @@ def toxicity_column(model: ToxicityModel | None, text: Column) -> Column:
     return scores(text.cast("string"))
 
 
-def score_toxicity(docs: DataFrame, known: DataFrame) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Add ``score``, the toxicity of ``text`` from 0 to 1, to every row of ``docs``.
 
-    ``known`` has ``doc_id``, ``text`` and ``toxic`` (0 or 1); about SAMPLE_DOCS toxic
-    documents and twice as many clean ones are sent to the driver to train on. A
-    column named ``score`` is replaced. Null and empty texts score like texts without a
-    toxic word; without toxic and clean examples, or without a word that tells them
-    apart, every score is 0. Repeated rows get equal scores.
+    ``labels`` has ``doc_id`` and ``toxic`` (0 or 1); about SAMPLE_DOCS toxic documents and
+    twice as many clean ones are sent to the driver to train on. They are chosen before
+    any text is read, so only their ids are sent to the texts. A column named ``score``
+    is replaced. Null and empty texts score like texts without a toxic word; without
+    toxic and clean examples, or without a word that tells them apart, every score is 0.
+    Repeated rows get equal scores.
     """
-    known = known.select("doc_id", F.col("text").cast("string").alias("text"), F.col("toxic").cast("int").alias("toxic"))
-    toxic = sample_by_label(known.where("toxic = 1"), "toxic", SAMPLE_DOCS)
-    clean = sample_by_label(known.where("toxic = 0"), "toxic", 2 * SAMPLE_DOCS)
-    rows = toxic.unionByName(clean).select("text", "toxic").orderBy("toxic", "text").collect()
+    labels = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("doc_id IS NOT NULL")
+    toxic = sample_by_label(labels.where("toxic = 1"), "toxic", SAMPLE_DOCS)
+    clean = sample_by_label(labels.where("toxic = 0"), "toxic", 2 * SAMPLE_DOCS)
+    chosen = F.broadcast(toxic.unionByName(clean).distinct())
+    texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(chosen, "doc_id")
+    rows = texts.select("text", "toxic").orderBy("toxic", "text").collect()
     model = fit_toxicity([tuple(x) for x in rows])
     return docs.withColumn("score", toxicity_column(model, F.col("text")))
