@@ -186,7 +186,8 @@ def fit_toxicity(docs: list[tuple[str | None, int]]) -> ToxicityModel | None:
     if not positive or not everyday:
         return None
     # Frequent insults also count with a character put between theirs.
-    altered = [w[:k] + x + w[k:] for w in positive[: LANDMARKS // 8] if len(w) > 4 for k, x in ((2, "x"), (3, "e"), (len(w) - 2, "k"))]
+    frequent = [w for w in positive[: LANDMARKS // 8] if len(w) > 4]
+    altered = [w[:k] + "xek"[k % 3] + w[k:] for w in frequent for k in range(2, len(w) - 1)]
     altered = sorted(set(altered) - set(positive) - set(clean))
     positive += altered
     negative = everyday[: 2 * LANDMARKS] + everyday[2 * LANDMARKS :: max(1, len(everyday) // 1500)]
