@@ -1,17 +1,11 @@
 """Dense surrogate keys 1..n in a global order, without a single-task sort.
 
 A global ``row_number()`` moves every row into one task, and
-``monotonically_increasing_id`` depends on the partitioning. Instead, rows are
-grouped by a *bucket* that is a prefix of the sort order (the month for the
-facts, the city for a city-ordered numbering, a hash prefix for the split):
-
-1. count rows per bucket (a partial aggregation);
-2. running totals over that small table give each bucket's offset;
-3. each row's key is its bucket's offset plus its rank within the bucket.
-
-Only the per-bucket counts are ordered globally; the table of counts has one
-row per bucket, so its size is bounded by the bucket domain (calendar months,
-cities, or the number of hash prefixes), not by the number of rows.
+``monotonically_increasing_id`` leaves gaps and depends on the partitioning.
+Instead, rows are range-partitioned by the whole order, sorted and written with
+their partition number and their place in it. The partitions' sizes, one row
+each, then give every partition its first key. No task holds more than its range,
+however many rows share a month or a city.
 """
 
 from __future__ import annotations
@@ -21,29 +15,27 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from epiweather.session import materialize
+
+#: monotonically_increasing_id holds the place in a partition in its low bits.
+PLACE_BITS = 33
 
-def dense_keys(
-    df: DataFrame,
-    key: str,
-    bucket: Column,
-    order: Sequence[Column],
-) -> DataFrame:
+
+def dense_keys(df: DataFrame, key: str, order: Sequence[Column]) -> DataFrame:
     """Add ``key`` numbering the rows 1..n by ``order``.
 
-    ``bucket`` must be non-decreasing along ``order`` (a prefix of it), and the
-    rows must be totally ordered by ``order`` for the numbering to be unique and
-    independent of the partitioning.
+    The rows must be totally ordered by ``order`` for the numbering to be unique and
+    independent of the partitioning. They are written to the shared work folder, as
+    the numbers hold only for one run of the sort.
     """
-    with_bucket = df.withColumn("_bucket", bucket)
-    sizes = with_bucket.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
-    running = Window.orderBy(F.col("_bucket").asc_nulls_first()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    offsets = sizes.select("_bucket", (F.sum("_size").over(running) - F.col("_size")).alias("_offset"))
-    within = Window.partitionBy("_bucket").orderBy(*order)
+    placed = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_at", F.monotonically_increasing_id())
+    placed = materialize(placed, "ordered").withColumn("_part", F.shiftright("_at", PLACE_BITS))
+    sizes = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    firsts = sizes.select("_part", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_first"))
+    place = F.col("_at") - F.shiftleft("_part", PLACE_BITS)
     return (
-        with_bucket.join(offsets, with_bucket["_bucket"].eqNullSafe(offsets["_bucket"]))
-        .drop(offsets["_bucket"])
-        .withColumn(key, (F.col("_offset") + F.row_number().over(within)).cast("long"))
-        .drop("_bucket", "_offset", "_size")
+        placed.join(firsts, "_part")
+        .withColumn(key, (F.col("_first") + place + 1).cast("long"))
+        .select(*df.columns, key)
     )

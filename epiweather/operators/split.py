@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 
 from epiweather.operators.keys import dense_keys
 
-HASH_PREFIX_DIGITS = 3  # 4,096 buckets
-
 
 def hashed_split(
     df: DataFrame,
@@ -31,7 +29,6 @@ def hashed_split(
     ranked = dense_keys(
         hashed,
         "_rank",
-        bucket=F.substring("_hash", 1, HASH_PREFIX_DIGITS),
         order=[F.col("_hash"), *[F.col(k) for k in keys]],
     )
     total = df.agg(F.count(F.lit(1)).alias("_n"))

@@ -19,7 +19,7 @@ TABLE_NAMES = [name for name, _ in WAREHOUSE_TABLES]
 def dim_date(panel: DataFrame) -> DataFrame:
     """One row per month present in the panel, keyed 1..n in month order."""
     months = panel.select("month_start").distinct()
-    keyed = dense_keys(months, "date_id", bucket=F.col("month_start"), order=[F.col("month_start")])
+    keyed = dense_keys(months, "date_id", order=[F.col("month_start")])
     return keyed.select(
         "date_id", F.month("month_start").alias("month"), F.year("month_start").alias("year")
     )
@@ -35,7 +35,6 @@ def dim_city(panel: DataFrame) -> DataFrame:
     keyed = dense_keys(
         versions,
         "city_id",
-        bucket=F.col("first_month"),
         order=[
             F.col("first_month"),
             F.col("city"),
@@ -72,7 +71,6 @@ def keyed_facts(panel: DataFrame, dim_date_df: DataFrame, dim_city_df: DataFrame
     keyed = dense_keys(
         panel,
         "fact_id",
-        bucket=F.col("month_start"),
         order=[F.col("month_start"), F.col("city"), F.col("state")],
     )
     return keyed.join(dim_date_df, ["year", "month"], "inner").join(
@@ -231,9 +229,9 @@ def key_ceilings(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def _continue_keys(new_rows: DataFrame, key: str, ceiling: DataFrame, bucket, order) -> DataFrame:
+def _continue_keys(new_rows: DataFrame, key: str, ceiling: DataFrame, order) -> DataFrame:
     """Dense keys for ``new_rows`` starting after the stored maximum ``max_<key>``."""
-    keyed = dense_keys(new_rows, f"_{key}", bucket=bucket, order=order)
+    keyed = dense_keys(new_rows, f"_{key}", order=order)
     return keyed.crossJoin(F.broadcast(ceiling.select(f"max_{key}"))).withColumn(
         key, F.col(f"max_{key}") + F.col(f"_{key}")
     ).drop(f"_{key}", f"max_{key}")
@@ -252,7 +250,7 @@ def appended_rows(existing: dict[str, DataFrame], panel: DataFrame) -> dict[str,
         .distinct()
         .join(existing["dim_date"], ["year", "month"], "left_anti")
     )
-    dates = _continue_keys(new_months, "date_id", ceiling, F.col("month_start"), [F.col("month_start")]).select(
+    dates = _continue_keys(new_months, "date_id", ceiling, [F.col("month_start")]).select(
         "date_id", "month", "year"
     )
     fresh = panel.groupBy("city", "state", "population").agg(F.min("month_start").alias("first_month"))
@@ -267,13 +265,12 @@ def appended_rows(existing: dict[str, DataFrame], panel: DataFrame) -> dict[str,
         fresh,
         "city_id",
         ceiling,
-        F.col("first_month"),
         [F.col("first_month"), F.col("city"), F.col("state"), F.col("population").asc_nulls_first()],
     ).select("city_id", "city", "state", "population")
     all_dates = existing["dim_date"].unionByName(dates)
     all_cities = existing["dim_city"].unionByName(cities)
     keyed = dense_keys(
-        panel, "_fact", bucket=F.col("month_start"), order=[F.col("month_start"), F.col("city"), F.col("state")]
+        panel, "_fact", order=[F.col("month_start"), F.col("city"), F.col("state")]
     ).crossJoin(F.broadcast(ceiling.select("max_climate_id", "max_case_id")))
     keyed = (
         keyed.withColumn("climate_id", F.col("max_climate_id") + F.col("_fact"))

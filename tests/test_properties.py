@@ -45,7 +45,7 @@ def test_monthly_totals_preserve_the_weekly_sum(spark, rows):
 @given(st.lists(st.integers(min_value=0, max_value=30), min_size=1, max_size=60), st.sampled_from([1, 3, 7]))
 def test_dense_keys_ignore_partitioning(spark, values, parts):
     df = spark.createDataFrame([(v, i) for i, v in enumerate(values)], "bucket int, tie int")
-    keyed = dense_keys(df.repartition(parts), "k", bucket=F.col("bucket"), order=[F.col("bucket"), F.col("tie")])
+    keyed = dense_keys(df.repartition(parts), "k", order=[F.col("bucket"), F.col("tie")])
     got = sorted((r.bucket, r.tie, r.k) for r in keyed.collect())
     expected = [(b, t, k) for k, (b, t) in enumerate(sorted((v, i) for i, v in enumerate(values)), start=1)]
     assert got == expected
