@@ -233,21 +233,6 @@ def _local_trainer(current, shapes, keys, seed: int, round_no: int, epochs: int,
     return local_train
 
 
-def shard_partition_keys(spark, shards: int) -> list[int]:
-    """For each shard i, a small integer that Spark's hash partitioning sends to partition i.
-
-    Repartitioning by these keys into ``shards`` partitions places exactly one
-    shard in each partition, so all shards train at once.
-    """
-    found: dict[int, int] = {}
-    span = shards * 64
-    while len(found) < shards:
-        probe = spark.range(span).select("id", F.pmod(F.hash("id"), F.lit(shards)).alias("p"))
-        found = {r["p"]: r["k"] for r in probe.groupBy("p").agg(F.min("id").alias("k")).collect()}
-        span *= 4
-    return [found[i] for i in range(shards)]
-
-
 @dataclass
 class NetworkRegressor:
     """Estimator for the dense ReLU regression network (see module docstring)."""
@@ -256,19 +241,12 @@ class NetworkRegressor:
     epochs: int = 250
     batch_size: int = 32
     rounds: int = 5
-    shards: int | None = None
-    rows_per_shard: int = 2_500
+    shards: int = 4
     seed: int = 42
     features_col: str = "features"
     label_col: str = "label"
     order_cols: tuple[str, ...] = ()
 
-    def _shard_count(self, n_rows: int) -> int:
-        """One shard per ``rows_per_shard`` rows: small data trains as plain Adam."""
-        if self.shards:
-            return self.shards
-        return max(1, math.ceil(n_rows / self.rows_per_shard))
-
     def fit(self, df: DataFrame, n_inputs: int) -> NetworkModel:
         """Train on ``df`` (features array, label) and return the fitted model.
 
@@ -279,20 +257,10 @@ class NetworkRegressor:
         shapes = layer_shapes(n_inputs, self.hidden)
         keys = list(self.order_cols) or [self.label_col]
         rows = df.select(*keys, F.col(self.features_col).alias("_x"), F.col(self.label_col).alias("_y"))
-        n_rows = rows.count()
-        shards = self._shard_count(n_rows)
-        # Place shard i in partition i (an explicit partition count, which AQE
-        # keeps) and cut the lineage once; every round then trains all shards
-        # in parallel with a map-only pass over the checkpoint.
-        shard = F.pmod(F.xxhash64(*[F.col(k) for k in keys], F.lit(self.seed)), F.lit(shards)).cast("int")
-        partition_key = F.element_at(
-            F.array(*[F.lit(k) for k in shard_partition_keys(spark, shards)]), shard + 1
-        )
-        sharded = (
-            rows.withColumn("_shard", shard)
-            .repartition(shards, partition_key)
-            .checkpoint()
-        )
+        # Shard i goes to partition i; the lineage is cut once, so every round
+        # trains all shards at once with a map-only pass over the checkpoint.
+        shard = F.pmod(F.xxhash64(*[F.col(k) for k in keys], F.lit(self.seed)), F.lit(self.shards)).cast("int")
+        sharded = rows.withColumn("_shard", shard).repartitionById(self.shards, F.col("_shard")).checkpoint()
 
         rounds = max(1, min(self.rounds, self.epochs))
         per_round = [self.epochs // rounds + (1 if r < self.epochs % rounds else 0) for r in range(rounds)]
