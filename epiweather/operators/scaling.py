@@ -17,7 +17,10 @@ def fit_standard(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ())
     """Mean and population standard deviation (divides by n) of each column."""
     aggs = []
     for c in columns:
-        aggs += [F.avg(c).alias(f"_mean_{c}"), F.stddev_pop(c).alias(f"_sd_{c}")]
+        # Merged partial sums leave a constant column a tiny deviation, so its
+        # ends tell whether it is constant.
+        spread = F.when(F.min(c) == F.max(c), F.lit(0.0)).otherwise(F.stddev_pop(c))
+        aggs += [F.avg(c).alias(f"_mean_{c}"), spread.alias(f"_sd_{c}")]
     return df.groupBy(*by).agg(*aggs)
 
 

@@ -62,7 +62,6 @@ def panel_by_city_order(panel: DataFrame) -> DataFrame:
     return dense_keys(
         panel.select("city", "month_start"),
         key="row_no",
-        bucket=F.col("city"),
         order=[F.col("city"), F.col("month_start")],
     ).select("city", "month_start", "row_no")
 
@@ -139,7 +138,8 @@ def pearson(x, y):
     """
     sd_x, sd_y = F.stddev_pop(x), F.stddev_pop(y)
     value = F.try_divide(F.covar_pop(x, y), sd_x * sd_y)
-    return F.when((sd_x != 0) & (sd_y != 0), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), value)))
+    varies = (F.min(x) != F.max(x)) & (F.min(y) != F.max(y))
+    return F.when(varies, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), value)))
 
 
 def case_weather_correlation(panel: DataFrame, min_months: int = 3) -> DataFrame:
@@ -218,23 +218,25 @@ __all__ = [
 ]
 
 
-def case_weather_lag_correlation(panel: DataFrame, max_lag: int = 3, min_months: int = 3) -> DataFrame:
+def case_weather_lag_correlation(
+    monthly_cases: DataFrame, complete_climate: DataFrame, max_lag: int = 3, min_months: int = 3
+) -> DataFrame:
     """Per city and lag k (0..max_lag months): correlation of cases with weather k months earlier.
 
-    Each panel month's weather is shifted forward by every lag (an explode of
+    Each month's weather is shifted forward by every lag (an explode of
     a fixed, small list) and joined to the cases of the month it precedes;
     both sides are one row per (city, month), so the join stays one-to-one.
-    A correlation is NULL when either side is constant; pairs need both
-    months in the panel.
+    A correlation is NULL when either side is constant; a month
+    counts for its cases or its weather even if it lacks the other.
     """
-    weather = panel.select(
+    weather = complete_climate.select(
         "city",
         F.explode(F.sequence(F.lit(0), F.lit(max_lag))).alias("lag_months"),
         "month_start",
         "precip_mm",
         "temp_mean_c",
     ).withColumn("month_start", F.add_months("month_start", F.col("lag_months")))
-    pairs = panel.select("city", "month_start", F.col("cases").cast("double").alias("cases")).join(
+    pairs = monthly_cases.select("city", "month_start", F.col("cases").cast("double").alias("cases")).join(
         weather, ["city", "month_start"], "inner"
     )
     return (
