@@ -59,15 +59,18 @@ def is_missing_text(text: Column | str) -> Column:
     return trimmed.isNull() | (F.lower(trimmed) == "null") | (trimmed == "")
 
 
+DECIMAL_TEXT = r"^[+-]?([0-9]+([.,][0-9]*)?|[.,][0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def parse_decimal_comma(text: Column | str) -> Column:
     """Number written with a decimal comma, or NULL when missing or not a number.
 
     ``273,6`` -> 273.6, ``,8`` -> 0.8, ``74`` -> 74.0, ``0`` -> 0.0; a value that
-    already uses a point (``1000.0``) is read as written.
+    already uses a point (``1000.0``) is read as written. Words that a cast takes for
+    numbers, such as ``NaN``, ``Infinity`` or ``12d``, are not numbers here.
     """
     trimmed = F.trim(_col(text))
-    missing = trimmed.isNull() | (F.lower(trimmed) == "null") | (trimmed == "")
-    return F.when(~missing, F.translate(trimmed, ",", ".").try_cast("double"))
+    return F.when(trimmed.rlike(DECIMAL_TEXT), F.translate(trimmed, ",", ".").try_cast("double"))
 
 
 def clean_header_name(raw: Column | str) -> Column:
@@ -95,10 +98,12 @@ def decimal_comma_text(value: Column | str, scale: int = 6) -> Column:
     """Number as text with ``scale`` decimals after a comma, rounded half up.
 
     No thousands separators and no exponent: 273.6 -> ``273,600000``. NULL stays
-    NULL. Values beyond 10**31 do not fit and give NULL.
+    NULL. A value that cannot be written so (over 10**31, or not finite) fails the job.
     """
     as_decimal = _col(value).try_cast(f"decimal(38,{scale})")
-    return F.translate(as_decimal.cast("string"), ".", ",")
+    lost = _col(value).isNotNull() & as_decimal.isNull()
+    text = F.translate(as_decimal.cast("string"), ".", ",")
+    return F.when(lost, F.raise_error(F.concat(F.lit("no decimal text for "), _col(value).cast("string")))).otherwise(text)
 
 
 def unix_day_micros(date: Column | str) -> Column:

@@ -48,11 +48,9 @@ def write_panel_csv(panel: DataFrame, path: str, mode: str = "overwrite") -> Non
 
 def read_panel_text(spark: SparkSession, path: str) -> DataFrame:
     """The written file's fields as text, columns named by the header line."""
-    raw = spark.read.option("header", True).option("sep", ";").option("inferSchema", False).csv(path)
-    missing = [c for c in PANEL_COLUMNS if c not in raw.columns]
-    if missing:
-        raise ValueError(f"panel file {path} lacks columns {missing}")
-    return raw.select(*PANEL_COLUMNS)
+    schema = ", ".join(f"{name} string" for name in PANEL_COLUMNS)
+    # Without enforcing it, a header that differs from the schema fails the job.
+    return spark.read.schema(schema).option("header", True).option("enforceSchema", False).option("sep", ";").csv(path)
 
 
 def _strict(text, parsed, what: str):
