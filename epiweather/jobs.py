@@ -8,6 +8,8 @@ session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+from hashlib import md5
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +26,7 @@ from epiweather.sources.feeds import FeedTables
 from epiweather.sources.jdbc import read_jdbc_query, table_row_counts, write_jdbc
 from epiweather.sources.panel_csv import read_panel_text, write_panel_csv
 from epiweather.sources.panel_csv import scan_panel_csv as read_panel_csv
-from epiweather.sources.warehouse_store import create_tables, stage_validated, write_validated
+from epiweather.sources.warehouse_store import create_tables, read_warehouse, stage_validated, write_validated
 
 
 def _feeds(spark: SparkSession, tables_dir: str) -> FeedTables:
@@ -35,8 +37,8 @@ def _feeds(spark: SparkSession, tables_dir: str) -> FeedTables:
 
 
 def write_quarantine(rejected: DataFrame, path: str) -> None:
-    """Append quarantined case rows to the Parquet table at ``path``."""
-    rejected.write.mode("append").parquet(path)
+    """Write quarantined case rows to ``path``; a rerun replaces them."""
+    rejected.write.mode("overwrite").parquet(path)
 
 
 def scan_case_reports(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
@@ -239,12 +241,17 @@ def scan_panel_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = N
 # ---------------------------------------------------------------- warehouse
 
 
+def database_of(location: str) -> str:
+    """The catalog database of a warehouse folder: valid for any path, one for each."""
+    return "warehouse_" + md5(location.rstrip("/").encode()).hexdigest()
+
+
 def create_warehouse_tables(
     spark: SparkSession, tables_dir: str, location: str | None = None, database: str | None = None
 ) -> DataFrame:
     """Create the four star-schema tables if absent and report their declared columns."""
     location = location or work_dir(spark, "warehouse")
-    database = database or "warehouse_" + location.rsplit("-", 1)[-1][:12]
+    database = database or database_of(location)
     built = warehouse_plans.build_warehouse(build_panel(spark, tables_dir))
     warehouse_plans.check_declared_types(built)
     create_tables(spark, database, location)
@@ -303,12 +310,17 @@ def load_warehouse_tables(
     one named after the location) with the facts bucketed by the climate key.
     """
     location = location or work_dir(spark, "warehouse")
-    database = database or "warehouse_" + location.rstrip("/").rsplit("-", 1)[-1][:12]
+    database = database or database_of(location)
     return write_validated(
         spark, _warehouse_tables(spark, tables_dir), location, mode="overwrite", already_staged=True, database=database
     )
 
 
+def warehouse_tables(spark: SparkSession, tables_dir: str, location: str | None = None) -> dict[str, DataFrame]:
+    """The stored warehouse at ``location``, or a new load when none is given."""
+    return read_warehouse(spark, location) if location else load_warehouse_tables(spark, tables_dir)
+
+
 def load_warehouse(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
     """Load the warehouse and report the rows per table."""
     tables = load_warehouse_tables(spark, tables_dir, location)
@@ -329,12 +341,12 @@ def table_shapes_of(tables: dict[str, DataFrame]) -> DataFrame:
 
 def warehouse_constraint_check(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
     """Violations per rule over the tables a warehouse load wrote."""
-    return warehouse_plans.constraint_violations(load_warehouse_tables(spark, tables_dir, location))
+    return warehouse_plans.constraint_violations(warehouse_tables(spark, tables_dir, location))
 
 
 def star_join(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
-    """Load the warehouse, then join the case fact to climate, date and city."""
-    return warehouse_plans.star_join(load_warehouse_tables(spark, tables_dir, location))
+    """Join the case fact of a warehouse (stored or loaded now) to climate, date and city."""
+    return warehouse_plans.star_join(warehouse_tables(spark, tables_dir, location))
 
 
 def star_rows_with_month(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
@@ -469,9 +481,6 @@ def case_model_training(
 
 # --------------------------------------------------------------------- JDBC
 
-DERBY_DRIVER = "org.apache.derby.jdbc.EmbeddedDriver"
-
-
 def _embedded_url(spark: SparkSession) -> str:
     """A new in-memory database inside this JVM (visible to local-mode tasks only)."""
     name = work_dir(spark, "jdbc").rsplit("-", 1)[-1]
@@ -479,7 +488,7 @@ def _embedded_url(spark: SparkSession) -> str:
 
 
 def warehouse_jdbc_load_tables(
-    spark: SparkSession, tables_dir: str, url: str, driver: str | None = DERBY_DRIVER, mode: str = "overwrite"
+    spark: SparkSession, tables_dir: str, url: str, driver: str | None = None, mode: str = "overwrite"
 ) -> DataFrame:
     """Validate the warehouse, write its four tables over JDBC and count them back."""
     staged = stage_validated(spark, _warehouse_tables(spark, tables_dir), already_staged=True)
@@ -501,7 +510,6 @@ def jdbc_star_join(spark: SparkSession, tables_dir: str, url: str | None = None)
         spark,
         url,
         warehouse_plans.STAR_JOIN_DATABASE_SQL,
-        DERBY_DRIVER if url.startswith("jdbc:derby:") else None,
         partition_column="case_id",
         num_partitions=spark.sparkContext.defaultParallelism,
     )
@@ -522,4 +530,4 @@ def jdbc_star_join(spark: SparkSession, tables_dir: str, url: str | None = None)
 
 def case_weather_lag_correlation(spark: SparkSession, tables_dir: str, max_lag: int = 3) -> DataFrame:
     """Per city and lag of 0..3 months, correlation of cases with earlier rainfall and temperature."""
-    return panel_plans.case_weather_lag_correlation(build_panel(spark, tables_dir), max_lag)
+    return panel_plans.case_weather_lag_correlation(*_sides(spark, tables_dir), max_lag)

@@ -16,6 +16,7 @@ from epiweather.plans.warehouse import (
     appended_rows,
     constraint_violations,
     create_table_statements,
+    star_join,
     upserted_tables,
 )
 from epiweather.schemas import PRIMARY_KEYS
@@ -132,12 +133,16 @@ def append_load(
 ) -> dict[str, DataFrame]:
     """Append a further panel load, keys continuing after the highest stored ones.
 
+    Months that a city already has in the warehouse are left as stored, so a repeated
+    load adds nothing; ``upsert_load`` revises them.
+
     With ``database`` (tables published by ``publish_catalog``) the rows are
     appended through the catalog with the same bucketing, so the facts stay
     bucketed.
     """
     existing = read_warehouse(spark, location)
-    added = appended_rows(existing, panel)
+    stored = star_join(existing).select("city", "state", "year", "month")
+    added = appended_rows(existing, panel.join(stored, ["city", "state", "year", "month"], "left_anti"))
     staged = stage_validated(spark, added, existing)
     if database:
         for table in TABLE_NAMES:
