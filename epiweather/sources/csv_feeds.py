@@ -1,144 +1,139 @@
-"""Raw per-city CSV feeds, read into the feed-table layout the jobs use.
+"""Raw per-city CSV files of a delivery, read into the feed-table layout the jobs use.
 
 Case files are comma-separated with a header of source names; climate files
 are ``;``-separated with a decimal comma, the text ``null`` for a missing
-value and a trailing ``;`` on every line. Header layouts differ between
-files (order, case, doubled spaces, stray ``#``), and a multi-file CSV scan
-applies one header to every file by position. So files are grouped by their
-header (from the delivery manifest), each group is scanned with its own
-header checked against the file (``enforceSchema=False``), columns are renamed
-by name, and the groups are stacked with ``unionByName``.
+value and a trailing ``;`` on every line. Header layouts differ between files
+(order, case, doubled spaces, stray ``#``, extra or missing fields), while a CSV
+scan applies one header to all files by position. So the files are scanned as
+lines: each file's first line gives the place of every known field, and one join
+by file lets all lines pick their fields by name, however many layouts there are.
 """
 
 from __future__ import annotations
 
 import re
+from urllib.parse import unquote, urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DataType, DoubleType, StringType, StructType
 
 from epiweather import schemas
-from epiweather.functions import clean_header_text
-
-# Source column names of the weekly case files and the engine's names for them.
-CASE_COLUMN_NAMES = {
-    "data_iniSE": "week_start",
-    "SE": "epi_week",
-    "casos_est": "cases_est",
-    "casos_est_min": "cases_est_min",
-    "casos_est_max": "cases_est_max",
-    "casos": "cases",
+from epiweather.functions import CASE_SUFFIX, CLIMATE_SUFFIX, clean_header_name, parse_decimal_comma
+
+# Columns of the weekly case files' fields, by cleaned field name.
+CASE_FIELDS = {
+    "week_start": "data_inise",
+    "epi_week": "se",
+    "locality_id": "localidade_id",
+    "cases": "casos",
+    "cases_est": "casos_est",
+    "cases_est_min": "casos_est_min",
+    "cases_est_max": "casos_est_max",
     "p_rt1": "p_rt1",
     "p_inc100k": "p_inc100k",
-    "Localidade_id": "locality_id",
-    "nivel": "level",
-    "id": "report_id",
-    "versao_modelo": "model_version",
-    "tweet": "tweet",
-    "Rt": "rt",
-    "pop": "population",
-    "tempmin": "temp_min",
-    "umidmax": "humid_max",
-    "receptivo": "receptive",
-    "transmissao": "transmission",
-    "nivel_inc": "level_inc",
+    "rt": "rt",
+    "level": "nivel",
+    "level_inc": "nivel_inc",
+    "receptive": "receptivo",
+    "transmission": "transmissao",
     "notif_accum_year": "notif_accum_year",
+    "report_id": "id",
+    "model_version": "versao_modelo",
+    "tweet": "tweet",
+    "population": "pop",
+    "temp_min": "tempmin",
+    "humid_max": "umidmax",
 }
 
-# Cleaned climate header names (runs of "_" collapsed) and the engine's names.
-CLIMATE_COLUMN_NAMES = {
-    "data_medicao": "measured_on",
-    "precipitacao_total_mensal(mm)": "precip_mm",
-    "temperatura_maxima_media_mensal(°c)": "temp_max_c",
-    "temperatura_media_compensada_mensal(°c)": "temp_mean_c",
-    "temperatura_minima_media_mensal(°c)": "temp_min_c",
-    "umidade_relativa_do_ar_media_mensal(%)": "humidity_pct",
+# Columns of the monthly climate files' fields, by cleaned field name.
+CLIMATE_FIELDS = {
+    "measured_on": "data_medicao",
+    "precip_mm": "precipitacao_total_mensal(mm)",
+    "temp_max_c": "temperatura_maxima_media_mensal(°c)",
+    "temp_mean_c": "temperatura_media_compensada_mensal(°c)",
+    "temp_min_c": "temperatura_minima_media_mensal(°c)",
+    "humidity_pct": "umidade_relativa_do_ar_media_mensal(%)",
 }
 
 
-def _layouts(manifest: DataFrame, feed: str) -> dict[str, list[str]]:
-    """Files of one feed grouped by header text (one manifest row per file)."""
-    rows = manifest.filter(F.col("feed") == feed).groupBy("header").agg(F.sort_array(F.collect_list("file_name"))).collect()
-    return {r[0]: r[1] for r in rows}
-
-
-def _text_schema(names: list[str]) -> StructType:
-    return StructType([StructField(n, StringType(), True) for n in names])
-
-
-def _typed(df: DataFrame, schema: StructType) -> DataFrame:
-    """Cast text columns to ``schema`` by name; missing columns become NULL."""
-    exprs = []
-    for field in schema.fields:
-        if field.name not in df.columns:
-            exprs.append(F.lit(None).cast(field.dataType).alias(field.name))
-            continue
-        text = F.trim(F.col(field.name))
-        if isinstance(field.dataType, StringType):
-            exprs.append(F.col(field.name).alias(field.name))
-        elif field.dataType.typeName() in ("long", "integer"):
-            as_int = F.coalesce(text.try_cast(field.dataType), text.try_cast("double").cast(field.dataType))
-            exprs.append(as_int.alias(field.name))
-        else:
-            exprs.append(text.try_cast(field.dataType).alias(field.name))
-    return df.select(*exprs)
-
-
-def scan_case_csv(spark: SparkSession, root: str, manifest: DataFrame) -> DataFrame:
-    """All case files of the manifest as ``case_reports`` rows (columns by name)."""
-    parts = []
-    for header, files in _layouts(manifest, "cases").items():
-        names = header.split(",")
-        raw = (
-            spark.read.schema(_text_schema(names))
-            .option("header", True)
-            .option("enforceSchema", False)
-            .csv([f"{root.rstrip('/')}/{f}" for f in files])
-        )
-        renamed = raw.select(
-            F.col("_metadata.file_path").alias("source_file"),
-            *[F.col(n).alias(CASE_COLUMN_NAMES.get(n, clean_header_text(n))) for n in names],
-        )
-        parts.append(renamed)
-    if not parts:
-        return spark.createDataFrame([], schemas.CASE_REPORTS)
-    stacked = parts[0]
-    for part in parts[1:]:
-        stacked = stacked.unionByName(part, allowMissingColumns=True)
-    return _typed(stacked.withColumn("fetched_at", F.lit(None).cast("string")), schemas.CASE_REPORTS)
-
-
-def climate_key(raw_name: str) -> str:
-    """Cleaned header name with runs of ``_`` collapsed, for matching layouts."""
-    return re.sub("_+", "_", clean_header_text(raw_name))
-
-
-def scan_climate_csv(spark: SparkSession, root: str, manifest: DataFrame) -> DataFrame:
-    """All climate files of the manifest as ``climate_readings`` rows (text measures).
-
-    The empty seventh field is dropped by position; ``null`` stays text and is
-    read as missing later, when the decimal commas are parsed.
+def _file_lines(spark: SparkSession, root: str, suffix: str) -> DataFrame:
+    """Lines of all files below ``root`` that end in ``suffix``, with their place in the file."""
+    folder = re.escape(unquote(urlparse(root).path).rstrip("/") + "/")
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    lines = spark.read.options(recursiveFileLookup=True, pathGlobFilter=f"*{suffix}").text(root)
+    return lines.select(
+        F.element_at(F.split(path, folder, 2), -1).alias("source_file"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+        # A long file is read in several splits; ids grow with the lines of each.
+        F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id()).alias("place"),
+        F.col("value").alias("line"),
+    )
+
+
+def _field_places(lines: DataFrame, separator: str, fields: dict[str, str]) -> DataFrame:
+    """Per file: its header line and the index of each of ``fields`` (-1 if absent)."""
+    headers = lines.groupBy("source_file").agg(F.min(F.struct("place", "line"))["line"].alias("header"))
+    names = F.transform(
+        F.split("header", separator, -1), lambda raw: F.regexp_replace(clean_header_name(raw), "_+", "_")
+    )
+    places = F.array(*[F.array_position("names", name).cast("int") - 1 for name in fields.values()])
+    return headers.withColumn("names", names).select("source_file", "header", places.alias("places"))
+
+
+def _typed(text: Column, dtype: DataType) -> Column:
+    """Field text as ``dtype``; whole numbers may be written as ``3.0``."""
+    if isinstance(dtype, StringType):
+        return text
+    number = parse_decimal_comma(text)
+    return number if isinstance(dtype, DoubleType) else F.coalesce(F.trim(text).try_cast(dtype), number.try_cast(dtype))
+
+
+def _scan(
+    lines: DataFrame, separator: str, fields: dict[str, str], schema: StructType, received: DataFrame | None
+) -> DataFrame:
+    rows = lines.join(_field_places(lines, separator, fields), "source_file").where(
+        (F.trim("line") != "") & (F.col("line") != F.col("header"))
+    )
+    fetched_at = F.col("modified_at")
+    if received is not None:
+        rows = rows.join(received.select(F.col("file_name").alias("source_file"), "fetched_at"), "source_file", "left")
+        fetched_at = F.col("fetched_at")
+    rows = rows.withColumn("values", F.split("line", separator, -1))
+    known = {"source_file": F.col("source_file"), "fetched_at": fetched_at}
+    if "line_no" in rows.columns:
+        known["line_no"] = F.col("line_no")
+    for index, name in enumerate(fields):
+        text = F.nullif(F.get("values", F.get("places", F.lit(index))), F.lit(""))
+        known[name] = _typed(text, schema[name].dataType)
+    return rows.select(*[known.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def scan_case_csv(spark: SparkSession, root: str, received: DataFrame | None = None) -> DataFrame:
+    """All case files below ``root`` as ``case_reports`` rows, repeats kept.
+
+    ``received`` gives each ``file_name`` (relative to ``root``) its ``fetched_at``;
+    without it the files' modification times count. Blank lines are skipped, and empty
+    or absent fields are NULL.
+    """
+    return _scan(_file_lines(spark, root, CASE_SUFFIX), ",", CASE_FIELDS, schemas.CASE_REPORTS, received)
+
+
+def scan_climate_csv(spark: SparkSession, root: str, received: DataFrame | None = None) -> DataFrame:
+    """All climate files below ``root`` as ``climate_readings`` rows (text measures).
+
+    ``null`` and decimal commas stay text and are parsed later. Lines are numbered
+    within their file, which holds one line per calendar month. See ``scan_case_csv``
+    for ``received``.
     """
-    parts = []
-    for header, files in _layouts(manifest, "climate").items():
-        names = [f"_field{i}" for i, _ in enumerate(header.split(";"))]
-        raw = (
-            spark.read.schema(_text_schema(names))
-            .option("header", True)
-            .option("sep", ";")
-            .csv([f"{root.rstrip('/')}/{f}" for f in files])
-        )
-        raw = raw.drop(raw.columns[-1])
-        labels = header.split(";")[: len(raw.columns)]
-        renamed = raw.select(
-            F.col("_metadata.file_path").alias("source_file"),
-            *[F.col(c).alias(CLIMATE_COLUMN_NAMES.get(climate_key(label), climate_key(label))) for c, label in zip(raw.columns, labels)],
-        )
-        parts.append(renamed)
-    if not parts:
-        return spark.createDataFrame([], schemas.CLIMATE_READINGS)
-    stacked = parts[0]
-    for part in parts[1:]:
-        stacked = stacked.unionByName(part, allowMissingColumns=True)
-    return _typed(stacked, schemas.CLIMATE_READINGS)
+    in_file = Window.partitionBy("source_file").orderBy("place")
+    lines = _file_lines(spark, root, CLIMATE_SUFFIX).withColumn("line_no", F.row_number().over(in_file))
+    return _scan(lines, ";", CLIMATE_FIELDS, schemas.CLIMATE_READINGS, received)
+
+
+def scan_delivery(spark: SparkSession, root: str, received: DataFrame | None = None) -> DataFrame:
+    """Rows of both feeds of a delivery in one table, told apart by ``feed``."""
+    cases = scan_case_csv(spark, root, received).withColumn("feed", F.lit("cases"))
+    climate = scan_climate_csv(spark, root, received).drop("trailing").withColumn("feed", F.lit("climate"))
+    both = cases.unionByName(climate, allowMissingColumns=True)
+    return both.select("source_file", "line_no", "feed", *CASE_FIELDS, *CLIMATE_FIELDS, "fetched_at")

@@ -7,8 +7,7 @@ import datetime as dt
 from epiweather.plans import cases as case_plans
 from epiweather.plans import climate as climate_plans
 from epiweather.plans import panel as panel_plans
-from epiweather.schemas import FEED_FILES
-from epiweather.sources.csv_feeds import scan_case_csv, scan_climate_csv
+from epiweather.sources.csv_feeds import scan_case_csv, scan_climate_csv, scan_delivery
 
 CLIMATE_HEADER = (
     "Data Medicao;PRECIPITACAO TOTAL, MENSAL(mm);TEMPERATURA MAXIMA MEDIA, MENSAL(°C);"
@@ -52,19 +51,9 @@ def test_csv_feeds_build_the_golden_panel(spark, tmp_path):
         tmp_path / "dengue/beta_dengue.csv",
         [CASE_HEADER_REORDERED, "500,2021-01-01,7,5,0,2020-01-05", "500,2021-01-01,8,8,0,2020-02-02"],
     )
-    delivered = dt.datetime(2021, 1, 2)
-    manifest = spark.createDataFrame(
-        [
-            ("clima/alfa_sul_clima.csv", "climate", CLIMATE_HEADER, "utf-8", delivered),
-            ("clima/beta_clima.csv", "climate", CLIMATE_HEADER_VARIANT, "utf-8", delivered),
-            ("dengue/alfa_sul_dengue.csv", "cases", CASE_HEADER, "utf-8", delivered),
-            ("dengue/beta_dengue.csv", "cases", CASE_HEADER_REORDERED, "utf-8", delivered),
-        ],
-        FEED_FILES,
-    )
     places = spark.createDataFrame([(1, "alfa_sul", "AA", None), (2, "beta", "BB", None)], "geocode long, city string, state string, display_name string")
-    case_rows = scan_case_csv(spark, str(tmp_path), manifest)
-    climate_rows = scan_climate_csv(spark, str(tmp_path), manifest)
+    case_rows = scan_case_csv(spark, str(tmp_path))
+    climate_rows = scan_climate_csv(spark, str(tmp_path))
     beta = sorted((r.week_start, r.cases, r.population) for r in case_rows.filter("report_id >= 7").collect())
     assert beta == [("2020-01-05", 5, 500.0), ("2020-02-02", 8, 500.0)]
     panel = panel_plans.monthly_panel(
@@ -77,3 +66,31 @@ def test_csv_feeds_build_the_golden_panel(spark, tmp_path):
         (dt.date(2020, 2, 1), "alfa_sul", 20, 1100.0, 0.5),
         (dt.date(2020, 3, 1), "alfa_sul", 30, 1100.0, 50.5),
     ]
+
+
+def test_odd_files_keep_lines_and_fields_in_place(spark, tmp_path):
+    # Made-up files: an extra field, a missing one, short and repeated lines, blank ends.
+    _write(
+        tmp_path / "2023/dengue/gama_dengue.csv",
+        ["casos,casprov,data_iniSE,id", "3.0,9,2022-01-02,9007199254740993", "3.0,9,2022-01-02,9007199254740993", ",1,2022-01-09", ""],
+    )
+    _write(
+        tmp_path / "2023/clima/gama_clima.csv",
+        ["PRECIPITACAO  TOTAL, MENSAL(mm);#Data Medicao;", ",8;2022-01-31;", "", "null;2022-02-28;"],
+    )
+    received = spark.createDataFrame(
+        [("2023/dengue/gama_dengue.csv", dt.datetime(2023, 1, 5))], "file_name string, fetched_at timestamp"
+    )
+    rows = scan_delivery(spark, str(tmp_path), received)
+    cases = rows.where("feed = 'cases'").orderBy("week_start")
+    assert [tuple(r) for r in cases.select("line_no", "week_start", "cases", "report_id", "tweet").collect()] == [
+        (None, "2022-01-02", 3, 9007199254740993, None),
+        (None, "2022-01-02", 3, 9007199254740993, None),
+        (None, "2022-01-09", None, None, None),
+    ]
+    assert {r[0] for r in cases.select("fetched_at").collect()} == {dt.datetime(2023, 1, 5)}
+    climate = rows.where("feed = 'climate'").orderBy("line_no")
+    assert [tuple(r) for r in climate.select("source_file", "line_no", "measured_on", "precip_mm", "temp_max_c").collect()] == [
+        ("2023/clima/gama_clima.csv", 2, "2022-01-31", ",8", None),
+        ("2023/clima/gama_clima.csv", 4, "2022-02-28", "null", None),
+    ]
