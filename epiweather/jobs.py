@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiweather.operators.mlp import NetworkRegressor
+from epiweather.operators.pivot import strict_pivot
 from epiweather.plans import cases as case_plans
 from epiweather.plans import climate as climate_plans
 from epiweather.plans import headers as header_plans
@@ -22,6 +23,7 @@ from epiweather.plans import panel as panel_plans
 from epiweather.plans import reports as report_plans
 from epiweather.plans import warehouse as warehouse_plans
 from epiweather.session import materialize, work_dir
+from epiweather.sources.csv_feeds import scan_case_csv, scan_climate_csv
 from epiweather.sources.feeds import FeedTables
 from epiweather.sources.jdbc import read_jdbc_query, table_row_counts, write_jdbc
 from epiweather.sources.panel_csv import read_panel_text, write_panel_csv
@@ -86,6 +88,12 @@ def prepare_cases(spark: SparkSession, tables_dir: str, quarantine_dir: str | No
     return case_plans.prepare_cases(feeds.case_reports, feeds.places)
 
 
+def outbreak_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each city's runs of months with more cases than usual for the time of year."""
+    feeds = _feeds(spark, tables_dir)
+    return case_plans.outbreak_episodes(case_plans.prepare_cases(feeds.case_reports, feeds.places))
+
+
 # ------------------------------------------------------------- climate feed
 
 
@@ -210,6 +218,35 @@ def late_arrivals(spark: SparkSession, tables_dir: str, days: int = 60) -> DataF
     return panel_plans.late_arrivals(feeds.case_reports, feeds.climate_readings, days)
 
 
+def refresh_panel(
+    spark: SparkSession,
+    tables_dir: str,
+    delivery_dir: str,
+    received: DataFrame | None = None,
+    quarantine_dir: str | None = None,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Take a delivery of CSV files into the panel and tell which city-months it changes.
+
+    Delivered rows compete with stored ones by the usual rules, so taking in a delivery
+    twice changes nothing. Unusable delivered case rows go to the quarantine; the panel
+    with its ``change`` column is written to ``out_dir``.
+    """
+    feeds = _feeds(spark, tables_dir)
+    cases = materialize(scan_case_csv(spark, delivery_dir, received), "delivered-cases")
+    climate = materialize(scan_climate_csv(spark, delivery_dir, received), "delivered-climate")
+    write_quarantine(
+        case_plans.quarantine_bad_case_rows(cases, feeds.places), quarantine_dir or work_dir(spark, "quarantine")
+    )
+    after = panel_plans.monthly_panel(
+        case_plans.prepare_cases(feeds.case_reports.unionByName(cases), feeds.places),
+        climate_plans.latest_complete_climate(feeds.climate_readings.unionByName(climate), feeds.places),
+    )
+    path = out_dir or work_dir(spark, "refreshed-panel")
+    panel_plans.panel_changes(build_panel(spark, tables_dir), after).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 # --------------------------------------------------------------- panel file
 
 
@@ -411,6 +448,26 @@ def report_cases_vs_temp(spark: SparkSession, tables_dir: str, city: str = repor
     return report_plans.report_cases_vs_temp(star_rows_with_month(spark, tables_dir), city)
 
 
+def report_cases_weather_wide(
+    spark: SparkSession,
+    tables_dir: str,
+    measure: str = "precip_mm",
+    window: tuple[str, str] = report_plans.PRECIP_WINDOW,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Case and weather z-scores of all cities side by side, one row per month.
+
+    The same table with one column per city and score is written to ``out_dir``; its
+    city names are fetched first (one per city of the manifest).
+    """
+    rows = materialize(star_rows_with_month(spark, tables_dir), "star-rows")
+    cells = materialize(report_plans.cases_weather_cells(rows, measure, *window), "score-cells")
+    cities = [r["city"] for r in rows.select("city").distinct().orderBy("city").collect()]
+    columns = strict_pivot(cells, ["month_start"], "city", cities, ["cases_z", "weather_z"])
+    columns.write.mode("overwrite").parquet(out_dir or work_dir(spark, "cases-weather-wide"))
+    return report_plans.cases_weather_wide(cells, rows)
+
+
 # -------------------------------------------------------------------- model
 
 

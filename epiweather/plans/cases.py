@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epiweather.functions import CASE_SUFFIX, city_from_path, month_start, strict_iso_date
@@ -154,3 +154,40 @@ def repeated_report_audit(case_reports: DataFrame) -> DataFrame:
         (F.sum("rows") - F.sum("reports")).alias("repeated_rows"),
         F.count_if(F.col("reports") > 1).alias("revised_weeks"),
     )
+
+
+def outbreak_episodes(monthly_cases: DataFrame, min_years: int = 3) -> DataFrame:
+    """Unbroken runs of months in which a city had more cases than usual for the season.
+
+    The usual level of a month is the third quartile (an occurring value) of the city's
+    cases in the same calendar month of all earlier years, ``min_years`` of them at
+    least. Consecutive high months share their month number less their rank, which
+    gives the runs. Windows hold one city's months, so the calendar bounds them.
+    """
+    earlier = (
+        Window.partitionBy("city", "state", F.month("month_start"))
+        .orderBy("month_start")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    past = F.array_sort(F.collect_list("cases").over(earlier))
+    quartile = F.get("past", F.ceil(F.size("past") * 0.75).cast("int") - 1)
+    high = (
+        monthly_cases.withColumn("past", past)
+        .withColumn("level", F.when(F.size("past") >= min_years, quartile))
+        .filter(F.col("cases") > F.col("level"))
+    )
+    month_number = F.year("month_start") * 12 + F.month("month_start")
+    in_order = Window.partitionBy("city", "state").orderBy("month_start")
+    return (
+        high.withColumns({"month_number": month_number, "run": month_number - F.row_number().over(in_order)})
+        .groupBy("city", "state", "run")
+        .agg(
+            F.min("month_start").alias("first_month"),
+            F.max("month_start").alias("last_month"),
+            F.count(F.lit(1)).cast("int").alias("months"),
+            F.sum("cases").alias("cases"),
+            F.sum(F.col("cases") - F.col("level")).alias("excess_cases"),
+            F.max_by("month_start", F.struct("cases", -F.col("month_number"))).alias("peak_month"),
+        )
+        .drop("run")
+    )

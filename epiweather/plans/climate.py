@@ -12,6 +12,7 @@ from epiweather.functions import (
     month_start,
     parse_decimal_comma,
 )
+from epiweather.operators.latest import latest_per_key
 from epiweather.schemas import MEASURES
 
 
@@ -26,8 +27,8 @@ def drop_trailing_field(lines: DataFrame) -> DataFrame:
     return lines.drop(line_fields[-1])
 
 
-def scan_climate_readings(climate_readings: DataFrame, places: DataFrame) -> DataFrame:
-    """Climate lines of known cities with typed, nullable measures and ``complete``.
+def tag_climate_lines(climate_readings: DataFrame, places: DataFrame) -> DataFrame:
+    """Climate lines of known cities with typed measures, ``complete`` and their arrival.
 
     Lines of unknown cities are dropped (inner join with the manifest, which
     Spark broadcasts when its measured size allows).
@@ -37,14 +38,28 @@ def scan_climate_readings(climate_readings: DataFrame, places: DataFrame) -> Dat
         city_from_path("source_file", CLIMATE_SUFFIX).alias("city"),
         month_start(F.try_to_date("measured_on", "yyyy-MM-dd")).alias("month_start"),
         *[parse_decimal_comma(m).alias(m) for m in MEASURES],
+        "fetched_at",
+        "line_no",
     )
     complete = F.lit(True)
     for m in MEASURES:
         complete = complete & F.col(m).isNotNull()
-    return (
-        typed.join(places.select("city", "state"), "city", "inner")
-        .withColumn("complete", complete)
-        .select("city", "state", "month_start", *MEASURES, "complete")
+    return typed.join(places.select("city", "state"), "city", "inner").withColumn("complete", complete)
+
+
+def scan_climate_readings(climate_readings: DataFrame, places: DataFrame) -> DataFrame:
+    """Climate lines of known cities with typed, nullable measures and ``complete``."""
+    return tag_climate_lines(climate_readings, places).select("city", "state", "month_start", *MEASURES, "complete")
+
+
+def latest_complete_climate(climate_readings: DataFrame, places: DataFrame) -> DataFrame:
+    """One complete row per city and month: of those fetched last, the last in its file.
+
+    For feeds that deliver a month again; an incomplete line never replaces a complete one.
+    """
+    complete = tag_climate_lines(climate_readings, places).filter(F.col("complete") & F.col("month_start").isNotNull())
+    return latest_per_key(
+        complete, keys=["city", "state", "month_start"], order=["fetched_at", "line_no"], payload=MEASURES
     )
 
 

@@ -202,22 +202,6 @@ def late_arrivals(case_reports: DataFrame, climate_readings: DataFrame, days: in
     )
 
 
-__all__ = [
-    "approx_incidence_quantiles",
-    "case_weather_correlation",
-    "late_arrivals",
-    "month_sides",
-    "monthly_panel",
-    "panel_by_city_order",
-    "panel_coverage",
-    "panel_preview",
-    "population_versions",
-    "state_monthly_totals",
-    "table_shapes",
-    "unmatched_months",
-]
-
-
 def case_weather_lag_correlation(
     monthly_cases: DataFrame, complete_climate: DataFrame, max_lag: int = 3, min_months: int = 3
 ) -> DataFrame:
@@ -249,3 +233,12 @@ def case_weather_lag_correlation(
         .filter(F.col("months") >= min_months)
         .withColumn("lag_months", F.col("lag_months").cast("int"))
     )
+
+
+def panel_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Rows of ``after`` with ``change``: ``new``, ``revised`` or ``unchanged`` since ``before``."""
+    values = [*MEASURES, "cases", "population"]
+    old = before.select("city", "state", "month_start", F.struct(*values).alias("_old"))
+    same = F.struct(*values).eqNullSafe(F.col("_old"))
+    change = F.when(F.col("_old").isNull(), "new").when(same, "unchanged").otherwise("revised")
+    return after.join(old, ["city", "state", "month_start"], "left").select(*PANEL_COLUMNS, change.alias("change"))

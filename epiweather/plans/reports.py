@@ -118,3 +118,23 @@ def incidence_percent_monthly(star_rows: DataFrame) -> DataFrame:
         "population",
         incidence_percent("cases", "population").alias("incidence_pct"),
     )
+
+
+def cases_weather_cells(star_rows: DataFrame, measure: str, lo: str, hi: str) -> DataFrame:
+    """Case and weather z-scores per month and city within [lo, hi], fitted on all months."""
+    rows = star_rows.select("month_start", "city", F.col("cases").cast("double").alias("cases"), F.col(measure).alias("weather"))
+    scored = zscore(strict_cells(rows, ["month_start", "city"], ["cases", "weather"]), ["cases", "weather"], by=["city"])
+    return _window(scored, lo, hi).select("month_start", "city", "cases_z", "weather_z")
+
+
+def cases_weather_wide(cells: DataFrame, cities: DataFrame) -> DataFrame:
+    """Per month, the scores of all ``cities`` side by side, NULL where a city has none."""
+    names = cities.select("city").distinct().agg(F.array_sort(F.collect_list("city")).alias("cities"))
+    months = cells.groupBy("month_start").agg(
+        F.map_from_entries(F.collect_list(F.struct("city", F.struct("cases_z", "weather_z")))).alias("scores")
+    )
+
+    def row_of(score: str):
+        return F.transform("cities", lambda city: F.try_element_at(F.col("scores"), city)[score]).alias(score)
+
+    return months.crossJoin(F.broadcast(names)).select("month_start", "cities", row_of("cases_z"), row_of("weather_z"))

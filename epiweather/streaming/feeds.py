@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType
 
 from epiweather import schemas
-from epiweather.functions import CLIMATE_SUFFIX, city_from_path, month_start
+from epiweather.functions import month_start
 from epiweather.operators.latest import latest_per_key
 from epiweather.plans import cases as case_plans
 from epiweather.plans import climate as climate_plans
@@ -143,17 +143,7 @@ class FeedUpserter:
 
     def upsert_climate(self, spark: SparkSession, lines: DataFrame, batch_id: int) -> set:
         raw = lines.select(*[f.name for f in schemas.CLIMATE_READINGS.fields])
-        stamps = raw.select(
-            city_from_path("source_file", CLIMATE_SUFFIX).alias("city"),
-            month_start(F.try_to_date("measured_on", "yyyy-MM-dd")).alias("month_start"),
-            "fetched_at",
-            "line_no",
-        )
-        complete = (
-            climate_plans.prepare_climate(raw, self.places)
-            .join(stamps, ["city", "month_start"], "inner")
-            .select(*CLIMATE.names)
-        )
+        complete = climate_plans.latest_complete_climate(raw, self.places).select(*CLIMATE.names)
         complete = _stage(complete, "climate-in", batch_id)
         months = _months(complete)
         if not months:
