@@ -13,8 +13,9 @@ from hashlib import md5
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiweather.operators.mlp import NetworkRegressor
+from epiweather.operators.mlp import NetworkModel, NetworkRegressor
 from epiweather.operators.pivot import strict_pivot
+from epiweather.operators.scaling import apply_minmax, fit_minmax
 from epiweather.plans import cases as case_plans
 from epiweather.plans import climate as climate_plans
 from epiweather.plans import headers as header_plans
@@ -536,6 +537,40 @@ def case_model_training(
     return spark.read.parquet(path)
 
 
+def predict_unreported_months(
+    spark: SparkSession, tables_dir: str, model_dir: str | None = None, regressor: NetworkRegressor | None = None
+) -> DataFrame:
+    """Predict cases of city-months that have complete weather but no case report.
+
+    The network's weights and its scaling ranges are stored together below
+    ``model_dir`` and scored from there.
+    """
+    cases, climate = (materialize(df, "side") for df in _sides(spark, tables_dir))
+    panel = panel_plans.monthly_panel(cases, climate)
+    _, model = _fitted(spark, model_plans.model_input_minmax(panel), regressor)
+    path = model_dir or work_dir(spark, "case-network")
+    model.weights_frame(spark).write.mode("overwrite").parquet(f"{path}/weights")
+    fit_minmax(model_plans.model_rows(panel), model_plans.SCALED).write.mode("overwrite").parquet(f"{path}/ranges")
+    stored = NetworkModel.from_weights_frame(spark.read.parquet(f"{path}/weights"))
+    months = model_plans.months_to_predict(cases, climate, panel)
+    return model_plans.predict_cases(months, stored, spark.read.parquet(f"{path}/ranges")).select(
+        "city", "state", "month_start", "population", "predicted_cases"
+    )
+
+
+def forecast_backtest(
+    spark: SparkSession, tables_dir: str, cutoff: str = "2018-01-01", regressor: NetworkRegressor | None = None
+) -> DataFrame:
+    """Errors of the network from ``cutoff`` on, trained before it, beside last year's cases."""
+    rows = materialize(model_plans.model_rows(build_panel(spark, tables_dir)), "model-rows")
+    past = rows.filter(F.col("month_start") < F.to_date(F.lit(cutoff)))
+    ranges = materialize(fit_minmax(past, model_plans.SCALED), "ranges")
+    known = model_plans.model_features(apply_minmax(past, ranges, model_plans.SCALED)).withColumn("split", F.lit("train"))
+    model = model_plans.fit_network(known, regressor)
+    later = rows.filter(F.col("month_start") >= F.to_date(F.lit(cutoff)))
+    return model_plans.forecast_errors(model_plans.predict_cases(later, model, ranges), rows)
+
+
 # --------------------------------------------------------------------- JDBC
 
 def _embedded_url(spark: SparkSession) -> str:

@@ -121,7 +121,11 @@ def publish_catalog(
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{table_path(location, '_catalog')}'")
     for table in TABLE_NAMES:
-        writer = staged[table].write.mode("overwrite").format("parquet").option("path", table_path(location, table))
+        rows = staged[table]
+        if table.startswith("fact_"):
+            # The same hash places rows in tasks and in buckets, so each bucket is one file.
+            rows = rows.repartition(buckets, FACT_BUCKET_COLUMN)
+        writer = rows.write.mode("overwrite").format("parquet").option("path", table_path(location, table))
         if table.startswith("fact_"):
             writer = writer.bucketBy(buckets, FACT_BUCKET_COLUMN).sortBy(FACT_BUCKET_COLUMN)
         writer.saveAsTable(f"{database}.{table}")
