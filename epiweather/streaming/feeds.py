@@ -2,14 +2,16 @@
 
 Tables kept under ``state_dir`` (all Parquet, partitioned by ``month_start``):
 
-* ``weekly``        - the current report per city, sub-area and week;
+* ``weekly``        - each micro-batch's latest report per city, sub-area and week;
+* ``climate``       - each micro-batch's latest complete line per city and month;
 * ``monthly_cases`` - monthly totals per city, as ``prepare_cases`` computes;
-* ``climate``       - the latest complete climate line per city and month;
 * ``panel``         - the monthly panel, for months that have both sides;
 * ``quarantine``    - rejected case rows, one folder per micro-batch.
 
-Each micro-batch reads only the partitions of the months it touches, merges
-them with its rows and overwrites just those partitions.
+A micro-batch adds its own partitions to the first two tables and never changes
+those of others, so a stop at any point loses nothing. The next two are computed
+from them for the months that the micro-batch touches; after a stop, the replayed
+micro-batch computes the same months again.
 """
 
 from __future__ import annotations
@@ -24,7 +26,6 @@ from epiweather.operators.latest import latest_per_key
 from epiweather.plans import cases as case_plans
 from epiweather.plans import climate as climate_plans
 from epiweather.plans import panel as panel_plans
-from epiweather.session import work_dir
 
 WEEKLY = StructType(
     [
@@ -39,6 +40,7 @@ WEEKLY = StructType(
         StructField("population", DoubleType()),
         StructField("epi_week", schemas.CASE_REPORTS["epi_week"].dataType),
         StructField("month_start", DateType()),
+        StructField("batch", StringType()),
     ]
 )
 MONTHLY_CASES = StructType(
@@ -58,6 +60,7 @@ CLIMATE = StructType(
         StructField("fetched_at", schemas.CLIMATE_READINGS["fetched_at"].dataType),
         StructField("line_no", schemas.CLIMATE_READINGS["line_no"].dataType),
         StructField("month_start", DateType()),
+        StructField("batch", StringType()),
     ]
 )
 PANEL = StructType([f for f in schemas.PANEL.fields if f.name != "month_start"] + [schemas.PANEL["month_start"]])
@@ -69,33 +72,25 @@ def table_dir(state_dir: str, name: str) -> str:
     return f"{state_dir.rstrip('/')}/{name}"
 
 
+def _partitions(df: DataFrame) -> list[str]:
+    return [c for c in ("month_start", "batch") if c in df.columns]
+
+
 def create_state_tables(spark: SparkSession, state_dir: str) -> None:
     """Create the empty state tables if absent (``ignore`` keeps existing ones)."""
     for name, schema in TABLE_SCHEMAS.items():
-        spark.createDataFrame([], schema).write.mode("ignore").partitionBy("month_start").parquet(
-            table_dir(state_dir, name)
-        )
+        empty = spark.createDataFrame([], schema)
+        empty.write.mode("ignore").partitionBy(*_partitions(empty)).parquet(table_dir(state_dir, name))
 
 
 def read_state(spark: SparkSession, state_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_dir(state_dir, name))
 
 
-def _overwrite_months(df: DataFrame, path: str) -> None:
-    """Replace only the month partitions present in ``df``."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month_start").parquet(path)
-
-
-def _months(df: DataFrame) -> list:
-    """The distinct months of a micro-batch (bounded by the calendar)."""
-    return [r[0] for r in df.select("month_start").distinct().collect()]
-
-
-def _stage(df: DataFrame, name: str, batch_id: int) -> DataFrame:
-    """Write a merge result aside before it replaces the partitions it was read from."""
-    path = work_dir(df.sparkSession, f"stream-{name}-{batch_id}")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+def _overwrite_partitions(df: DataFrame, path: str) -> None:
+    """Replace only the partitions present in ``df``."""
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*_partitions(df)).parquet(path)
 
 
 class FeedUpserter:
@@ -108,62 +103,58 @@ class FeedUpserter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        # Two streams may share the state; each counts its own micro-batches.
+        mark = f"{'panel' if self.keep_panel else 'cases'}-{batch_id}"
         touched: set = set()
         if "week_start" in batch.columns:
-            touched |= self.upsert_cases(spark, batch.filter(F.col("_feed") == "cases"), batch_id)
+            touched |= self.upsert_cases(spark, batch.filter(F.col("_feed") == "cases"), mark)
         if "measured_on" in batch.columns:
-            touched |= self.upsert_climate(spark, batch.filter(F.col("_feed") == "climate"), batch_id)
+            touched |= self.add_climate(spark, batch.filter(F.col("_feed") == "climate"), mark)
         if self.keep_panel and touched:
-            self.refresh_panel(spark, sorted(touched), batch_id)
+            self.refresh_panel(spark, sorted(touched))
+
+    def _add(self, spark: SparkSession, name: str, rows: DataFrame, mark: str) -> set:
+        """Store a micro-batch's rows; return their months (bounded by the calendar)."""
+        rows = rows.withColumn("batch", F.lit(mark)).select(*TABLE_SCHEMAS[name].names)
+        _overwrite_partitions(rows, table_dir(self.state_dir, name))
+        added = read_state(spark, self.state_dir, name).filter(F.col("batch") == mark)
+        return {r[0] for r in added.select("month_start").distinct().collect()}
+
+    def _of_months(self, spark: SparkSession, name: str, months: set | list) -> DataFrame:
+        return read_state(spark, self.state_dir, name).filter(F.col("month_start").isin(list(months)))
 
-    def upsert_cases(self, spark: SparkSession, rows: DataFrame, batch_id: int) -> set:
+    def upsert_cases(self, spark: SparkSession, rows: DataFrame, mark: str) -> set:
         raw = rows.select(*[f.name for f in schemas.CASE_REPORTS.fields])
         rejected = case_plans.quarantine_bad_case_rows(raw, self.places)
         # One folder per micro-batch: a replayed batch rewrites its own folder.
-        rejected.write.mode("overwrite").parquet(table_dir(self.state_dir, f"quarantine/batch={batch_id}"))
-        latest = case_plans.latest_weekly_reports(case_plans.scan_case_reports(raw, self.places)).withColumn(
-            "month_start", month_start("week_start")
-        )
-        latest = _stage(latest.select(*WEEKLY.names), "cases-in", batch_id)
-        months = _months(latest)
-        if not months:
-            return set()
-        stored = read_state(spark, self.state_dir, "weekly").filter(F.col("month_start").isin(months))
-        merged = latest_per_key(
-            stored.unionByName(latest),
-            keys=["city", "state", "locality_id", "week_start"],
-            order=["model_version", "fetched_at", "report_id"],
-            payload=["cases", "population", "epi_week"],
-        ).withColumn("month_start", month_start("week_start"))
-        merged = _stage(merged.select(*WEEKLY.names), "weekly", batch_id)
-        _overwrite_months(merged, table_dir(self.state_dir, "weekly"))
-        monthly = case_plans.roll_up_months(merged).select(*MONTHLY_CASES.names)
-        _overwrite_months(monthly, table_dir(self.state_dir, "monthly_cases"))
-        return set(months)
-
-    def upsert_climate(self, spark: SparkSession, lines: DataFrame, batch_id: int) -> set:
+        rejected.write.mode("overwrite").parquet(table_dir(self.state_dir, f"quarantine/batch={mark}"))
+        latest = case_plans.latest_weekly_reports(case_plans.scan_case_reports(raw, self.places))
+        months = self._add(spark, "weekly", latest.withColumn("month_start", month_start("week_start")), mark)
+        if months:
+            current = latest_per_key(
+                self._of_months(spark, "weekly", months),
+                keys=["city", "state", "locality_id", "week_start"],
+                order=["model_version", "fetched_at", "report_id"],
+                payload=["cases", "population", "epi_week"],
+            )
+            monthly = case_plans.roll_up_months(current).select(*MONTHLY_CASES.names)
+            _overwrite_partitions(monthly, table_dir(self.state_dir, "monthly_cases"))
+        return months
+
+    def add_climate(self, spark: SparkSession, lines: DataFrame, mark: str) -> set:
         raw = lines.select(*[f.name for f in schemas.CLIMATE_READINGS.fields])
-        complete = climate_plans.latest_complete_climate(raw, self.places).select(*CLIMATE.names)
-        complete = _stage(complete, "climate-in", batch_id)
-        months = _months(complete)
-        if not months:
-            return set()
-        stored = read_state(spark, self.state_dir, "climate").filter(F.col("month_start").isin(months))
-        merged = latest_per_key(
-            stored.unionByName(complete),
+        return self._add(spark, "climate", climate_plans.latest_complete_climate(raw, self.places), mark)
+
+    def refresh_panel(self, spark: SparkSession, months: list) -> None:
+        climate = latest_per_key(
+            self._of_months(spark, "climate", months),
             keys=["city", "state", "month_start"],
             order=["fetched_at", "line_no"],
             payload=schemas.MEASURES,
-        ).select(*CLIMATE.names)
-        merged = _stage(merged, "climate", batch_id)
-        _overwrite_months(merged, table_dir(self.state_dir, "climate"))
-        return set(months)
-
-    def refresh_panel(self, spark: SparkSession, months: list, batch_id: int) -> None:
-        cases = read_state(spark, self.state_dir, "monthly_cases").filter(F.col("month_start").isin(months))
-        climate = read_state(spark, self.state_dir, "climate").filter(F.col("month_start").isin(months))
+        )
+        cases = self._of_months(spark, "monthly_cases", months)
         panel = panel_plans.monthly_panel(cases, climate.drop("fetched_at", "line_no")).select(*PANEL.names)
-        _overwrite_months(panel, table_dir(self.state_dir, "panel"))
+        _overwrite_partitions(panel, table_dir(self.state_dir, "panel"))
 
 
 def case_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from epiweather import schemas
 from epiweather.plans import cases as case_plans
 from epiweather.plans import climate as climate_plans
@@ -68,6 +70,30 @@ def test_monthly_cases_stream_matches_batch_across_restart(spark):
     assert sorted(r.report_id for r in rejected.collect()) == [4, 7, 8]
 
 
+def test_stop_while_totals_are_replaced_loses_no_week(spark, monkeypatch):
+    landing, state = work_dir(spark, "landing"), work_dir(spark, "state")
+    places = _places(spark)
+    _land(spark, WAVE_1, schemas.CASE_REPORTS, landing)
+    streams.stream_monthly_cases(spark, landing, places, state)
+    _land(spark, WAVE_2, schemas.CASE_REPORTS, landing)
+    replace = streams._overwrite_partitions
+
+    def stop_halfway(df, path):
+        if not path.endswith("monthly_cases"):
+            return replace(df, path)
+        # What a stop may leave: the month is there, but its rows are not.
+        replace(df.limit(1).selectExpr("'lost' AS city", "state", "0L AS cases", "population", "month_start"), path)
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(streams, "_overwrite_partitions", stop_halfway)
+        with pytest.raises(Exception, match="stopped"):
+            streams.stream_monthly_cases(spark, landing, places, state)
+    result = streams.stream_monthly_cases(spark, landing, places, state)
+    everything = spark.createDataFrame(WAVE_1 + WAVE_2, schemas.CASE_REPORTS)
+    assert _sorted(result) == _sorted(case_plans.prepare_cases(everything, places))
+
+
 def test_panel_stream_waits_for_both_sides(spark):
     cases_in, climate_in, state = work_dir(spark, "cases"), work_dir(spark, "climate"), work_dir(spark, "state")
     places = _places(spark)
