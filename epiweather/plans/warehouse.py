@@ -237,12 +237,15 @@ def _continue_keys(new_rows: DataFrame, key: str, ceiling: DataFrame, order) ->
     ).drop(f"_{key}", f"max_{key}")
 
 
-def appended_rows(existing: dict[str, DataFrame], panel: DataFrame) -> dict[str, DataFrame]:
+def appended_rows(
+    existing: dict[str, DataFrame], panel: DataFrame, revised: DataFrame | None = None
+) -> dict[str, DataFrame]:
     """Rows to append for ``panel`` to an existing warehouse, keys continuing.
 
     Months and city versions already stored keep their keys; new ones are
     numbered after the highest stored key in the usual order. Every panel row
-    becomes a new fact row numbered after the highest stored fact key.
+    becomes a new fact row numbered after the highest stored fact key. Panel rows in
+    ``revised`` add their city versions, but no facts.
     """
     ceiling = key_ceilings(existing)
     new_months = (
@@ -253,7 +256,8 @@ def appended_rows(existing: dict[str, DataFrame], panel: DataFrame) -> dict[str,
     dates = _continue_keys(new_months, "date_id", ceiling, [F.col("month_start")]).select(
         "date_id", "month", "year"
     )
-    fresh = panel.groupBy("city", "state", "population").agg(F.min("month_start").alias("first_month"))
+    seen = panel if revised is None else panel.unionByName(revised)
+    fresh = seen.groupBy("city", "state", "population").agg(F.min("month_start").alias("first_month"))
     stored = existing["dim_city"].select("city", "state", "population")
     match = (
         (fresh["city"] == stored["city"])
@@ -305,12 +309,13 @@ def upserted_tables(existing: dict[str, DataFrame], changes: DataFrame) -> dict[
     A change whose (city, state, year, month) already has a fact updates that
     fact's cases and measures in place (same keys); any other change is
     inserted with keys continuing after the highest stored ones. Dimension
-    rows are only ever added.
+    rows are only ever added: a revised population becomes a further version of
+    its city, while the city's facts keep pointing at its first one.
     """
     stored = natural_fact_keys(existing)
     matched = changes.join(stored, ["city", "state", "year", "month"], "inner")
     inserts = changes.join(stored.select("city", "state", "year", "month"), ["city", "state", "year", "month"], "left_anti")
-    added = appended_rows(existing, inserts)
+    added = appended_rows(existing, inserts, revised=changes)
     climate_updates = matched.select("climate_id", *MEASURES)
     case_updates = matched.select("case_id", F.col("cases").cast("long").alias("new_cases"))
     fact_climate = (

@@ -81,6 +81,18 @@ def test_upsert_updates_in_place_and_inserts(spark, golden):
     assert star == {("alfa_sul", 1): 110, ("beta", 1): 105, ("alfa_sul", 2): 20, ("alfa_sul", 3): 30}
 
 
+def test_upsert_adds_a_revised_population_once(spark, golden):
+    panel = jobs.build_panel(spark, golden)
+    location = work_dir(spark, "warehouse")
+    write_validated(spark, warehouse_plans.build_warehouse(panel), location)
+    revised = panel.filter("city = 'beta'").withColumn("population", F.lit(750.0))
+    for _ in range(2):
+        tables = upsert_load(spark, location, revised)
+        versions = [r[1:] for r in _rows(tables["dim_city"]) if r[1] == "beta"]
+        assert versions == [("beta", "BB", 500.0), ("beta", "BB", 750.0)]
+        assert tables["fact_cases"].count() == 4
+
+
 def test_create_tables_keeps_existing_rows(spark, golden):
     location = work_dir(spark, "warehouse")
     jobs.load_warehouse_tables(spark, golden, location)
