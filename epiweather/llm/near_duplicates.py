@@ -36,6 +36,8 @@ MARGIN = 0.2
 #: Documents of one inverted list that are compared at once.
 BLOCK_DOCS = 4096
 _FOLDED = 512
+#: Members whose pairs are listed at once.
+_STRIP = 128
 _PAD = np.iinfo(np.int64).max
 
 
@@ -100,40 +102,35 @@ def _union_estimate(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def candidate_pairs(
     key: int, own: np.ndarray, sizes: np.ndarray, sketches: np.ndarray, least: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """Member pairs of one block pair whose estimate comes near ``least``.
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Member pairs of one block pair whose estimate comes near ``least``, in parts.
 
     ``own`` tells the members' blocks: members of the same block meet in the row of
-    that block alone. Pairs whose sizes rule them out are dropped.
+    that block alone. Pairs whose sizes rule them out are dropped. A full block of
+    near copies has millions of pairs, so only those of a few members are held at once.
     """
     n = len(sizes)
     if n > 24:
-        # In rows of a fixed number, as all pairs of a full block take too much room.
         present = np.zeros((n, _FOLDED), np.float32)
         held = sketches != _PAD
         present[np.nonzero(held)[0], sketches[held] % _FOLDED] = 1
-        found = []
-        for at in range(0, n, 1024):
+        marks = present.sum(1)
+    for first in range(0, n, _STRIP):
+        strip = slice(first, first + _STRIP)
+        small, large = np.minimum(sizes[strip, None], sizes), np.maximum(sizes[strip, None], sizes)
+        fits = small >= least * large - 1e-9
+        if own.min() != own.max():
+            fits &= own[strip, None] != own
+        if n > 24:
             # Folding only adds overlap, but may shrink a side; no pair is lost here.
-            need = (least - MARGIN) * np.minimum(present[at : at + 1024].sum(1)[:, None], present.sum(1)[None, :])
-            i, j = np.nonzero(present[at : at + 1024] @ present.T >= need)
-            found.append(np.stack([i + at, j])[:, j > i + at])
-        i, j = np.concatenate(found, axis=1)
-    else:
-        i, j = np.triu_indices(n, 1)
-    small, large = np.minimum(sizes[i], sizes[j]), np.maximum(sizes[i], sizes[j])
-    fits = small >= least * large - 1e-9
-    if own.min() != own.max():
-        fits &= own[i] != own[j]
-    i, j = i[fits], j[fits]
-    out = []
-    for at in range(0, len(i), 20_000):
-        a, b = i[at : at + 20_000], j[at : at + 20_000]
-        mine = first_common(sketches[a, :RETAINED], sketches[b, :RETAINED]) == key
-        a, b = a[mine], b[mine]
-        near = _union_estimate(sketches[a], sketches[b]) >= least - MARGIN
-        out.append((a[near], b[near]))
-    return (np.concatenate([x[0] for x in out]), np.concatenate([x[1] for x in out])) if out else (i, j)
+            fits &= present[strip] @ present.T >= (least - MARGIN) * np.minimum(marks[strip, None], marks)
+        i, j = np.nonzero(np.triu(fits, first + 1))
+        for at in range(0, len(i), 20_000):
+            a, b = i[at : at + 20_000] + first, j[at : at + 20_000]
+            mine = first_common(sketches[a, :RETAINED], sketches[b, :RETAINED]) == key
+            a, b = a[mine], b[mine]
+            near = _union_estimate(sketches[a], sketches[b]) >= least - MARGIN
+            yield a[near], b[near]
 
 
 def _with_partner(least: float):
@@ -145,8 +142,10 @@ def _with_partner(least: float):
             sizes = batch.column("members").flatten().field("n_shingles").to_numpy()
             rows, items, blocks = [], [], []
             for row, item, own, sketches, at in member_rows(batch, "sketch"):
-                i, j = candidate_pairs(keys[row], own, sizes[at], _padded(sketches, SKETCH), least)
-                paired = np.unique(np.concatenate([i, j]))
+                has_partner = np.zeros(len(item), bool)
+                for i, j in candidate_pairs(keys[row], own, sizes[at], _padded(sketches, SKETCH), least):
+                    has_partner[i] = has_partner[j] = True
+                paired = np.nonzero(has_partner)[0]
                 rows.append(np.full(len(paired), row))
                 items.append(item[paired])
                 blocks.append(own[paired])
@@ -179,8 +178,8 @@ def _confirmed(least: float):
             for row, item, own, sets, _ in member_rows(batch, "hashes"):
                 sizes = np.array([len(x) for x in sets])
                 groups = Groups(len(item))
-                pairs = candidate_pairs(keys[row], own, sizes, _padded(sets, SKETCH), least)
-                for i, j in zip(*(x.tolist() for x in pairs), strict=True):
+                parts = candidate_pairs(keys[row], own, sizes, _padded(sets, SKETCH), least)
+                for i, j in ((int(i), int(j)) for part in parts for i, j in zip(*part, strict=True)):
                     if groups.find(i) != groups.find(j):
                         common = _common(sets[i], sets[j])
                         if 100 * common >= percent * (len(sets[i]) + len(sets[j]) - common):

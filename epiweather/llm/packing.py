@@ -28,7 +28,7 @@ from epiweather.session import materialize
 GROUP_ROWS = 20_000
 ROUNDS = 3
 #: Words whose ids a worker remembers.
-_REMEMBERED = 600_000
+_REMEMBERED = 150_000
 
 
 #: Words of ASCII and accented Latin letters, without apostrophes (which may start a
@@ -109,20 +109,19 @@ def _pieces(definition: str, capacity: int, end_id: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(definition)
-        for batch in batches:
+        for part in (batch.slice(at, 256) for batch in batches for at in range(0, batch.num_rows, 256)):
             rows, piece, start, ids = [], [], [], []
-            texts = [text or b"" for text in batch.column(1).cast(pa.binary()).to_pylist()]
-            for first in range(0, len(texts), 256):
-                for row, encoded in enumerate(encoder.encode(texts[first : first + 256]), first):
-                    tokens = encoded + end
-                    for k, at in enumerate(range(0, len(tokens), 4 * capacity)):
-                        rows.append(row)
-                        piece.append(k)
-                        start.append(at // 4)
-                        ids.append(tokens[at : at + 4 * capacity])
+            texts = [text or b"" for text in part.column(1).cast(pa.binary()).to_pylist()]
+            for row, encoded in enumerate(encoder.encode(texts)):
+                tokens = encoded + end
+                for k, at in enumerate(range(0, len(tokens), 4 * capacity)):
+                    rows.append(row)
+                    piece.append(k)
+                    start.append(at // 4)
+                    ids.append(tokens[at : at + 4 * capacity])
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column(0).take(pa.array(rows, pa.int64())),
+                    part.column(0).take(pa.array(rows, pa.int64())),
                     pa.array(piece, pa.int32()),
                     pa.array(start, pa.int64()),
                     pa.array([len(x) // 4 for x in ids], pa.int64()),

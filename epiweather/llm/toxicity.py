@@ -238,7 +238,7 @@ def toxicity_column(model: ToxicityModel | None, text: Column) -> Column:
             for content in batch.to_pylist():
                 words = raw_words(content or "")
                 new = [w for w in words if w not in known]
-                if len(known) + len(new) > 500_000:
+                if len(known) + len(new) > 150_000:
                     known.clear()
                     new = list(words)
                 for at in range(0, len(new), 4_000):
