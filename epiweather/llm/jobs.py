@@ -69,14 +69,22 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pack_documents(spark: SparkSession, tables_dir: str, tokenizer_file: str | None = None) -> DataFrame:
-    """Place every document's tokens in sequences of 4,096."""
-    return packed_pieces(table(spark, tables_dir, "documents"), tokenizer_file)
+    """Where every document's tokens lie in sequences of 4,096, with a checksum of their ids."""
+    packed = packed_pieces(table(spark, tables_dir, "documents"), tokenizer_file)
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def packed_pieces(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
-    """Token pieces of ``docs`` with a checksum in place of their ids, and their places."""
+    """Token pieces of ``docs`` with their ids and their places in sequences.
+
+    Read by ``offset``, the ``ids`` of a ``sequence_id`` are the sequence. Every row of
+    ``docs`` is packed, also repeated ones.
+    """
     pieces = token_pieces(docs, tokenizer_file or default_tokenizer())
-    return pack_sequences(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    # Written with their numbers, so that these stay the same in both uses.
+    pieces = materialize(pieces.withColumn("_row", F.monotonically_increasing_id()), "token-pieces")
+    places = pack_sequences(pieces.select("_row", "length")).drop("length")
+    return pieces.join(places, "_row").drop("_row")
 
 
 def document_language(spark: SparkSession, tables_dir: str) -> DataFrame:

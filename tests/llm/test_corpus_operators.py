@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from epiweather.llm import fluency, language, mixing, near_duplicates, packing, quality, repeated_lines, toxicity
 from epiweather.llm import vector_duplicates as vectors
 from epiweather.llm import web_archives as archives
@@ -123,6 +124,26 @@ def test_packing_keeps_every_token_and_comes_near_the_bound(spark):
     assert packing.bins_needed(lengths, 1024) <= len(bins) <= packing.bins_needed(lengths, 1024) + 2
 
 
+def test_packed_documents_hold_their_tokens(spark):
+    from tokenizers import Tokenizer
+
+    rng = random.Random(10)
+    rows = [(k, _words(rng, rng.randrange(1, 3000))) for k in range(40)]
+    rows += [rows[0], rows[1], (1, "another text with the same id"), *ODD]
+    packed = corpus_pipeline.pack(spark, spark.createDataFrame(rows, DOC).repartition(3), "").collect()
+    sequences = defaultdict(list)
+    for r in sorted(packed, key=lambda r: (r.sequence_id, r.offset)):
+        assert len(sequences[r.sequence_id]) == r.offset and len(r.ids) == 4 * r.length
+        sequences[r.sequence_id] += np.frombuffer(r.ids, "<u4").tolist()
+    assert max(map(len, sequences.values())) <= 4096
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    want = Counter()
+    for k, text in rows:
+        ids = tokenizer.encode(text or "", add_special_tokens=False).ids + [1]
+        want.update((k, at, tuple(ids[at : at + 4096])) for at in range(0, len(ids), 4096))
+    assert want == Counter((r.doc_id, r.start, tuple(np.frombuffer(r.ids, "<u4").tolist())) for r in packed)
+
+
 def test_word_encoder_agrees_with_the_library():
     from tokenizers import Tokenizer
 
