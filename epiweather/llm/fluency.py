@@ -6,7 +6,7 @@ log-probabilities, divided by their number, scores the text.
 
 The vocabulary comes from word counts over the whole corpus: the most frequent
 words, and hashed groups for all others. Every partition then trains a copy of
-the network on masked words of all its documents, and the copies are averaged by
+the network on every word of all its documents, and the copies are averaged by
 their number of words, a bounded number at a time. A word's probability is that of
 its class times that of the word within it, which keeps the output layer small.
 """
@@ -94,26 +94,44 @@ def gradients(net: dict[str, np.ndarray], around: np.ndarray, word: np.ndarray)
     in_class /= len(word)
     to_gated = in_class @ net["word"].T
     to_hidden = (by_class @ net["class"].T + to_gated * net["gate"][group]) * (1 - hidden * hidden)
-    out = {
+    in_group = np.zeros((CLASSES, len(word)), hidden.dtype)
+    in_group[group, rows] = 1
+    context = np.zeros_like(net["context"])
+    places = _context_rows(around).ravel()
+    order = places.argsort(kind="stable")
+    places = places[order]
+    first = np.flatnonzero(np.diff(places, prepend=-1))
+    context.reshape(-1, HIDDEN)[places[first]] = np.add.reduceat(to_hidden[order % len(word)], first)
+    return {
         "class": hidden.T @ by_class,
         "class_bias": by_class.sum(0),
         "word": gated.T @ in_class,
         "bias": to_hidden.sum(0),
-        "gate": np.zeros_like(net["gate"]),
-        "word_bias": np.zeros_like(net["word_bias"]),
-        "context": np.zeros_like(net["context"]),
+        "gate": in_group @ (to_gated * hidden),
+        "word_bias": in_group @ in_class,
+        "context": context,
     }
-    np.add.at(out["gate"], group, to_gated * hidden)
-    np.add.at(out["word_bias"], group, in_class)
-    for side in range(len(SIDES)):
-        np.add.at(out["context"][side], around[side], to_hidden)
-    return out
+
+
+def _context_rows(around: np.ndarray) -> np.ndarray:
+    """Rows of the words around in the context weights of all sides."""
+    return (around + np.arange(len(SIDES))[:, None] * VOCABULARY).astype(np.int16)
 
 
 def train(net: dict[str, np.ndarray], squares: dict[str, np.ndarray], around: np.ndarray, word: np.ndarray, rate: float = 0.1) -> None:
     """One pass of Adagrad steps, in place."""
+    used = np.zeros(len(SIDES) * VOCABULARY, bool)
     for at in range(0, len(word), 512):
-        for k, g in gradients(net, around[:, at : at + 512], word[at : at + 512]).items():
+        slopes = gradients(net, around[:, at : at + 512], word[at : at + 512])
+        # Context weights of words that are not around have no slope and stay.
+        used[:] = False
+        used[_context_rows(around[:, at : at + 512])] = True
+        rows = np.flatnonzero(used)
+        g = slopes.pop("context").reshape(-1, HIDDEN)[rows]
+        square = squares["context"].reshape(-1, HIDDEN)[rows] + g * g
+        squares["context"].reshape(-1, HIDDEN)[rows] = square
+        net["context"].reshape(-1, HIDDEN)[rows] -= rate * g / np.sqrt(square + 1e-8)
+        for k, g in slopes.items():
             squares[k] += g * g
             net[k] -= rate * g / np.sqrt(squares[k] + 1e-8)
 
@@ -163,16 +181,16 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _trained(frequent: list[bytes]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, net, seen, step = WordIds(frequent), new_network(), 0, 0
+        ids, net, seen = WordIds(frequent), new_network(), 0
         squares = {k: np.full_like(v, 1e-4) for k, v in net.items()}
         for batch in batches:
             texts = batch.column(0).cast(pa.binary()).to_pylist()
             for at in range(0, len(texts), 256):
                 around, word = windows([ids.of(text) for text in texts[at : at + 256]])
-                # Every MASKED-th word of the stream is masked, starting at another one each time.
-                masked = np.arange(step % MASKED, len(word), MASKED)
+                # Every word is masked once, those of a step MASKED words apart.
+                masked = np.concatenate([np.arange(first, len(word), MASKED) for first in range(MASKED)])
                 train(net, squares, around[:, masked], word[masked])
-                seen, step = seen + len(masked), step + 1
+                seen += len(word)
         if seen:
             yield _network_row(net, seen)
 

@@ -8,6 +8,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -284,6 +285,13 @@ def test_fluency_gradients_and_scores(spark):
     assert got[900].n_words == 0 and got[900].mean_log_likelihood is None
 
 
+def test_fluency_learns_from_every_word():
+    texts = [" ".join("abcde"[: k % 6]) for k in range(600)] + [None]
+    batch = pa.RecordBatch.from_arrays([pa.array(texts)], ["text"])
+    (row,) = fluency._trained([b"a", b"b"])(iter([batch]))
+    assert row.column("seen").to_pylist() == [sum(len(text.split()) for text in texts if text)]
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = spark.createDataFrame([], f"{DOC}, source string, size long, stratum string, lang string")
     labels = spark.createDataFrame([], "doc_id long, toxic int, good int")
