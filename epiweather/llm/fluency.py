@@ -9,10 +9,15 @@ words, and hashed groups for all others. Every partition then trains a copy of
 the network on every word of all its documents, and the copies are averaged by
 their number of words, a bounded number at a time. A word's probability is that of
 its class times that of the word within it, which keeps the output layer small.
+
+The network gives a hashed group one probability. A word of the group has its share of
+that: its count in the corpus over the group's. The counts of the LISTED most frequent
+words are sent to all workers, those of other words are joined to the texts that hold them.
 """
 
 from __future__ import annotations
 
+import math
 import pickle
 from collections import Counter
 from collections.abc import Iterator
@@ -33,6 +38,8 @@ FREQUENT = VOCABULARY - GROUPS - 1
 HIDDEN = 24
 MASKED = 7
 SIDES = (-2, -1, 1, 2)
+#: Words whose counts every worker holds.
+LISTED = 1 << 17
 _FAN_IN = 16
 _STEP = 4096
 
@@ -136,6 +143,10 @@ def train(net: dict[str, np.ndarray], squares: dict[str, np.ndarray], around: np
             net[k] -= rate * g / np.sqrt(squares[k] + 1e-8)
 
 
+def words_of(text: bytes | None) -> list[bytes]:
+    return text.lower().split() if text else []
+
+
 class WordIds:
     """Ids of words: frequent ones have their own, others share one by their ending."""
 
@@ -143,8 +154,7 @@ class WordIds:
         self.known = {w: k for k, w in enumerate(frequent)}
         self.size = len(frequent)
 
-    def of(self, text: bytes | None) -> np.ndarray:
-        words = text.lower().split() if text else []
+    def of(self, words: list[bytes]) -> np.ndarray:
         if len(self.known) > self.size + 500_000:
             self.known = dict(list(self.known.items())[: self.size])
         known = self.known
@@ -186,7 +196,7 @@ def _trained(frequent: list[bytes]):
         for batch in batches:
             texts = batch.column(0).cast(pa.binary()).to_pylist()
             for at in range(0, len(texts), 256):
-                around, word = windows([ids.of(text) for text in texts[at : at + 256]])
+                around, word = windows([ids.of(words_of(text)) for text in texts[at : at + 256]])
                 # Every word is masked once, those of a step MASKED words apart.
                 masked = np.concatenate([np.arange(first, len(word), MASKED) for first in range(MASKED)])
                 train(net, squares, around[:, masked], word[masked])
@@ -225,38 +235,66 @@ def fit_network(texts: DataFrame, frequent: list[bytes]) -> dict[str, np.ndarray
     return {k: v.astype(np.float32) for k, v in pickle.loads(row.network).items()} if row else new_network()
 
 
-def _scored(frequent: list[bytes], net: dict[str, np.ndarray]):
+def _scored(listed: list[tuple[bytes, int]], group_sizes: np.ndarray, net: dict[str, np.ndarray]):
+    """Sums of log-probabilities that lack the log-counts of the words in ``unlisted``.
+
+    ``group_sizes`` has the number of words in each hashed group.
+    """
+    frequent, of_group = [word for word, _ in listed[:FREQUENT]], np.zeros(VOCABULARY)
+    of_group[FREQUENT : FREQUENT + GROUPS] = np.log(np.maximum(group_sizes, 1))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids = WordIds(frequent)
+        log_counts = dict.fromkeys(frequent, 0.0) | {word: math.log(n) for word, n in listed[FREQUENT:]}
         for batch in batches:
-            texts, sums, sizes = batch.column(1).cast(pa.binary()).to_pylist(), [], []
+            texts, sums, sizes, unlisted = batch.column(2).cast(pa.binary()).to_pylist(), [], [], []
             for at in range(0, len(texts), 64):
-                found = [ids.of(text) for text in texts[at : at + 64]]
-                values = log_probabilities(net, *windows(found))
+                words = [words_of(text) for text in texts[at : at + 64]]
+                found = [ids.of(x) for x in words]
+                around, word = windows(found)
+                counted = np.fromiter((log_counts.get(w, 0.0) for x in words for w in x), float, len(word))
+                values = log_probabilities(net, around, word) + counted - of_group[word]
                 size = np.array([len(x) for x in found])
                 sizes.append(size)
                 sums.append(np.bincount(np.repeat(np.arange(len(size)), size), values, len(size)))
+                unlisted += [[w for w in x if w not in log_counts] for x in words]
             size, total = (np.concatenate(x) if x else np.empty(0) for x in (sizes, sums))
-            mean = np.divide(total, size, out=np.zeros(len(total)), where=size > 0)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(size, pa.int64()), pa.array(total, pa.float64()), pa.array(mean, pa.float64(), mask=size == 0)],
-                ["doc_id", "n_words", "log_likelihood", "mean_log_likelihood"],
+                [batch.column(0), batch.column(1), pa.array(size, pa.int64()), pa.array(total, pa.float64()), pa.array(unlisted, pa.list_(pa.binary()))],
+                ["_row", "doc_id", "n_words", "sum", "unlisted"],
             )
 
     return run
 
 
-def score_fluency(docs: DataFrame) -> DataFrame:
+def score_fluency(docs: DataFrame, n_listed: int = LISTED) -> DataFrame:
     """Pseudo-likelihood of every text of ``docs`` (``doc_id``, ``text``) under a network
     trained on all of them.
 
     Returns ``doc_id``, ``n_words``, ``log_likelihood`` (the words' sum) and
     ``mean_log_likelihood`` (null without a word). Null, empty and blank texts have no
-    words. Repeated rows get equal scores; other columns are ignored.
+    words. Repeated rows get equal scores; other columns are ignored. ``n_listed`` (at
+    least FREQUENT) changes where counts are looked up, not the scores.
     """
     texts = docs.select(F.col("text").cast("string").alias("text"))
     counts = texts.mapInArrow(_word_counts, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    frequent = [bytes(row.word) for row in counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()]
+    counts = materialize(counts, "word-counts")
+    listed = [(bytes(row.word), row.n) for row in counts.orderBy(F.desc("n"), "word").limit(max(n_listed, FREQUENT)).collect()]
+    frequent, group_sizes = [word for word, _ in listed[:FREQUENT]], np.zeros(GROUPS)
+    for group, n in counts.groupBy(F.crc32(F.expr("substring(word, -3, 3)")) % GROUPS).agg(F.sum("n")).collect():
+        group_sizes[group] = n
+    for word, n in listed[:FREQUENT]:
+        group_sizes[crc32(word[-3:]) % GROUPS] -= n
     net = fit_network(texts, frequent)
-    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_words long, log_likelihood double, mean_log_likelihood double"
-    return docs.select("doc_id", F.col("text").cast("string")).mapInArrow(_scored(frequent, net), schema)
+    schema = f"_row long, doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_words long, sum double, unlisted array<binary>"
+    rows = docs.select(F.monotonically_increasing_id().alias("_row"), "doc_id", F.col("text").cast("string"))
+    scored = materialize(rows.mapInArrow(_scored(listed, group_sizes, net), schema), "scored")
+    # Added as whole numbers, so that their order changes nothing. Words seen once add 0.
+    log_count = F.round(F.ln("n") * 1e9).cast("long")
+    unlisted = scored.select("_row", F.explode("unlisted").alias("word")).join(counts.where("n > 1"), "word")
+    added = unlisted.groupBy("_row").agg((F.sum(log_count) / 1e9).alias("added"))
+    total = F.col("sum") + F.coalesce("added", F.lit(0.0))
+    mean = F.when(F.col("n_words") > 0, total / F.col("n_words"))
+    return scored.drop("unlisted").join(added, "_row", "left").select(
+        "doc_id", "n_words", total.alias("log_likelihood"), mean.alias("mean_log_likelihood")
+    )

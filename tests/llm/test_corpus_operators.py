@@ -292,6 +292,19 @@ def test_fluency_learns_from_every_word():
     assert row.column("seen").to_pylist() == [sum(len(text.split()) for text in texts if text)]
 
 
+def test_rare_words_have_their_own_probability(spark):
+    # Made-up words; the rare ones share their ending and so their hashed group.
+    common = [f"w{k}" for k in range(fluency.FREQUENT)]
+    rows = [(k, " ".join(common)) for k in range(60)]
+    rows += [(100 + k, "w1 w2 walking w3 w4") for k in range(40)] + [(200, "w1 w2 qzxking w3 w4"), (201, "w1 w2 king w3 w4"), (202, "w1 w2 king w3 w4")]
+    docs = spark.createDataFrame(rows, DOC).repartition(3)
+    for n_listed in (fluency.FREQUENT, fluency.LISTED):
+        got = {r.doc_id: r.log_likelihood for r in fluency.score_fluency(docs, n_listed).collect()}
+        assert got[100] - got[200] == pytest.approx(np.log(40), abs=1e-4)
+        assert got[201] - got[200] == pytest.approx(np.log(2), abs=1e-4)
+        assert got[200] < np.log(1 / 43)
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = spark.createDataFrame([], f"{DOC}, source string, size long, stratum string, lang string")
     labels = spark.createDataFrame([], "doc_id long, toxic int, good int")
