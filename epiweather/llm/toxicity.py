@@ -2,10 +2,10 @@
 
 Two words are alike if they share subsequences of three or four characters, even
 with other characters in between, so ``id-iot`` or ``idxiot`` resemble ``idiot``.
-A support vector machine over Nystrom landmarks of that kernel is trained on
-sentences of labelled documents. A sentence is as toxic as its most toxic word: the
-sentences of clean documents hold clean words only, and those of toxic documents
-get their label through the words that set them apart.
+A support vector machine over Nystrom landmarks of that kernel is trained on the
+words of labelled documents: those that set toxic documents apart against those of
+clean ones. A few clean documents may quote a toxic word. A text is judged by its most
+toxic words, so one that is toxic through everyday words alone is not found.
 
 The kernel is a product of explicit subsequence counts. The landmarks' weights
 are therefore summed into one weight per subsequence, which gives the machine's
@@ -41,6 +41,8 @@ _SENTENCE = re.compile(r"[.!?\n]+(?=\s|$)")
 _SPELT_OUT = re.compile(r"(?<!\S)\S(?: \S){3,}(?!\S)")
 _NOT_LETTER = re.compile(r"[\W\d_]+")
 _LONGEST = 64
+#: How many times as often toxic documents hold a telling word or part.
+_TELLING = 20
 
 
 def letters(word: str) -> str:
@@ -110,7 +112,7 @@ def _telling(toxic: Counter, clean: Counter, n_toxic: int, n_clean: int) -> set[
                 counts.setdefault(part, [0, 0])[side] += n
     parts = set()
     for part, (a, b) in counts.items():
-        if a < 3 or a * n_clean < 20 * b * n_toxic:
+        if a < 3 or a * n_clean < _TELLING * b * n_toxic:
             continue
         a, share = min(a, n_toxic), n_toxic / (n_toxic + n_clean)
         # How unlikely it is that these documents are toxic by chance.
@@ -180,9 +182,11 @@ def fit_toxicity(docs: list[tuple[str | None, int]]) -> ToxicityModel | None:
     n_toxic = sum(label for _, label in bags)
     if not 0 < n_toxic < len(bags):
         return None
-    telling = _telling(toxic, clean, n_toxic, len(bags) - n_toxic) - set(clean)
+    n_clean = len(bags) - n_toxic
+    # Clean documents may quote an insult or be labelled wrongly.
+    telling = {w for w in _telling(toxic, clean, n_toxic, n_clean) if toxic[w] * n_clean >= _TELLING * clean[w] * n_toxic}
     positive = sorted(telling, key=lambda w: (-toxic[w], w))[: 2 * LANDMARKS]
-    everyday = sorted(clean, key=lambda w: (-clean[w], w))
+    everyday = sorted(set(clean) - telling, key=lambda w: (-clean[w], w))
     if not positive or not everyday:
         return None
     # Frequent insults also count with a character put between theirs.
@@ -207,7 +211,7 @@ def fit_toxicity(docs: list[tuple[str | None, int]]) -> ToxicityModel | None:
         hard = [everyday[k] for k in np.argsort(-margins, kind="stable")[: 2 * LANDMARKS]]
         negative = sorted(set(negative) - set(hard)) + hard[::-1]
     known = dict(zip(everyday, margins.tolist(), strict=True))
-    rest = sorted(set(toxic) - set(clean))
+    rest = sorted(set(toxic) - set(everyday))
     known.update(zip(rest, _all_margins(model, rest).tolist(), strict=True))
     tops = np.array([_two_largest(known, bag) for bag, _ in bags])
     model.document = _logistic(tops, np.array([label for _, label in bags], float))

@@ -181,6 +181,17 @@ def test_toxic_words_are_found_in_held_out_texts(spark):
     assert none == 0
 
 
+def test_an_insult_quoted_in_a_clean_text_stays_toxic():
+    # Made-up insults; one clean text quotes the first.
+    rng = random.Random(11)
+    insults = ["grumbok", "flizzer", "snorvat"]
+    docs = [(f"{_words(rng, 40)} {insults[k % 3]}" if k % 4 == 0 else _words(rng, 40), int(k % 4 == 0)) for k in range(600)]
+    model = toxicity.fit_toxicity([*docs, (f"{_words(rng, 40)} grumbok", 0)])
+    for word in insults:
+        margins = np.sort(model.margins([*_words(rng, 40).split(), word]))
+        assert model.score(margins[-1:], margins[-2:-1])[0] >= 0.7
+
+
 def test_languages_are_told_apart(spark):
     rng = random.Random(5)
     alphabets = {"xa": "abcdefg", "xb": "abchijk", "xc": "éèçàab"}
