@@ -1,11 +1,11 @@
 """Remove lines that repeat across documents, keeping the last document's copy.
 
-Two Bloom filters over all line keys find what may repeat: one holds the keys
-seen once, the other those seen again. They have a fixed size, are built as
-counts of their bit positions and only the second leaves its table, as a
-broadcast of FILTER_BYTES. Lines outside it occur in a single document and stay.
-Only the suspected repeats are shuffled, as 128-bit digests, and counted
-exactly, so a full filter costs time but never changes a result.
+A Bloom filter finds the line keys that may repeat. Every key has two bit positions;
+a grouped count over those of all lines, which shuffles them, gives the positions
+used twice or more. These form the filter, a broadcast of FILTER_BYTES. Lines
+outside it occur in a single document and stay. The suspected repeats are shuffled
+as 128-bit digests and counted exactly, so a full filter costs time but never
+changes a result.
 """
 
 from __future__ import annotations
