@@ -67,6 +67,13 @@ def test_near_duplicates_match_all_pairs(spark):
             assert (r.n_shingles, r.component_id, r.kept) == (len(sets[r.doc_id]), want[r.doc_id], want[r.doc_id] == r.doc_id)
 
 
+def test_repeated_rows_leave_one_document(spark):
+    a, b = (_words(random.Random(k), 50) for k in (12, 13))
+    docs = spark.createDataFrame([(1, a), (1, a), (2, a), (3, b), (3, b), (4, None)], DOC).repartition(3)
+    kept = corpus_pipeline.remove_near_duplicates(spark, docs, "").collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == [(1, a), (3, b), (4, None)]
+
+
 def test_repeated_lines_stay_in_the_last_document(spark):
     line = "A line that many documents share"
     rows = [(k, f"own {k}\n  {line.upper() if k % 2 else line} \nshort") for k in range(5)]
