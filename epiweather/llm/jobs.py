@@ -9,15 +9,19 @@ learned from, so their results can be compared with their labels.
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epiweather.llm.byte_pairs import decode_ids, encode_texts
 from epiweather.llm.fluency import score_fluency
 from epiweather.llm.language import predict_language
+from epiweather.llm.manifest import merkle_manifest
 from epiweather.llm.mixing import mix_sources, word_count
 from epiweather.llm.near_duplicates import near_duplicate_groups
 from epiweather.llm.packing import pack_sequences, token_pieces
+from epiweather.llm.phrases import collocations
 from epiweather.llm.quality import judge_quality
 from epiweather.llm.repeated_lines import drop_repeated_lines
 from epiweather.llm.toxicity import score_toxicity
@@ -32,9 +36,9 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def default_tokenizer() -> str:
-    """The word-level vocabulary in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def default_tokenizer(name: str = "word_bpe_49k.json") -> str:
+    """A vocabulary in the folder that TOKENIZER_DIR names, by default the word-level one."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def _held_out(of: int, remainder: int) -> Column:
@@ -42,6 +46,10 @@ def _held_out(of: int, remainder: int) -> Column:
     return F.pmod(hashed, F.lit(of)) == remainder
 
 
+def _digest(text: str) -> Column:
+    return F.sha2(F.col(text).cast("binary"), 256)
+
+
 def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document a mix with weights 5, 2, 1 takes."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "source", word_count(F.col("text")).alias("size"))
@@ -120,3 +128,27 @@ def embedding_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents."""
     return near_duplicate_groups(table(spark, tables_dir, "documents"))
+
+
+def token_round_trip(spark: SparkSession, tables_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Digests of every document's byte-level token ids and of the text they decode to."""
+    tokenizer = tokenizer_file or default_tokenizer("byte_bpe_50k.json")
+    encoded = encode_texts(table(spark, tables_dir, "documents"), tokenizer)
+    listed = encoded.withColumns({"n_tokens": F.size("ids").cast("long"), "listed": F.array_join(F.col("ids").cast("array<string>"), ",")})
+    ids = listed.select("doc_id", "n_tokens", _digest("listed").alias("ids_sha256"), "ids")
+    return decode_ids(ids, tokenizer).select("doc_id", "n_tokens", "ids_sha256", _digest("text").alias("decoded_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most surprising frequent phrases of each language."""
+    return collocations(table(spark, tables_dir, "documents"))
+
+
+def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests and proofs of all documents, checked on a copy in which some lost their capitals.
+
+    In the copy, each document whose hashed id divides by five is lower-cased (A-Z).
+    """
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    received = F.when(F.coalesce(_held_out(5, 0) & F.col("doc_id").isNotNull(), F.lit(False)), lowered).otherwise(F.col("text"))
+    return merkle_manifest(table(spark, tables_dir, "documents"), received)
