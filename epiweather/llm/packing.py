@@ -23,12 +23,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
+from epiweather.llm.memory import Remembered
 from epiweather.session import materialize
 
 GROUP_ROWS = 20_000
 ROUNDS = 3
-#: Words whose ids a worker remembers.
-_REMEMBERED = 150_000
+#: Words whose ids a worker remembers; half of them are kept until they are asked for again.
+_REMEMBERED = 300_000
 
 
 #: Words of ASCII and accented Latin letters, without apostrophes (which may start a
@@ -54,7 +55,8 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[bytes, bytes] = {}
-        self.parts: dict[str, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
+        self.parts = Remembered(self._part, _REMEMBERED // 2)
         # How the vocabulary writes accented letters.
         written = {c: self.tokenizer.pre_tokenizer.pre_tokenize_str(c) for c in _ACCENTED} if self.tokenizer.pre_tokenizer else {}
         self.written = str.maketrans({c: x[0][0] for c, x in written.items() if len(x) == 1})
@@ -64,28 +66,26 @@ class WordEncoder:
         return [array("I", x.ids).tobytes() for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
     def _joined(self, word: str) -> bytes:
-        parts = self.parts
-        return b"".join([parts.get(part) or self._part(part) for part in _PART.findall(word.lower())])
+        return b"".join(map(self.parts.__getitem__, _PART.findall(word.lower())))
 
     def _part(self, part: str) -> bytes:
         if part.isalpha():
             plain = part if part.isascii() else part.translate(self.written)
-            ids = array("I", [token.id for token in self.tokenizer.model.tokenize(plain)]).tobytes()
-        else:
-            ids = self._whole([part])[0]
-        self.parts[part] = ids
-        return ids
+            return array("I", [token.id for token in self.tokenizer.model.tokenize(plain)]).tobytes()
+        return self._whole([part])[0]
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit numbers."""
         lines = [text.split() for text in texts]
+        new = set().union(*lines).difference(self.known)
+        if new and len(self.known) + len(new) > _REMEMBERED // 2:
+            self.known, self.older = {}, self.known
+            new = set().union(*lines)
         known = self.known
-        new = set().union(*lines).difference(known)
         if new:
-            if len(known) + len(new) > _REMEMBERED:
-                known.clear()
-                self.parts.clear()
-                new = set().union(*lines)
+            again = new & self.older.keys()
+            known.update((word, self.older[word]) for word in again)
+            new -= again
             rest = []
             for word in new:
                 text = word.decode()

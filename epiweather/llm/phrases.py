@@ -7,8 +7,8 @@ be frequent if a part of it is not, so each pass skips what the one before found
 
 Every task counts in a trie of word ids. Its leaves are hash tables; one that grows too
 large bursts into one table for each next word. When the trie is full, its largest
-subtrees are written out as sorted runs, which meet those of the other tasks in the
-partition of their first two words and are added up there.
+subtrees are written out as sorted runs, one row for each partition of first words. The
+runs of all tasks meet in their partition and are added up there.
 """
 
 from __future__ import annotations
@@ -30,12 +30,14 @@ LONGEST = 5
 ROOM, KNOWN_WORDS, BURST = 600_000, 600_000, 2_000
 #: Characters counted at a time.
 BLOCK = 6_000_000
+#: Partitions of first words, and how many of them a word with many successors takes.
+PARTITIONS, SPREAD = 2**14, 16
 #: Bits of the largest filter, and tasks that share the ranking of one language.
 FILTER_BITS, SHARES = 2**28, 64
 
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz.........")
 _HALF, _STEP = 2**31 - 1, 1_000_003
-_RUN = "lang string, phrase string, n long"
+_RUN = "part long, lang string, phrases string, counts array<long>"
 
 
 @dataclass
@@ -113,7 +115,7 @@ class _Words(dict[bytes, int]):
 
     def __init__(self, lang: str, counter: PhraseCounter):
         super().__init__({b".": -1})
-        self.lang, self.counter = lang, counter
+        self.number, self.counter = len(counter.words), counter
         self.seed = xxhash.xxh64_intdigest(lang.encode(), 42)
 
     def __missing__(self, word: bytes) -> int:
@@ -121,8 +123,9 @@ class _Words(dict[bytes, int]):
         counter.known += 1
         if counter.parts is None or counter.parts.has(np.array([half]))[0]:
             self[word] = len(counter.names)
-            counter.names.append((self.lang, word.decode()))
+            counter.names.append(word.decode())
             counter.halves.append(half)
+            counter.langs.append(self.number)
         else:
             self[word] = -1
         return self[word]
@@ -137,8 +140,10 @@ class PhraseCounter:
 
     def _forget(self) -> None:
         self.trie, self.known = PhraseTrie(), 0
-        self.names: list[tuple[str, str]] = []
+        # By word id: the word, half of its hash, and which of the languages it is from.
+        self.names: list[str] = []
         self.halves: list[int] = []
+        self.langs: list[int] = []
         self.words: dict[str, _Words] = {}
 
     def _phrases(self, ids: np.ndarray, length: int, near: np.ndarray) -> list[bytes]:
@@ -153,7 +158,9 @@ class PhraseCounter:
         """Add texts by language; returns runs when memory is full."""
         for lang, some in texts.items():
             words = "\n".join(some).encode().translate(_LOWER).replace(b".", b" . ").split()
-            known = self.words.setdefault(lang, _Words(lang, self))
+            if lang not in self.words:
+                self.words[lang] = _Words(lang, self)
+            known = self.words[lang]
             ids = np.fromiter(map(known.__getitem__, words), np.int64, len(words))
             near = (ids[:-1] >= 0) & (ids[1:] >= 0)
             if max(self.lengths) > 2 and self.parts is not None:
@@ -168,14 +175,30 @@ class PhraseCounter:
             yield from self.runs(ROOM // 2)
 
     def runs(self, leave: int) -> Iterator[pa.RecordBatch]:
-        """The counts of subtrees as sorted rows of ``lang``, ``phrase`` and ``n``."""
-        rows = []
+        """The counts of whole subtrees as sorted runs, until ``leave`` phrases are left."""
+        by_length = defaultdict(list)
         for phrase, n in self.trie.take(leave):
-            words = [self.names[k] for k in np.frombuffer(phrase, ">u4").tolist()]
-            rows.append((words[0][0], " ".join([word for _, word in words]), n))
-        rows.sort()
-        for at in range(0, len(rows), 50_000):
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows[at : at + 50_000], strict=True)], ["lang", "phrase", "n"])
+            by_length[len(phrase) // 4].append((phrase, n))
+        names, halves, langs = np.array(self.names, object), np.array(self.halves, np.int64), np.array(self.langs, np.int64)
+        for length, counted in by_length.items():
+            phrases, counts = zip(*counted, strict=True)
+            ids = np.frombuffer(b"".join(phrases), ">u4").astype(np.int64).reshape(-1, length)
+            part = halves[ids[:, 0]] + (halves[ids[:, 1]] % SPREAD if length > 1 else 0)
+            run = part % PARTITIONS * len(self.words) + langs[ids[:, 0]]
+            order = np.lexsort((*ids.T[::-1], run))
+            ids, run, counts = ids[order], run[order], np.array(counts)[order]
+            text = names[ids[:, 0]]
+            for k in range(1, length):
+                text = text + " " + names[ids[:, k]]
+            text, starts = text.tolist(), np.flatnonzero(np.diff(run, prepend=-1))
+            ends = [*starts[1:].tolist(), len(text)]
+            columns = {
+                "part": run[starts] // len(self.words),
+                "lang": pa.array([*self.words]).take(pa.array(run[starts] % len(self.words))),
+                "phrases": ["\n".join(text[a:b]) for a, b in zip(starts.tolist(), ends, strict=True)],
+                "counts": pa.ListArray.from_arrays(pa.array([0, *ends], pa.int32()), pa.array(counts)),
+            }
+            yield pa.RecordBatch.from_pydict(columns)
 
 
 def phrase_counts(texts: DataFrame, lengths: tuple[int, ...], parts: FrequentParts | None = None) -> DataFrame:
@@ -197,9 +220,10 @@ def phrase_counts(texts: DataFrame, lengths: tuple[int, ...], parts: FrequentPar
         yield from counter.count(held)
         yield from counter.runs(0)
 
-    start = F.substring_index("phrase", " ", 2).alias("start")
-    runs = texts.select("lang", "text").mapInArrow(run, _RUN).select("lang", start, "phrase", "n").repartition("lang", "start")
-    return runs.groupBy("lang", "start", "phrase").agg(F.sum("n").alias("n")).drop("start")
+    runs = texts.select("lang", "text").mapInArrow(run, _RUN).repartition("part")
+    counted = F.explode(F.arrays_zip(F.split("phrases", "\n").alias("phrase"), F.col("counts").alias("n"))).alias("counted")
+    each = runs.select("part", "lang", counted).select("part", "lang", "counted.phrase", "counted.n")
+    return each.groupBy("part", "lang", "phrase").agg(F.sum("n").alias("n")).drop("part")
 
 
 def _scored(frequent: DataFrame, totals: DataFrame) -> DataFrame:

@@ -3,7 +3,8 @@
 Fixed rules reject documents with few words or much repetition. Beyond them, each
 signal below gets a cutoff per stratum (a language), taken from a fixed list. A
 cutoff may be used only if an exact binomial test on the labelled good documents
-shows that it rejects less than ``risk`` of them. The error probability is split
+shows that it rejects less than its share of ``risk``, so that all signals together
+reject less than ``risk`` of a stratum's good documents. The error probability is split
 over all strata and signals; within one, cutoffs are tested from the loosest on and
 testing stops at the first failure, so all conclusions hold together. A stratum with
 too few labels gets no cutoff and keeps what the fixed rules keep.
@@ -41,7 +42,7 @@ def text_signals(docs: DataFrame) -> DataFrame:
     """
     others = [c for c in docs.columns if c != "text"]
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    bare = F.regexp_replace(text, f"^[{_SPACE}]+|[{_SPACE}]+$", "")
+    bare = F.regexp_replace(text, rf"\A[{_SPACE}]+|[{_SPACE}]+\z", "")
     words = F.when(bare == "", F.array().cast("array<string>")).otherwise(F.split(bare, f"[{_SPACE}]+"))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{_SPACE}]"))
     counted = docs.select(
@@ -128,7 +129,8 @@ def certified_cutoffs(labelled: DataFrame, risk: float = 0.01, error: float = 0.
     tests = Window.partitionBy(F.lit(0))
     looser = Window.partitionBy("stratum", "signal").orderBy("step").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     families = F.count_if(F.col("step") == 0).over(tests)
-    passed = _chance(F.col("n_good"), F.col("good_rejected"), risk) <= error / families
+    # Any signal may reject a document, so each has its share of the risk.
+    passed = _chance(F.col("n_good"), F.col("good_rejected"), risk / len(SIGNALS)) <= error / families
     return (
         tested.withColumn("passed", F.min(passed).over(looser))
         .where("passed AND bad_rejected > 0")

@@ -237,14 +237,18 @@ def toxicity_column(model: ToxicityModel | None, text: Column) -> Column:
     @F.arrow_udf("double")
     def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known: dict[str, float] = {}
+        older: dict[str, float] = {}
         for batch in batches:
             tops = []
             for content in batch.to_pylist():
                 words = raw_words(content or "")
                 new = [w for w in words if w not in known]
-                if len(known) + len(new) > 150_000:
-                    known.clear()
+                if len(known) + len(new) > 100_000:
+                    # Frequent words are asked for again and come back from the older ones.
+                    older, known = known, {}
                     new = list(words)
+                known.update((w, older[w]) for w in new if w in older)
+                new = [w for w in new if w not in known]
                 for at in range(0, len(new), 4_000):
                     part = new[at : at + 4_000]
                     plain = [letters(w) for w in part]

@@ -70,11 +70,12 @@ def _frame_end(data: memoryview, at: int) -> int:
     """Where the compressed frame that starts at ``at`` ends, by its block sizes."""
     checksum = 4 if data[at + 4] & 4 else 0
     at += zstandard.frame_header_size(data[at : at + 18])
-    while True:
+    while at + 3 <= len(data):
         head = int.from_bytes(data[at : at + 3], "little")
         at += 3 + (1 if head >> 1 & 3 == 1 else head >> 3)
         if head & 1:
             return at + checksum
+    raise ValueError("the archive ends within a frame")
 
 
 def read_records(content: bytes) -> Iterator[bytes]:

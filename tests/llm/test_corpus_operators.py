@@ -16,6 +16,7 @@ import corpus_pipeline
 from epiweather.llm import fluency, language, mixing, near_duplicates, packing, quality, repeated_lines, toxicity
 from epiweather.llm import vector_duplicates as vectors
 from epiweather.llm import web_archives as archives
+from epiweather.llm.samples import sample_by_label, sampled_share
 from epiweather.session import work_dir
 
 DOC = "doc_id long, text string"
@@ -333,3 +334,28 @@ def test_empty_tables_give_empty_results(spark):
         packing.pack_sequences(spark.createDataFrame([], "length long")),
     ]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_archives_cut_short_raise_an_error():
+    rng = random.Random(8)
+    records = [archives.page_record(k, None, rng.randbytes(300_000), "0" * 64, None, "2024-01-01T00:00:00Z") for k in range(2)]
+    content = archives.archive(records)
+    assert list(archives.read_records(content)) == records
+    for size in [*range(1, 40), 200_000, len(content) // 2 + 5, len(content) - 4, len(content) - 1]:
+        with pytest.raises(ValueError):
+            list(archives.read_records(content[:size]))
+
+
+def test_only_spaces_and_line_ends_part_words(spark):
+    texts = ["a b \u0085", "a b  ", " a b\n", " "]
+    got = quality.text_signals(spark.createDataFrame(enumerate(texts), DOC)).orderBy("doc_id").collect()
+    assert [r.n_words for r in got] == [3, 3, 2, 1]
+
+
+def test_every_label_is_sampled(spark):
+    rows = [(k, f"l{k % 400}") for k in range(4000)] + [(k, "hot") for k in range(4000, 24_000)] + [(-1, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, label string")
+    got = dict(sample_by_label(docs, "label", 500).groupBy("label").count().collect())
+    assert len(got) == 401 and {got[f"l{k}"] for k in range(400)} == {10} and 200 < got["hot"] < 450
+    few = spark.createDataFrame([(10**10,)], "n long").select(sampled_share("n", 500, 4, 10**6)).first()[0]
+    assert few == 5e-8
