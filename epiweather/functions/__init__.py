@@ -11,6 +11,7 @@ from epiweather.functions.columns import (
     is_missing_text,
     month_start,
     parse_decimal_comma,
+    split_fields,
     strict_iso_date,
     unix_day_micros,
 )
@@ -26,6 +27,7 @@ __all__ = [
     "is_missing_text",
     "month_start",
     "parse_decimal_comma",
+    "split_fields",
     "strict_iso_date",
     "unix_day_micros",
 ]

@@ -73,6 +73,17 @@ def parse_decimal_comma(text: Column | str) -> Column:
     return F.when(trimmed.rlike(DECIMAL_TEXT), F.translate(trimmed, ",", ".").try_cast("double"))
 
 
+def split_fields(line: Column, separator: str) -> Column:
+    """Fields of a CSV line. In double quotes, separators count as text and two quotes as one."""
+    sep = re.escape(separator)
+    # With a separator in front, each field's match starts at one and none is empty.
+    quoted = F.regexp_extract_all(F.concat(F.lit(separator), line), F.lit(f'{sep}("[^"]*+(?:""[^"]*+)*+"|[^{sep}]*+)'), F.lit(1))
+    bare = F.transform(
+        quoted, lambda f: F.when(f.rlike(r'(?s)^".*"$'), F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f)
+    )
+    return F.when(F.contains(line, F.lit('"')), bare).otherwise(F.split(line, sep, -1))
+
+
 def clean_header_name(raw: Column | str) -> Column:
     """Header field as a column name: drop ``#,@&``, spaces to ``_``, lower-case.
 

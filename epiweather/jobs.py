@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiweather.operators.mlp import NetworkModel, NetworkRegressor
-from epiweather.operators.pivot import strict_pivot
 from epiweather.operators.scaling import apply_minmax, fit_minmax
 from epiweather.plans import cases as case_plans
 from epiweather.plans import climate as climate_plans
+from epiweather.plans import deliveries as delivery_plans
 from epiweather.plans import headers as header_plans
 from epiweather.plans import model as model_plans
 from epiweather.plans import panel as panel_plans
@@ -26,10 +26,11 @@ from epiweather.plans import warehouse as warehouse_plans
 from epiweather.session import materialize, work_dir
 from epiweather.sources.csv_feeds import scan_case_csv, scan_climate_csv
 from epiweather.sources.feeds import FeedTables
-from epiweather.sources.jdbc import read_jdbc_query, table_row_counts, write_jdbc
+from epiweather.sources.jdbc import read_jdbc_query, replace_tables, table_row_counts, write_jdbc
 from epiweather.sources.panel_csv import read_panel_text, write_panel_csv
 from epiweather.sources.panel_csv import scan_panel_csv as read_panel_csv
 from epiweather.sources.warehouse_store import create_tables, read_warehouse, stage_validated, write_validated
+from epiweather.sources.warehouse_versions import load_version, merge_changes, published_version, read_version
 
 
 def _feeds(spark: SparkSession, tables_dir: str) -> FeedTables:
@@ -142,6 +143,16 @@ def tag_source_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     return header_plans.tag_source_city(feeds.case_reports, feeds.climate_readings, feeds.places)
 
 
+def delivery_error_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every fault in a delivery's CSV files, also written to ``out_dir`` as CSV for the sender."""
+    lines = spark.read.parquet(f"{tables_dir.rstrip('/')}/delivery_lines.parquet")
+    faults = materialize(delivery_plans.delivery_faults(lines, _feeds(spark, tables_dir).places), "delivery-faults")
+    in_order = faults.orderBy("file_name", "line_no", "fault", "field")
+    as_is = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    in_order.write.mode("overwrite").options(**as_is).csv(out_dir or work_dir(spark, "delivery-report"))
+    return faults
+
+
 # -------------------------------------------------------------------- panel
 
 
@@ -342,21 +353,44 @@ def panel_key_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_warehouse_tables(
     spark: SparkSession, tables_dir: str, location: str | None = None, database: str | None = None
 ) -> dict[str, DataFrame]:
-    """Load the panel into the four tables at ``location`` (validated, overwriting).
+    """Load the panel into the four tables at ``location`` (checked first, replacing all rows).
 
-    The tables are registered in the catalog database ``database`` (by default
-    one named after the location) with the facts bucketed by the climate key.
+    They become the next version of the warehouse there, with the facts stored by month.
+    With ``database`` they are written as tables of that catalog database instead, with
+    the facts bucketed by the climate key.
     """
-    location = location or work_dir(spark, "warehouse")
-    database = database or database_of(location)
-    return write_validated(
-        spark, _warehouse_tables(spark, tables_dir), location, mode="overwrite", already_staged=True, database=database
-    )
+    location, tables = location or work_dir(spark, "warehouse"), _warehouse_tables(spark, tables_dir)
+    if database:
+        return write_validated(spark, tables, location, mode="overwrite", already_staged=True, database=database)
+    return load_version(spark, location, tables)
 
 
 def warehouse_tables(spark: SparkSession, tables_dir: str, location: str | None = None) -> dict[str, DataFrame]:
     """The stored warehouse at ``location``, or a new load when none is given."""
-    return read_warehouse(spark, location) if location else load_warehouse_tables(spark, tables_dir)
+    if location is None:
+        return load_warehouse_tables(spark, tables_dir)
+    return read_version(spark, location) if published_version(spark, location) else read_warehouse(spark, location)
+
+
+def refresh_warehouse(
+    spark: SparkSession, tables_dir: str, delivery_dir: str, location: str, received: DataFrame | None = None
+) -> DataFrame:
+    """Take a delivery of CSV files into the stored warehouse without loading it anew.
+
+    Only months that the delivery changes are rewritten, and all keys in use stay. Returns
+    every case fact with its keys, its city and month, and its ``change`` (``new``,
+    ``revised`` or ``unchanged``) against the panel of ``tables_dir``.
+    """
+    panel = refresh_panel(spark, tables_dir, delivery_dir, received)
+    tables = merge_changes(spark, location, panel.where("change <> 'unchanged'").drop("change"))
+    facts = warehouse_plans.natural_fact_keys(tables).join(tables["fact_cases"].select("case_id", "cases"), "case_id")
+    month_start = F.make_date("year", "month", F.lit(1)).alias("month_start")
+    changes = panel.select("city", "state", "month_start", "change")
+    return (
+        facts.select("case_id", "date_id", "city_id", month_start, "city", "state", "cases")
+        .join(changes, ["city", "state", "month_start"], "left")
+        .select("case_id", "date_id", "city_id", "month_start", "city", "state", "cases", "change")
+    )
 
 
 def load_warehouse(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
@@ -392,29 +426,39 @@ def star_rows_with_month(spark: SparkSession, tables_dir: str, location: str | N
     return warehouse_plans.star_rows_with_month(star_join(spark, tables_dir, location))
 
 
+def _star_rows_within(spark: SparkSession, tables_dir: str, location: str | None, lo: str, hi: str) -> DataFrame:
+    """Star rows of the months from ``lo`` to ``hi``, without reading other months' facts."""
+    months = warehouse_plans.months_within(warehouse_tables(spark, tables_dir, location), lo, hi)
+    return warehouse_plans.star_rows_with_month(warehouse_plans.star_join(months))
+
+
 def star_rows_for_cities(
     spark: SparkSession,
     tables_dir: str,
     cities: list[str] | None = None,
     lo: str = report_plans.CASES_WINDOW[0],
     hi: str = report_plans.CASES_WINDOW[1],
+    location: str | None = None,
 ) -> DataFrame:
     """Star rows of the listed cities within an inclusive month range."""
-    rows = star_rows_with_month(spark, tables_dir)
+    rows = _star_rows_within(spark, tables_dir, location, lo, hi)
     return warehouse_plans.star_rows_for_cities(rows, [report_plans.DEFAULT_CITY] if cities is None else cities, lo, hi)
 
 
-def incidence_percent_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+def incidence_percent_monthly(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
     """Cases as a percentage of the dimension's population for every star row."""
-    return report_plans.incidence_percent_monthly(star_rows_with_month(spark, tables_dir))
+    return report_plans.incidence_percent_monthly(star_rows_with_month(spark, tables_dir, location))
 
 
 # ------------------------------------------------------------------ reports
+# Each report reads the warehouse stored at ``location``, or a new load without one.
 
 
-def city_zscores(spark: SparkSession, tables_dir: str, city: str = report_plans.DEFAULT_CITY) -> DataFrame:
+def city_zscores(
+    spark: SparkSession, tables_dir: str, city: str = report_plans.DEFAULT_CITY, location: str | None = None
+) -> DataFrame:
     """One city's z-scores of cases, temperature and rainfall, with incidence."""
-    return report_plans.city_zscores(star_rows_with_month(spark, tables_dir), city)
+    return report_plans.city_zscores(star_rows_with_month(spark, tables_dir, location), city)
 
 
 def city_zscores_all(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -422,31 +466,43 @@ def city_zscores_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report_plans.city_zscores_all(build_panel(spark, tables_dir))
 
 
-def report_cases_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+def report_cases_by_city(
+    spark: SparkSession,
+    tables_dir: str,
+    location: str | None = None,
+    window: tuple[str, str] = report_plans.CASES_WINDOW,
+) -> DataFrame:
     """Monthly cases per city within the chart window."""
-    return report_plans.report_cases_by_city(star_rows_with_month(spark, tables_dir))
+    return report_plans.report_cases_by_city(_star_rows_within(spark, tables_dir, location, *window), *window)
 
 
-def report_cases_by_city_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Wide month-by-city table; one column per city present in the window.
+def report_cases_by_city_wide(
+    spark: SparkSession, tables_dir: str, location: str | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Month-by-city table of cases: one row per month, one column per city in the window.
 
-    The city names are the pivot's column list and are fetched first (one row
-    per city, bounded by the manifest).
+    Its columns are built and written below ``out_dir`` in groups of bounded width (see
+    ``report_plans.write_column_groups``); the result joins the few months of all groups.
     """
-    rows = materialize(star_rows_with_month(spark, tables_dir), "star-rows")
-    cells = report_plans.report_cases_by_city(rows)
-    cities = [r["city"] for r in cells.select("city").distinct().orderBy("city").collect()]
-    return report_plans.report_cases_by_city_wide(rows, cities)
+    cells = materialize(report_cases_by_city(spark, tables_dir, location), "case-cells")
+    wide = cells.select("month_start").distinct()
+    for group in report_plans.write_column_groups(cells, ["cases"], out_dir or work_dir(spark, "cases-by-city-wide")):
+        wide = wide.join(spark.read.parquet(group), "month_start", "left")
+    return wide
 
 
-def report_cases_vs_precip(spark: SparkSession, tables_dir: str, city: str = report_plans.DEFAULT_CITY) -> DataFrame:
+def report_cases_vs_precip(
+    spark: SparkSession, tables_dir: str, city: str = report_plans.DEFAULT_CITY, location: str | None = None
+) -> DataFrame:
     """One city's case and rainfall z-scores within the chart window."""
-    return report_plans.report_cases_vs_precip(star_rows_with_month(spark, tables_dir), city)
+    return report_plans.report_cases_vs_precip(star_rows_with_month(spark, tables_dir, location), city)
 
 
-def report_cases_vs_temp(spark: SparkSession, tables_dir: str, city: str = report_plans.DEFAULT_CITY) -> DataFrame:
+def report_cases_vs_temp(
+    spark: SparkSession, tables_dir: str, city: str = report_plans.DEFAULT_CITY, location: str | None = None
+) -> DataFrame:
     """One city's case and mean-temperature z-scores within the chart window."""
-    return report_plans.report_cases_vs_temp(star_rows_with_month(spark, tables_dir), city)
+    return report_plans.report_cases_vs_temp(star_rows_with_month(spark, tables_dir, location), city)
 
 
 def report_cases_weather_wide(
@@ -455,17 +511,16 @@ def report_cases_weather_wide(
     measure: str = "precip_mm",
     window: tuple[str, str] = report_plans.PRECIP_WINDOW,
     out_dir: str | None = None,
+    location: str | None = None,
 ) -> DataFrame:
     """Case and weather z-scores of all cities side by side, one row per month.
 
-    The same table with one column per city and score is written to ``out_dir``; its
-    city names are fetched first (one per city of the manifest).
+    The same table with one column per city and score is written below ``out_dir``, its
+    cities in groups of bounded width.
     """
-    rows = materialize(star_rows_with_month(spark, tables_dir), "star-rows")
+    rows = materialize(star_rows_with_month(spark, tables_dir, location), "star-rows")
     cells = materialize(report_plans.cases_weather_cells(rows, measure, *window), "score-cells")
-    cities = [r["city"] for r in rows.select("city").distinct().orderBy("city").collect()]
-    columns = strict_pivot(cells, ["month_start"], "city", cities, ["cases_z", "weather_z"])
-    columns.write.mode("overwrite").parquet(out_dir or work_dir(spark, "cases-weather-wide"))
+    report_plans.write_column_groups(cells, ["cases_z", "weather_z"], out_dir or work_dir(spark, "cases-weather-wide"), rows)
     return report_plans.cases_weather_wide(cells, rows)
 
 
@@ -582,10 +637,16 @@ def _embedded_url(spark: SparkSession) -> str:
 def warehouse_jdbc_load_tables(
     spark: SparkSession, tables_dir: str, url: str, driver: str | None = None, mode: str = "overwrite"
 ) -> DataFrame:
-    """Validate the warehouse, write its four tables over JDBC and count them back."""
+    """Validate the warehouse, write its four tables over JDBC and count them back.
+
+    With ``overwrite`` all four replace the stored ones in one transaction.
+    """
     staged = stage_validated(spark, _warehouse_tables(spark, tables_dir), already_staged=True)
-    for table in warehouse_plans.TABLE_NAMES:
-        write_jdbc(staged[table], url, table, mode=mode, driver=driver)
+    if mode == "overwrite":
+        replace_tables(staged, url, driver)
+    else:
+        for table in warehouse_plans.TABLE_NAMES:
+            write_jdbc(staged[table], url, table, mode=mode, driver=driver)
     return table_row_counts(spark, url, warehouse_plans.TABLE_NAMES, driver)
 
 

@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epiweather.functions import incidence_percent
+from epiweather.operators.keys import dense_keys
 from epiweather.operators.pivot import strict_cells, strict_pivot
 from epiweather.operators.scaling import zscore
+from epiweather.session import materialize
 
 Z_COLUMNS = {"cases": "cases_z", "temp_mean_c": "temp_mean_z", "precip_mm": "precip_z"}
 
@@ -20,6 +22,8 @@ Z_COLUMNS = {"cases": "cases_z", "temp_mean_c": "temp_mean_z", "precip_mm": "pre
 CASES_WINDOW = ("2012-01-01", "2016-02-01")
 PRECIP_WINDOW = ("2012-01-01", "2016-02-01")
 TEMP_WINDOW = ("2012-01-01", "2016-05-01")
+# Columns of one wide table; more cities go to further tables.
+MOST_COLUMNS = 1000
 DEFAULT_CITY = "sao_tiberinho_da_serra"
 
 
@@ -127,6 +131,28 @@ def cases_weather_cells(star_rows: DataFrame, measure: str, lo: str, hi: str) ->
     return _window(scored, lo, hi).select("month_start", "city", "cases_z", "weather_z")
 
 
+def write_column_groups(
+    cells: DataFrame, values: list[str], path: str, cities: DataFrame | None = None, most: int = MOST_COLUMNS
+) -> list[str]:
+    """Write the month-by-city table of ``cells`` with at most ``most`` value columns a file.
+
+    Cities, by default those in ``cells``, are dealt to the groups in order of name. One
+    group is written to ``path`` itself, several to a folder each below it; they join by
+    ``month_start``, of which a group has those with a cell. Returns the groups' folders.
+    """
+    names = (cells if cities is None else cities).select("city").distinct()
+    places = materialize(dense_keys(names, "place", [F.col("city")]), "city-columns")
+    places = places.select("city", F.expr(f"(place - 1) div {max(1, most // len(values))}").alias("group"))
+    groups = (places.agg(F.max("group")).first()[0] or 0) + 1
+    folders = [path] if groups == 1 else [f"{path.rstrip('/')}/group-{group:05}" for group in range(groups)]
+    for group, folder in enumerate(folders):
+        own = places.where(F.col("group") == group).select("city")
+        keys = [row["city"] for row in own.orderBy("city").collect()]
+        wide = strict_pivot(cells.join(own, "city", "left_semi"), ["month_start"], "city", keys, values)
+        wide.write.mode("overwrite").parquet(folder)
+    return folders
+
+
 def cases_weather_wide(cells: DataFrame, cities: DataFrame) -> DataFrame:
     """Per month, the scores of all ``cities`` side by side, NULL where a city has none."""
     names = cities.select("city").distinct().agg(F.array_sort(F.collect_list("city")).alias("cities"))

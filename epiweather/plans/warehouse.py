@@ -175,6 +175,19 @@ def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def months_within(tables: dict[str, DataFrame], lo: str, hi: str) -> dict[str, DataFrame]:
+    """The warehouse with only the months from ``lo`` to ``hi`` (first days, inclusive).
+
+    Where the facts are stored by ``date_id``, the few months of the date dimension
+    prune both facts before they are read.
+    """
+    first_day = F.make_date("year", "month", F.lit(1))
+    months = tables["dim_date"].where(first_day.between(F.to_date(F.lit(lo)), F.to_date(F.lit(hi))))
+    ids = months.select("date_id")
+    facts = {name: tables[name].join(ids, "date_id", "left_semi") for name in ("fact_climate", "fact_cases")}
+    return {**tables, **facts, "dim_date": months}
+
+
 def star_join(tables: dict[str, DataFrame]) -> DataFrame:
     """Case fact joined to its climate row, month and city: 11 columns, no keys.
 
@@ -237,17 +250,36 @@ def _continue_keys(new_rows: DataFrame, key: str, ceiling: DataFrame, order) ->
     ).drop(f"_{key}", f"max_{key}")
 
 
+def reused_keys(
+    merged: dict[str, DataFrame], replaced: dict[str, DataFrame], highest: dict[str, int]
+) -> DataFrame:
+    """Count merged facts with a key that other stored facts may have, per fact table.
+
+    A key up to the ``highest`` stored one is free only if the ``replaced`` rows had it.
+    """
+    parts = []
+    for table in ("fact_climate", "fact_cases"):
+        key = PRIMARY_KEYS[table]
+        old = merged[table].where(F.col(key) <= highest[f"max_{key}"]).join(replaced[table], key, "left_anti")
+        parts.append(old.agg(F.count(F.lit(1)).alias("violations")).select(F.lit(f"reused_key:{table}").alias("rule"), "violations"))
+    return parts[0].unionByName(parts[1])
+
+
 def appended_rows(
-    existing: dict[str, DataFrame], panel: DataFrame, revised: DataFrame | None = None
+    existing: dict[str, DataFrame],
+    panel: DataFrame,
+    revised: DataFrame | None = None,
+    ceiling: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
     """Rows to append for ``panel`` to an existing warehouse, keys continuing.
 
     Months and city versions already stored keep their keys; new ones are
     numbered after the highest stored key in the usual order. Every panel row
     becomes a new fact row numbered after the highest stored fact key. Panel rows in
-    ``revised`` add their city versions, but no facts.
+    ``revised`` add their city versions, but no facts. ``ceiling`` holds the highest keys
+    (see ``key_ceilings``) where ``existing`` has not all of the facts.
     """
-    ceiling = key_ceilings(existing)
+    ceiling = key_ceilings(existing) if ceiling is None else ceiling
     new_months = (
         panel.select("month_start", "year", "month")
         .distinct()
@@ -303,19 +335,22 @@ def natural_fact_keys(tables: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def upserted_tables(existing: dict[str, DataFrame], changes: DataFrame) -> dict[str, DataFrame]:
+def upserted_tables(
+    existing: dict[str, DataFrame], changes: DataFrame, ceiling: DataFrame | None = None
+) -> dict[str, DataFrame]:
     """The warehouse after merging changed panel rows into it.
 
     A change whose (city, state, year, month) already has a fact updates that
     fact's cases and measures in place (same keys); any other change is
     inserted with keys continuing after the highest stored ones. Dimension
     rows are only ever added: a revised population becomes a further version of
-    its city, while the city's facts keep pointing at its first one.
+    its city, while the city's facts keep pointing at its first one. ``existing`` may hold
+    the facts of the changed months only; ``ceiling`` then has the highest keys of all.
     """
     stored = natural_fact_keys(existing)
     matched = changes.join(stored, ["city", "state", "year", "month"], "inner")
     inserts = changes.join(stored.select("city", "state", "year", "month"), ["city", "state", "year", "month"], "left_anti")
-    added = appended_rows(existing, inserts, revised=changes)
+    added = appended_rows(existing, inserts, revised=changes, ceiling=ceiling)
     climate_updates = matched.select("climate_id", *MEASURES)
     case_updates = matched.select("case_id", F.col("cases").cast("long").alias("new_cases"))
     fact_climate = (

@@ -7,6 +7,7 @@ value and a trailing ``;`` on every line. Header layouts differ between files
 scan applies one header to all files by position. So the files are scanned as
 lines: each file's first line gives the place of every known field, and one join
 by file lets all lines pick their fields by name, however many layouts there are.
+Fields may be quoted to hold separators, but not line ends.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, StringType, StructType
 
 from epiweather import schemas
-from epiweather.functions import CASE_SUFFIX, CLIMATE_SUFFIX, clean_header_name, parse_decimal_comma
+from epiweather.functions import CASE_SUFFIX, CLIMATE_SUFFIX, clean_header_name, parse_decimal_comma, split_fields
 
 # Columns of the weekly case files' fields, by cleaned field name.
 CASE_FIELDS = {
@@ -72,13 +73,13 @@ def _file_lines(spark: SparkSession, root: str, suffix: str) -> DataFrame:
 
 
 def _field_places(lines: DataFrame, separator: str, fields: dict[str, str]) -> DataFrame:
-    """Per file: its header line and the index of each of ``fields`` (-1 if absent)."""
-    headers = lines.groupBy("source_file").agg(F.min(F.struct("place", "line"))["line"].alias("header"))
+    """Per file: where its header line is and the index of each of ``fields`` (-1 if absent)."""
+    headers = lines.groupBy("source_file").agg(F.min(F.struct("place", "line")).alias("header"))
     names = F.transform(
-        F.split("header", separator, -1), lambda raw: F.regexp_replace(clean_header_name(raw), "_+", "_")
+        split_fields(F.col("header.line"), separator), lambda raw: F.regexp_replace(clean_header_name(raw), "_+", "_")
     )
     places = F.array(*[F.array_position("names", name).cast("int") - 1 for name in fields.values()])
-    return headers.withColumn("names", names).select("source_file", "header", places.alias("places"))
+    return headers.withColumn("names", names).select("source_file", F.col("header.place").alias("header"), places.alias("places"))
 
 
 def _typed(text: Column, dtype: DataType) -> Column:
@@ -93,13 +94,13 @@ def _scan(
     lines: DataFrame, separator: str, fields: dict[str, str], schema: StructType, received: DataFrame | None
 ) -> DataFrame:
     rows = lines.join(_field_places(lines, separator, fields), "source_file").where(
-        (F.trim("line") != "") & (F.col("line") != F.col("header"))
+        (F.trim("line") != "") & (F.col("place") != F.col("header"))
     )
     fetched_at = F.col("modified_at")
     if received is not None:
         rows = rows.join(received.select(F.col("file_name").alias("source_file"), "fetched_at"), "source_file", "left")
         fetched_at = F.col("fetched_at")
-    rows = rows.withColumn("values", F.split("line", separator, -1))
+    rows = rows.withColumn("values", split_fields(F.col("line"), separator))
     known = {"source_file": F.col("source_file"), "fetched_at": fetched_at}
     if "line_no" in rows.columns:
         known["line_no"] = F.col("line_no")

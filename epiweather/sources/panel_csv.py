@@ -47,10 +47,15 @@ def write_panel_csv(panel: DataFrame, path: str, mode: str = "overwrite") -> Non
 
 
 def read_panel_text(spark: SparkSession, path: str) -> DataFrame:
-    """The written file's fields as text, columns named by the header line."""
-    schema = ", ".join(f"{name} string" for name in PANEL_COLUMNS)
-    # Without enforcing it, a header that differs from the schema fails the job.
-    return spark.read.schema(schema).option("header", True).option("enforceSchema", False).option("sep", ";").csv(path)
+    """The file's fields as text, matched by the names in its header line.
+
+    Columns may come in any order, and others are ignored. Files of one folder must agree:
+    one with another header fails the job.
+    """
+    options = {"header": True, "sep": ";"}
+    names = spark.read.options(**options).csv(path).columns
+    schema = ", ".join(f"`{name}` string" for name in names)
+    return spark.read.schema(schema).options(**options, enforceSchema=False).csv(path).select(*PANEL_COLUMNS)
 
 
 def _strict(text, parsed, what: str):

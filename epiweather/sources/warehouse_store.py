@@ -43,9 +43,14 @@ def create_tables(spark: SparkSession, database: str, location: str) -> None:
         spark.sql(statement)
 
 
+#: Cities without a known population are stored as such; the check still counts them.
+TOLERATED = ["not_null:dim_city.population"]
+
+
 def failed_rules(violations: DataFrame) -> list[tuple[str, int]]:
-    """Rules with at least one violation (a small, bounded list: 29 rules)."""
-    return [(r["rule"], r["violations"]) for r in violations.filter(F.col("violations") > 0).collect()]
+    """Rules with at least one violation that stops a load (at most one row per rule)."""
+    failed = (F.col("violations") > 0) & ~F.col("rule").isin(TOLERATED)
+    return [(r["rule"], r["violations"]) for r in violations.filter(failed).collect()]
 
 
 def stage_validated(

@@ -88,7 +88,7 @@ def test_forecasts_are_compared_with_the_year_before(spark):
 
 def test_each_bucket_of_a_fact_is_one_file(spark, golden, tmp_path):
     location = str(tmp_path / "warehouse")
-    jobs.load_warehouse_tables(spark, golden, location)
+    jobs.load_warehouse_tables(spark, golden, location, database="wh_files")
     files = read_warehouse(spark, location)["fact_cases"].inputFiles()
     buckets = {f.rpartition("_")[2] for f in files}
     assert len(files) == len(buckets)

@@ -95,7 +95,7 @@ def test_upsert_adds_a_revised_population_once(spark, golden):
 
 def test_create_tables_keeps_existing_rows(spark, golden):
     location = work_dir(spark, "warehouse")
-    jobs.load_warehouse_tables(spark, golden, location)
+    jobs.load_warehouse_tables(spark, golden, location, database="wh_keep")
     declared = jobs.create_warehouse_tables(spark, golden, location=location, database="wh_keep")
     assert declared.count() == 20
     assert spark.table("wh_keep.fact_cases").count() == 4
