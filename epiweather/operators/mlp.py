@@ -9,9 +9,11 @@ Training is federated averaging (McMahan et al., 2017): the rows are hashed
 into shards, one shard per partition of a checkpointed table; each round
 broadcasts the parameters and Adam moments, every shard runs a few local
 epochs of mini-batch Adam inside one ``mapInPandas`` task, and the shards'
-results are averaged (weighted by rows) on the executors. Only the averaged parameter vector reaches the driver, so a
-round is one Spark job, never one job per mini-batch. With one shard this is
-plain mini-batch Adam.
+results are averaged (weighted by rows) on the executors: one row per shard, merged in
+a tree. Only the averaged parameter vector reaches the driver, so a round is one Spark
+job, never one job per mini-batch. A task streams through its shard and runs the epochs
+on one chunk of rows after the other, so none holds a whole shard; more rows make more
+shards. With one shard and chunk this is plain mini-batch Adam.
 """
 
 from __future__ import annotations
@@ -37,6 +39,11 @@ ADAM_BETA1 = 0.9
 ADAM_BETA2 = 0.999
 ADAM_EPSILON = 1e-7
 
+#: Rows that a task trains on at a time, rows from which on there are more shards, and
+#: vectors merged in one task.
+CHUNK_ROWS, SHARD_ROWS, MERGED = 65_536, 4_000_000, 16
+TRAINED = "shard long, n long, step long, packed array<double>"
+
 
 def layer_shapes(n_inputs: int, hidden: Sequence[int]) -> list[tuple[int, int]]:
     sizes = [n_inputs, *hidden, 1]
@@ -213,26 +220,58 @@ class NetworkModel:
         return cls(shapes, np.concatenate(parts))
 
 
-def _local_trainer(current, shapes, keys, seed: int, round_no: int, epochs: int, batch_size: int):
-    """The training function of one round; each partition holds one shard."""
+def _chunks(batches: Iterator[pd.DataFrame], rows: int) -> Iterator[pd.DataFrame]:
+    """The rows of ``batches`` in order, cut anew into pieces of ``rows``."""
+    held, size = [], 0
+    for batch in batches:
+        while len(batch):
+            part, batch = batch.iloc[: rows - size], batch.iloc[rows - size :]
+            held.append(part)
+            size += len(part)
+            if size == rows:
+                yield pd.concat(held, ignore_index=True)
+                held, size = [], 0
+    if held:
+        yield pd.concat(held, ignore_index=True)
+
+
+def _local_trainer(current, shapes, seed: int, round_no: int, epochs: int, batch_size: int):
+    """The training function of one round; each partition holds one shard, in order."""
 
     def local_train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         packed, step = current.value
-        parts = [b for b in batches if len(b)]
-        if not parts:
-            return
-        data = pd.concat(parts, ignore_index=True)
-        for shard, pdf in data.groupby("_shard", sort=True):
-            pdf = pdf.sort_values(list(keys), kind="mergesort").reset_index(drop=True)
-            x = _features_matrix(pdf, "_x")
-            y = pdf["_y"].to_numpy(dtype=np.float64)
-            rng = np.random.default_rng([seed, round_no, int(shard)])
-            out = adam_epochs(AdamState.unpack(packed, step), shapes, x, y, epochs, batch_size, rng)
-            yield pd.DataFrame({"n": [len(y)], "step": [out.step], "packed": [out.pack().tolist()]})
+        state, rng, n, shard = AdamState.unpack(packed, step), None, 0, 0
+        for data in _chunks(batches, CHUNK_ROWS):
+            if rng is None:
+                shard = int(data["_shard"].iloc[0])
+                rng = np.random.default_rng([seed, round_no, shard])
+            x, y = _features_matrix(data, "_x"), data["_y"].to_numpy(dtype=np.float64)
+            state = adam_epochs(state, shapes, x, y, epochs, batch_size, rng)
+            n += len(y)
+        if n:
+            yield pd.DataFrame({"shard": [shard], "n": [n], "step": [state.step], "packed": [state.pack()]})
 
     return local_train
 
 
+def _merge(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Average whole parameter vectors, weighted by rows, in the order of their shards."""
+    pdf = pdf.sort_values("shard")
+    n = int(pdf["n"].sum())
+    packed = sum(np.asarray(vector) * rows for vector, rows in zip(pdf["packed"], pdf["n"], strict=True)) / n
+    return pd.DataFrame({"shard": [int(pdf["shard"].iloc[0]) // MERGED], "n": [n], "step": [int(pdf["step"].max())], "packed": [packed]})
+
+
+def _merge_all(trained: DataFrame, shards: int) -> tuple[np.ndarray, int]:
+    """The average of all shards' vectors: one row each, merged in a tree."""
+    while True:
+        trained = trained.groupBy(F.expr(f"shard div {MERGED}")).applyInPandas(_merge, TRAINED)
+        shards = -(-shards // MERGED)
+        if shards == 1:
+            result = trained.first()
+            return np.asarray(result["packed"], dtype=np.float64), result["step"]
+
+
 @dataclass
 class NetworkRegressor:
     """Estimator for the dense ReLU regression network (see module docstring)."""
@@ -257,10 +296,12 @@ class NetworkRegressor:
         shapes = layer_shapes(n_inputs, self.hidden)
         keys = list(self.order_cols) or [self.label_col]
         rows = df.select(*keys, F.col(self.features_col).alias("_x"), F.col(self.label_col).alias("_y"))
-        # Shard i goes to partition i; the lineage is cut once, so every round
+        # Shard i goes to partition i, in order; the lineage is cut once, so every round
         # trains all shards at once with a map-only pass over the checkpoint.
-        shard = F.pmod(F.xxhash64(*[F.col(k) for k in keys], F.lit(self.seed)), F.lit(self.shards)).cast("int")
-        sharded = rows.withColumn("_shard", shard).repartitionById(self.shards, F.col("_shard")).checkpoint()
+        shards = max(self.shards, -(-rows.count() // SHARD_ROWS))
+        shard = F.pmod(F.xxhash64(*[F.col(k) for k in keys], F.lit(self.seed)), F.lit(shards)).cast("int")
+        placed = rows.withColumn("_shard", shard).repartitionById(shards, F.col("_shard"))
+        sharded = placed.sortWithinPartitions(*keys).checkpoint()
 
         rounds = max(1, min(self.rounds, self.epochs))
         per_round = [self.epochs // rounds + (1 if r < self.epochs % rounds else 0) for r in range(rounds)]
@@ -270,15 +311,8 @@ class NetworkRegressor:
 
         for r, epochs in enumerate(per_round):
             current = spark.sparkContext.broadcast((state.pack(), state.step))
-            local_train = _local_trainer(current, shapes, keys, seed, r, epochs, batch_size)
-            trained = sharded.mapInPandas(local_train, "n long, step long, packed array<double>")
-            averaged = (
-                trained.select("n", "step", F.posexplode("packed").alias("pos", "value"))
-                .groupBy("pos")
-                .agg((F.sum(F.col("value") * F.col("n")) / F.sum("n")).alias("value"), F.max("step").alias("step"))
-            )
-            result = averaged.orderBy("pos").toPandas()
-            packed = result["value"].to_numpy(dtype=np.float64)
-            state = AdamState.unpack(packed, int(result["step"].max()))
+            local_train = _local_trainer(current, shapes, seed, r, epochs, batch_size)
+            packed, step = _merge_all(sharded.mapInPandas(local_train, TRAINED), shards)
+            state = AdamState.unpack(packed, step)
             current.unpersist()
         return NetworkModel(shapes, state.params, self.features_col)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -91,3 +92,13 @@ def test_training_metrics_obey_their_laws(spark, data_root):
         assert m.mae <= math.sqrt(m.mse) + 1e-12
         assert 0.0 <= m.threshold_accuracy <= 1.0
     assert metrics["test"].rows == math.ceil(0.15 * (metrics["train"].rows + metrics["test"].rows))
+
+
+def test_training_streams_through_chunks_and_merges_in_a_tree(spark, monkeypatch):
+    parts = [pd.DataFrame({"v": range(a, b)}) for a, b in ((0, 3), (3, 3), (3, 14), (14, 20))]
+    chunks = [c["v"].tolist() for c in mlp._chunks(iter(parts), 8)]
+    assert chunks == [[*range(0, 8)], [*range(8, 16)], [*range(16, 20)]]
+    rows = [(k, k + 1, 5 * k, [float(k), 1.0]) for k in range(40)]
+    packed, step = mlp._merge_all(spark.createDataFrame(rows, mlp.TRAINED).repartition(6), 40)
+    n = sum(k + 1 for k in range(40))
+    assert step == 195 and np.allclose(packed, [sum(k * (k + 1) for k in range(40)) / n, 1.0])
