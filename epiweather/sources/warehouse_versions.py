@@ -28,6 +28,8 @@ from epiweather.session import materialize
 from epiweather.sources.warehouse_store import ConstraintViolation, failed_rules, stage_validated
 
 FACTS = [name for name in TABLE_NAMES if name.startswith("fact_")]
+#: Rows of a large month that one file holds.
+FILE_ROWS = 5_000_000
 VERSIONS = "version long, folders array<struct<table_name:string,date_id:bigint,load:string>>, highest map<string,bigint>"
 
 
@@ -90,10 +92,12 @@ def _publish(
             rows.write.parquet(path)
             folders[table, None] = load
             continue
-        # A large month spreads over several files, each with its own range of cities.
-        by_month = rows.repartitionByRange("date_id", "city_id").sortWithinPartitions("date_id", "city_id")
+        months = {row["date_id"]: row["count"] for row in rows.groupBy("date_id").count().collect()}
+        # Several tasks share a large month, each with its own range of cities.
+        tasks = max(min(len(months), int(spark.conf.get("spark.sql.shuffle.partitions"))), sum(months.values()) // FILE_ROWS, 1)
+        by_month = rows.repartitionByRange(tasks, "date_id", "city_id").sortWithinPartitions("date_id", "city_id")
         by_month.write.partitionBy("date_id").parquet(path)
-        folders |= {(table, row["date_id"]): load for row in rows.select("date_id").distinct().collect()}
+        folders |= dict.fromkeys([(table, month) for month in months], load)
     highest = key_ceilings(tables).first().asDict()
     highest = {key: max(value, before.highest[key] if before and kept else 0) for key, value in highest.items()}
     line = (number, [(table, month, name) for (table, month), name in folders.items()], highest)
