@@ -18,7 +18,9 @@ from epiweather.operators.scaling import apply_minmax, fit_minmax
 from epiweather.plans import cases as case_plans
 from epiweather.plans import climate as climate_plans
 from epiweather.plans import deliveries as delivery_plans
+from epiweather.plans import forecast as forecast_plans
 from epiweather.plans import headers as header_plans
+from epiweather.plans import history as history_plans
 from epiweather.plans import model as model_plans
 from epiweather.plans import panel as panel_plans
 from epiweather.plans import reports as report_plans
@@ -96,6 +98,18 @@ def outbreak_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return case_plans.outbreak_episodes(case_plans.prepare_cases(feeds.case_reports, feeds.places))
 
 
+def case_total_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every figure a city's monthly case total ever had, and from when to when."""
+    feeds = _feeds(spark, tables_dir)
+    return history_plans.case_total_history(case_plans.scan_case_reports(feeds.case_reports, feeds.places))
+
+
+def nowcast_state_cases(spark: SparkSession, tables_dir: str, as_of: str = "2021-07-01") -> DataFrame:
+    """Each state's cases of the last six months as known before ``as_of``, with the final number expected."""
+    history = materialize(case_total_history(spark, tables_dir), "case-history")
+    return history_plans.nowcast_state_cases(history, as_of)
+
+
 # ------------------------------------------------------------- climate feed
 
 
@@ -224,6 +238,13 @@ def approx_incidence_quantiles(spark: SparkSession, tables_dir: str) -> DataFram
     return panel_plans.approx_incidence_quantiles(build_panel(spark, tables_dir))
 
 
+def panel_with_filled_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The panel with missing weather estimated from the city's normals and its state."""
+    feeds = _feeds(spark, tables_dir)
+    climate = materialize(climate_plans.scan_climate_readings(feeds.climate_readings, feeds.places), "climate")
+    return panel_plans.panel_with_filled_weather(case_plans.prepare_cases(feeds.case_reports, feeds.places), climate)
+
+
 def late_arrivals(spark: SparkSession, tables_dir: str, days: int = 60) -> DataFrame:
     """Rows per feed and month, and how many arrived more than ``days`` after their period."""
     feeds = _feeds(spark, tables_dir)
@@ -626,6 +647,21 @@ def forecast_backtest(
     return model_plans.forecast_errors(model_plans.predict_cases(later, model, ranges), rows)
 
 
+def forecast_next_months(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Forecast each city's cases one to three months after its last report.
+
+    The fitted models are stored in ``model_dir`` and read from there.
+    """
+    feeds = _feeds(spark, tables_dir)
+    cases = materialize(case_plans.prepare_cases(feeds.case_reports, feeds.places), "monthly-cases")
+    climate = materialize(climate_plans.scan_climate_readings(feeds.climate_readings, feeds.places), "climate")
+    weather = panel_plans.panel_with_filled_weather(cases, climate)
+    samples = materialize(forecast_plans.forecast_samples(cases, weather), "forecast-samples")
+    path = model_dir or work_dir(spark, "forecast-models")
+    forecast_plans.fit_forecasts(samples).write.mode("overwrite").parquet(path)
+    return forecast_plans.forecast_cases(samples, spark.read.parquet(path))
+
+
 # --------------------------------------------------------------------- JDBC
 
 def _embedded_url(spark: SparkSession) -> str:

@@ -242,3 +242,43 @@ def panel_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     same = F.struct(*values).eqNullSafe(F.col("_old"))
     change = F.when(F.col("_old").isNull(), "new").when(same, "unchanged").otherwise("revised")
     return after.join(old, ["city", "state", "month_start"], "left").select(*PANEL_COLUMNS, change.alias("change"))
+
+
+def panel_with_filled_weather(monthly_cases: DataFrame, scanned_climate: DataFrame) -> DataFrame:
+    """The panel with missing weather estimated; ``estimated`` counts such measures per row.
+
+    A missing measure is the city's mean for that calendar month, plus the mean distance
+    of the state's other cities from theirs in that very month. Rainfall stays at 0 or
+    above, humidity at 100 or below. Months of cases whose city never had the measure
+    in that calendar month are left out. Estimates never enter a mean, and a row without
+    any equals the panel's. Both means are aggregated before their shuffle.
+    """
+    lines = scanned_climate.where("month_start IS NOT NULL").withColumn("month", F.month("month_start"))
+    normals = lines.groupBy("city", "month").agg(*[F.avg(m).alias(f"normal_{m}") for m in MEASURES])
+    distances = (
+        lines.join(normals, ["city", "month"])
+        .groupBy("state", "month_start")
+        .agg(*[F.avg(F.col(m) - F.col(f"normal_{m}")).alias(f"distance_{m}") for m in MEASURES])
+    )
+    months = (
+        monthly_cases.withColumn("month", F.month("month_start"))
+        .join(lines.drop("month", "complete"), ["city", "state", "month_start"], "left")
+        .join(normals, ["city", "month"], "left")
+        .join(distances, ["state", "month_start"], "left")
+    )
+    filled, estimated = {}, F.lit(0)
+    for m in MEASURES:
+        estimate = F.col(f"normal_{m}") + F.coalesce(f"distance_{m}", F.lit(0.0))
+        if m == "precip_mm":
+            estimate = F.when(estimate < 0, 0.0).otherwise(estimate)
+        elif m == "humidity_pct":
+            estimate = F.when(estimate > 100, 100.0).otherwise(estimate)
+        filled[m] = F.coalesce(F.col(m), estimate)
+        estimated = estimated + F.col(m).isNull().cast("int")
+    return (
+        months.withColumn("year", F.year("month_start"))
+        .withColumn("estimated", estimated)
+        .withColumns(filled)
+        .dropna(subset=MEASURES)
+        .select(*PANEL_COLUMNS, "estimated")
+    )

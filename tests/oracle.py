@@ -40,9 +40,15 @@ def _norm(value):
     return value
 
 
-def normalized(rows) -> list[tuple]:
-    out = [tuple(_norm(v) for v in row) for row in rows]
-    return sorted(out, key=lambda r: tuple((v is None, str(v)) for v in r))
+def in_order(rows) -> list[tuple]:
+    return sorted(rows, key=lambda row: tuple((v is None, str(v)) for v in map(_norm, row)))
+
+
+def _same(a, b) -> bool:
+    """Equal when rounded, or so close that only rounding sets them apart."""
+    if isinstance(a, float) and isinstance(b, float) and math.isclose(a, b, rel_tol=1e-11):
+        return True
+    return _norm(a) == _norm(b)
 
 
 def assert_same_rows(spark_df, tables_dir: str, sql: str, ordered: bool = False) -> int:
@@ -50,11 +56,8 @@ def assert_same_rows(spark_df, tables_dir: str, sql: str, ordered: bool = False)
     cols, expected = duckdb_rows(tables_dir, sql)
     assert spark_df.columns == cols, (spark_df.columns, cols)
     actual = [tuple(r) for r in spark_df.collect()]
-    if ordered:
-        got, want = [tuple(_norm(v) for v in r) for r in actual], [tuple(_norm(v) for v in r) for r in expected]
-    else:
-        got, want = normalized(actual), normalized(expected)
+    got, want = (actual, expected) if ordered else (in_order(actual), in_order(expected))
     assert len(got) == len(want), (len(got), len(want))
-    mismatches = [(g, w) for g, w in zip(got, want) if g != w]
+    mismatches = [(g, w) for g, w in zip(got, want) if not all(map(_same, g, w))]
     assert not mismatches, mismatches[:5]
     return len(got)
