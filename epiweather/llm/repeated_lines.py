@@ -1,11 +1,12 @@
 """Remove lines that repeat across documents, keeping the last document's copy.
 
-A Bloom filter finds the line keys that may repeat. Every key has two bit positions;
-a grouped count over those of all lines, which shuffles them, gives the positions
-used twice or more. These form the filter, a broadcast of FILTER_BYTES. Lines
-outside it occur in a single document and stay. The suspected repeats are shuffled
-as 128-bit digests and counted exactly, so a full filter costs time but never
-changes a result.
+Two Bloom filters find the line keys that may repeat: one of keys seen once, one of keys
+seen again. Each partition fills its own pair while it reads its lines, and the pairs are
+merged by segment: what two partitions have both seen once has been seen again. The
+second filter is then sent to all tasks. Lines outside it occur in a single document and
+stay. Only the suspected repeats are shuffled, as 128-bit digests, and counted exactly,
+so a full filter costs time but never changes a result. The filters have BITS_PER_LINE
+for each line, up to FILTER_BYTES.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -22,8 +24,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 from epiweather.session import materialize
 
 SEGMENTS = 64
-SEGMENT_WORDS = 1 << 16
-FILTER_BYTES = SEGMENTS * SEGMENT_WORDS * 8
+BITS_PER_LINE = 16
+FILTER_BYTES = 32 << 20
 _LOW = (1 << 64) - 1
 
 
@@ -63,36 +65,83 @@ def _line_rows(least_chars: int):
     return run
 
 
-def _dense_segment(key: tuple, table: pa.Table) -> pa.Table:
-    words = np.zeros(SEGMENT_WORDS, np.int64)
-    words[table.column("word").to_numpy()] = table.column("bits").to_numpy()
-    return pa.table({"segment": pa.array([key[0].as_py()], pa.int64()), "words": pa.array([words], pa.list_(pa.int64()))})
+def segment_words(n_lines: int) -> int:
+    """64-bit words of one segment of a filter for so many lines: a power of two."""
+    wanted = min(n_lines * BITS_PER_LINE, FILTER_BYTES * 8) / (SEGMENTS * 64)
+    return 1 << max(0, int(np.ceil(np.log2(max(wanted, 1)))))
 
 
-#: The segment a key belongs to, and its two bit positions there.
-_SEGMENT = f"high & {SEGMENTS - 1}"
-_POSITIONS = tuple(f"{part} & {SEGMENT_WORDS * 64 - 1}" for part in ("low", "shiftrightunsigned(low, 32)"))
+def _see(once: np.ndarray, again: np.ndarray, positions: np.ndarray) -> None:
+    """Enter bit positions: those already taken, or given twice, count as seen again."""
+    positions = np.sort(positions)
+    word, bit = positions >> 6, np.uint64(1) << (positions & 63).astype(np.uint64)
+    repeated = np.zeros(len(positions), bool)
+    repeated[1:] = positions[1:] == positions[:-1]
+    repeated |= (once[word] & bit) != 0
+    np.bitwise_or.at(again, word[repeated], bit[repeated])
+    np.bitwise_or.at(once, word, bit)
 
 
-def _seen_again(lines: DataFrame) -> DataFrame:
-    """The filter of keys seen twice, one row per segment."""
-    positions = lines.selectExpr(f"{_SEGMENT} AS segment", f"explode(array({', '.join(_POSITIONS)})) AS position")
-    seen = positions.groupBy("segment", "position").agg(F.count(F.lit(1)).alias("times"))
-    words = (
-        seen.where("times > 1")
-        .groupBy("segment", F.expr("CAST(shiftright(position, 6) AS INT)").alias("word"))
-        .agg(F.expr("bit_or(shiftleft(1L, CAST(position & 63 AS INT)))").alias("bits"))
-    )
-    return words.groupBy("segment").applyInArrow(_dense_segment, "segment long, words array<long>")
+def _filters_of_partition(words: int):
+    """The two filters of a partition's lines, one row per segment with any bit."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        once, again = np.zeros((2, SEGMENTS * words), np.uint64)
+        for batch in batches:
+            high, low = (batch.column(k).to_numpy().view(np.uint64) for k in (0, 1))
+            start = (high & np.uint64(SEGMENTS - 1)).astype(np.int64) * (words * 64)
+            last = np.uint64(words * 64 - 1)
+            ends = [start + (part & last).astype(np.int64) for part in (low, low >> np.uint64(32))]
+            # A key whose two positions are the same must not count as its own repeat.
+            _see(once, again, np.concatenate([ends[0], ends[1][ends[0] != ends[1]]]))
+        pack = zstandard.ZstdCompressor(level=1).compress
+        for k in range(SEGMENTS):
+            part = slice(k * words, (k + 1) * words)
+            if once[part].any():
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([k], pa.int64()), *[pa.array([pack(x[part].tobytes())], pa.binary()) for x in (once, again)]],
+                    ["segment", "once", "again"],
+                )
+
+    return run
+
+
+def _merged_filters(words: int):
+    """Merge the partitions' filters of the segments in this task; returns those of keys seen again."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        merged: dict[int, np.ndarray] = {}
+        unpack = zstandard.ZstdDecompressor().decompress
+        for batch in batches:
+            for k, *packed in zip(*[column.to_pylist() for column in batch.columns], strict=True):
+                once, again = (np.frombuffer(unpack(x), np.uint64) for x in packed)
+                if k not in merged:
+                    merged[k] = np.zeros((2, words), np.uint64)
+                merged[k][1] |= again | (merged[k][0] & once)
+                merged[k][0] |= once
+        for k, (_, again) in merged.items():
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([k], pa.int64()), pa.array([again.view(np.int64)], pa.list_(pa.int64()))], ["segment", "words"]
+            )
+
+    return run
 
 
 def _suspects(lines: DataFrame) -> DataFrame:
+    """Lines whose two bit positions were both seen again."""
+    words = segment_words(lines.count())
+    filters = (
+        lines.select("high", "low")
+        .mapInArrow(_filters_of_partition(words), "segment long, once binary, again binary")
+        .repartition(SEGMENTS, "segment")
+        .mapInArrow(_merged_filters(words), "segment long, words array<long>")
+    )
     held = " AND ".join(
-        f"(shiftright(words[CAST(shiftright({p}, 6) AS INT)], CAST(({p}) & 63 AS INT)) & 1) = 1"
-        for p in (f"({p})" for p in _POSITIONS)
+        f"(shiftright(words[CAST(shiftright({p}, 6) AS INT)], CAST({p} & 63 AS INT)) & 1) = 1"
+        for p in (f"({part} & {words * 64 - 1})" for part in ("low", "shiftrightunsigned(low, 32)"))
     )
-    keyed = lines.withColumn("segment", F.expr(_SEGMENT))
-    return keyed.join(F.broadcast(_seen_again(lines)), "segment").where(held).select("doc_id", "high", "low")
+    keyed = lines.withColumn("segment", F.expr(f"high & {SEGMENTS - 1}"))
+    return keyed.join(F.broadcast(filters), "segment").where(held).select("doc_id", "high", "low")
 
 
 def _without_lines(text_at: int, least_chars: int, width: int):

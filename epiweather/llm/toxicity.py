@@ -16,10 +16,10 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from heapq import nlargest
-from itertools import combinations
+from itertools import chain, combinations
 from zlib import crc32
 
 import numpy as np
@@ -41,6 +41,8 @@ _SENTENCE = re.compile(r"[.!?\n]+(?=\s|$)")
 _SPELT_OUT = re.compile(r"(?<!\S)\S(?: \S){3,}(?!\S)")
 _NOT_LETTER = re.compile(r"[\W\d_]+")
 _LONGEST = 64
+#: Characters of a very long word that are scored at a time.
+_STRETCH = 1 << 14
 #: How many times as often toxic documents hold a telling word or part.
 _TELLING = 20
 
@@ -64,7 +66,13 @@ def subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     starts = np.cumsum([0] + [len(w) + 2 + _REACH for w in words[:-1]])
     owner = np.zeros(len(codes), np.int64)
     owner[starts[1:]] = 1
-    owner = np.cumsum(owner)
+    row, feature, value = _found(codes, np.cumsum(owner))
+    norm = np.sqrt(np.bincount(row, value * value, len(words)))
+    return row, feature, (value / norm[row]).astype(np.float32)
+
+
+def _found(codes: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Owner, feature and value of the subsequences that start before the last _REACH codes."""
     n = len(codes) - _REACH
     rows, features, values = [], [], []
     for shape in _SHAPES:
@@ -77,9 +85,7 @@ def subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         rows.append(owner[:n][whole])
         features.append((code[whole] >> np.uint32(8)).astype(np.int64) % FEATURES)
         values.append(np.full(len(rows[-1]), DECAY ** (shape[-1] - len(shape)), np.float32))
-    row, feature, value = np.concatenate(rows), np.concatenate(features), np.concatenate(values)
-    norm = np.sqrt(np.bincount(row, value * value, len(words)))
-    return row, feature, (value / norm[row]).astype(np.float32)
+    return np.concatenate(rows), np.concatenate(features), np.concatenate(values)
 
 
 @dataclass
@@ -96,6 +102,17 @@ class ToxicityModel:
         row, feature, value = subsequences(words)
         return np.bincount(row, self.weights[feature] * value, len(words)) + self.bias
 
+    def long_margin(self, word: str) -> float:
+        """The margin of one word of any length, in bounded memory."""
+        codes = np.frombuffer((f"^{word}$" + "\0" * _REACH).encode("utf-32-le"), np.uint32)
+        total = squares = 0.0
+        for at in range(0, len(codes) - _REACH, _STRETCH):
+            part = codes[at : at + _STRETCH + _REACH]
+            _, feature, value = _found(part, np.zeros(len(part), np.int64))
+            total += float(np.sum(self.weights[feature] * value, dtype=float))
+            squares += float(np.sum(value * value, dtype=float))
+        return total / squares**0.5 + self.bias
+
     def score(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         """Probability of toxicity from the margins of the two most toxic words."""
         a, b, c = self.document
@@ -148,8 +165,8 @@ def _support_vectors(z: np.ndarray, y: np.ndarray, often: np.ndarray, cost: floa
     return w
 
 
-def _two_largest(margins: dict[str, float], words: set[str]) -> tuple[float, float]:
-    found = nlargest(2, map(margins.__getitem__, words))
+def _two_largest(margins: dict[str, float], words: set[str], others: Iterable[float] = ()) -> tuple[float, float]:
+    found = nlargest(2, chain(map(margins.__getitem__, words), others))
     return tuple((found + [-1.5, -1.5])[:2])
 
 
@@ -242,6 +259,9 @@ def toxicity_column(model: ToxicityModel | None, text: Column) -> Column:
             tops = []
             for content in batch.to_pylist():
                 words = raw_words(content or "")
+                # Very long words, such as embedded files, are scored alone and not remembered.
+                alone = [plain for w in words if len(w) > _STRETCH and len(plain := letters(w)) > 1]
+                words = {w for w in words if len(w) <= _STRETCH}
                 new = [w for w in words if w not in known]
                 if len(known) + len(new) > 100_000:
                     # Frequent words are asked for again and come back from the older ones.
@@ -254,7 +274,7 @@ def toxicity_column(model: ToxicityModel | None, text: Column) -> Column:
                     plain = [letters(w) for w in part]
                     margins = model.margins(plain).tolist()
                     known.update((w, m if len(p) > 1 else -1.5) for w, p, m in zip(part, plain, margins, strict=True))
-                tops.append(_two_largest(known, words))
+                tops.append(_two_largest(known, words, map(model.long_margin, alone)))
             first, second = np.array(tops, float).reshape(-1, 2).T
             yield pa.array(model.score(first, second))
 
