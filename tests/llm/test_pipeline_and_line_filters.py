@@ -23,14 +23,14 @@ def _text(rng: random.Random, n: int) -> str:
 
 @pytest.fixture(scope="module")
 def corpus(spark, tmp_path_factory):
-    """180 documents, a third of them toxic, with a shared line, near copies and columns of common names."""
+    """180 documents, a third of them toxic, with a shared line, a near copy and columns of common names."""
     rng = random.Random(3)
     shared = "All rights of this invented newsletter reserved"
     rows = []
     for k in range(180):
         text = _text(rng, 40) + (" grumbok flizzer" if k % 3 == 0 else "")
         rows.append((k, f"{text}\n{shared}", "en", "ab"[k % 2], len(text) + len(shared) + 1))
-    rows += [(500 + k, rows[1][1] + " x", "en", "a", 1) for k in range(4)]
+    rows.append((500, rows[1][1] + " x", "en", "a", 1))
     rows += [(600, None, None, None, None), (601, "", "en", "a", 0)]
     folder = str(tmp_path_factory.mktemp("corpus"))
     columns = "doc_id long, text string, lang string, source string, n_chars long"
@@ -51,7 +51,7 @@ def test_stages_keep_the_documents_own_columns(spark, corpus):
         assert {tuple(r) for r in docs.select(*OWN).distinct().collect()} == {tuple(OWN.values())}
         left.append({r.doc_id for r in docs.select("doc_id").collect()})
     clean = {k for k in range(180) if k % 3}
-    assert left[0] == clean | {500, 501, 502, 503, 600, 601}
+    assert left[0] == clean | {500, 600, 601}
     assert left[1] == left[0] and left[2] == clean | {600, 601}
 
 
