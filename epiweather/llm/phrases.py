@@ -54,6 +54,11 @@ class FrequentParts:
         places = places & (64 * len(self.cells) - 1)
         return self.cells[places >> 6] >> (places & 63).astype(np.uint64) & np.uint64(1) > 0
 
+    def has_word(self, half: int) -> bool:
+        """Like ``has`` for a single word, which plain numbers tell faster."""
+        place = half & (64 * len(self.cells) - 1)
+        return self.cells.item(place >> 6) >> (place & 63) & 1 > 0
+
     @classmethod
     def of(cls, frequent: DataFrame) -> FrequentParts:
         """The filter of ``frequent`` words and pairs (``lang``, ``phrase``)."""
@@ -78,18 +83,20 @@ class PhraseTrie:
         self.size = 0
 
     def add(self, phrases: dict[bytes, int]) -> None:
+        tables, burst = self.tables, self.burst
         for phrase, n in phrases.items():
             at = 4 if len(phrase) > 4 else 0
-            while phrase[:at] in self.burst and at < len(phrase):
+            start = phrase[:at]
+            while start in burst and at < len(phrase):
                 at += 4
-            table, rest = self.tables[phrase[:at]], phrase[at:]
-            if rest in table:
-                table[rest] += n
-                continue
-            table[rest] = n
-            self.size += 1
-            if at and len(table) > BURST:
-                self._split(phrase[:at])
+                start = phrase[:at]
+            table, rest = tables[start], phrase[at:]
+            before = table.get(rest, 0)
+            table[rest] = before + n
+            if not before:
+                self.size += 1
+                if at and len(table) > BURST:
+                    self._split(start)
 
     def _split(self, start: bytes) -> None:
         self.burst.add(start)
@@ -121,7 +128,7 @@ class _Words(dict[bytes, int]):
     def __missing__(self, word: bytes) -> int:
         counter, half = self.counter, xxhash.xxh64_intdigest(word, self.seed) & _HALF
         counter.known += 1
-        if counter.parts is None or counter.parts.has(np.array([half]))[0]:
+        if counter.parts is None or counter.parts.has_word(half):
             self[word] = len(counter.names)
             counter.names.append(word.decode())
             counter.halves.append(half)
