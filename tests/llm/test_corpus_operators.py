@@ -189,6 +189,23 @@ def test_toxic_words_are_found_in_held_out_texts(spark):
     assert none == 0
 
 
+def test_sentences_can_be_toxic_through_everyday_words_alone():
+    # Made up for the test: no word is toxic by itself, only all four in one sentence.
+    rng = random.Random(11)
+    harsh = ["nobody", "wants", "you", "here"]
+
+    def text(toxic: int) -> str:
+        sentences = [" ".join([*_words(rng, 6).split(), rng.choice(harsh)]) for _ in range(8)]
+        if toxic:
+            sentences[rng.randrange(8)] = " ".join(harsh)
+        return ". ".join(sentences) + "."
+
+    docs = [(text(k % 2), k % 2) for k in range(600)]
+    model = toxicity.fit_toxicity(docs[:400])
+    scores = toxicity.text_scores(toxicity.WordWeights(model), [text for text, _ in docs[400:]])
+    assert sum((score >= 0.7) == bool(toxic) for score, (_, toxic) in zip(scores, docs[400:], strict=True)) >= 194
+
+
 def test_an_insult_quoted_in_a_clean_text_stays_toxic():
     # Made-up insults; one clean text quotes the first.
     rng = random.Random(11)
@@ -196,8 +213,7 @@ def test_an_insult_quoted_in_a_clean_text_stays_toxic():
     docs = [(f"{_words(rng, 40)} {insults[k % 3]}" if k % 4 == 0 else _words(rng, 40), int(k % 4 == 0)) for k in range(600)]
     model = toxicity.fit_toxicity([*docs, (f"{_words(rng, 40)} grumbok", 0)])
     for word in insults:
-        margins = np.sort(model.margins([*_words(rng, 40).split(), word]))
-        assert model.score(margins[-1:], margins[-2:-1])[0] >= 0.7
+        assert toxicity.text_scores(toxicity.WordWeights(model), [f"{_words(rng, 40)} {word}"])[0] >= 0.7
 
 
 def test_languages_are_told_apart(spark):

@@ -103,7 +103,7 @@ def test_words_of_any_length_are_scored_in_stretches(spark):
     docs = [(_text(rng, 30) + (" grumbok" if k % 3 == 0 else ""), int(k % 3 == 0)) for k in range(300)]
     model = toxicity.fit_toxicity(docs)
     word = "".join(rng.choices("abcdefghij", k=2 * toxicity._STRETCH + 77))
-    assert model.long_margin(word) == pytest.approx(model.margins([word])[0], abs=1e-4)
+    assert model.long_word_weight(word) == pytest.approx(model.word_weights([word])[0], abs=1e-4)
     texts = spark.createDataFrame([(1, "q" * 10_000_000), (2, "q" * 10_000_000 + " grumbok")], "doc_id long, text string")
     scores = texts.select("doc_id", toxicity.toxicity_column(model, texts["text"]).alias("score")).collect()
     assert [r.score >= 0.7 for r in sorted(scores)] == [False, True]
