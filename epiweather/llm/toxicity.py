@@ -209,7 +209,10 @@ class _LabelledSentences:
 
     def features(self, chosen: np.ndarray) -> np.ndarray:
         """Subsequence values of the chosen sentences, summed over their words."""
-        words = [[w for k in np.unique(self.words[self.first[c] : self.last[c]]) if len(w := self.vocabulary[k]) > 1] for c in chosen]
+        return self.word_features([np.unique(self.words[self.first[c] : self.last[c]]) for c in chosen])
+
+    def word_features(self, chosen: list[np.ndarray]) -> np.ndarray:
+        words = [[w for k in ids if len(w := self.vocabulary[k]) > 1] for ids in chosen]
         owner = np.repeat(np.arange(len(chosen)), [len(x) for x in words])
         if not len(owner):
             return np.zeros((len(chosen), FEATURES), np.float32)
@@ -217,7 +220,7 @@ class _LabelledSentences:
         return np.bincount(owner[row] * FEATURES + feature, value, len(chosen) * FEATURES).astype(np.float32).reshape(-1, FEATURES)
 
 
-def _support_vectors(z: np.ndarray, y: np.ndarray, cost: float = 4.0, rounds: int = 15) -> np.ndarray:
+def _support_vectors(z: np.ndarray, y: np.ndarray, cost: float = 0.5, rounds: int = 15) -> np.ndarray:
     """Squared-hinge support vector machine by Newton steps; the last weight is the bias.
 
     Both classes count the same in sum.
@@ -243,15 +246,18 @@ def fit_toxicity(docs: list[tuple[str | None, int]]) -> ToxicityModel | None:
     if not 0 < found.labels.sum() < len(found.labels):
         return None
     # The first choice goes by words that are more frequent in toxic documents.
-    margins = found.sums(found.surplus())
+    surplus = found.surplus()
+    margins = found.sums(surplus)
+    # Sentences of one word are landmarks too: those that differ most between the labels.
+    telling = found.word_features(list(np.argsort(-np.abs(surplus), kind="stable")[: LANDMARKS // 2, None]))
     negative = np.empty(0, np.int64)
     for _ in range(ROUNDS):
         worst = found.worst(margins)
         toxic = found.labels[found.owner[worst]] == 1
         # Clean sentences beyond the machine's margin can't change it.
         positive, negative = worst[toxic], np.union1d(negative, worst[~toxic & (margins[worst] > -1)])
-        spread = [x[np.linspace(0, len(x) - 1, min(len(x), LANDMARKS // 2)).astype(int)] for x in (positive, negative)]
-        landmarks = found.features(np.concatenate(spread))
+        spread = [x[np.linspace(0, len(x) - 1, min(len(x), LANDMARKS // 4)).astype(int)] for x in (positive, negative)]
+        landmarks = np.concatenate([found.features(np.concatenate(spread)), telling])
         size, axes = np.linalg.eigh(landmarks @ landmarks.T + 1e-2 * np.eye(len(landmarks)))
         root = axes / np.sqrt(np.maximum(size, 1e-6))
         chosen = np.concatenate([positive, negative])
