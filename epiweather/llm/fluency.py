@@ -5,8 +5,9 @@ word of a text is masked in turn; the sum of the words' conditional
 log-probabilities, divided by their number, scores the text.
 
 The vocabulary comes from word counts over the whole corpus: the most frequent
-words, and hashed groups for all others. Every partition then trains a copy of
-the network on every word of all its documents, and the copies are averaged by
+words, and hashed groups for all others. Documents are dealt by their hash to rounds and
+shards of a fixed size, however the table is partitioned. In each round, every shard trains
+a copy of the network on every word of its documents, and the copies are averaged by
 their number of words, a bounded number at a time. A word's probability is that of
 its class times that of the word within it, which keeps the output layer small.
 
@@ -40,7 +41,12 @@ MASKED = 7
 SIDES = (-2, -1, 1, 2)
 #: Words whose counts every worker holds.
 LISTED = 1 << 17
+ROUNDS = 2
+#: Words that one copy of the network learns from in a round.
+SHARD_WORDS = 2_000_000
 _FAN_IN = 16
+#: Words of one training step.
+_TRAINED = 1024
 _STEP = 4096
 
 
@@ -125,14 +131,14 @@ def _context_rows(around: np.ndarray) -> np.ndarray:
     return (around + np.arange(len(SIDES))[:, None] * VOCABULARY).astype(np.int16)
 
 
-def train(net: dict[str, np.ndarray], squares: dict[str, np.ndarray], around: np.ndarray, word: np.ndarray, rate: float = 0.1) -> None:
+def train(net: dict[str, np.ndarray], squares: dict[str, np.ndarray], around: np.ndarray, word: np.ndarray, rate: float = 0.15) -> None:
     """One pass of Adagrad steps, in place."""
     used = np.zeros(len(SIDES) * VOCABULARY, bool)
-    for at in range(0, len(word), 512):
-        slopes = gradients(net, around[:, at : at + 512], word[at : at + 512])
+    for at in range(0, len(word), _TRAINED):
+        slopes = gradients(net, around[:, at : at + _TRAINED], word[at : at + _TRAINED])
         # Context weights of words that are not around have no slope and stay.
         used[:] = False
-        used[_context_rows(around[:, at : at + 512])] = True
+        used[_context_rows(around[:, at : at + _TRAINED])] = True
         rows = np.flatnonzero(used)
         g = slopes.pop("context").reshape(-1, HIDDEN)[rows]
         square = squares["context"].reshape(-1, HIDDEN)[rows] + g * g
@@ -189,9 +195,9 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield rows(counts)
 
 
-def _trained(frequent: list[bytes]):
+def _trained(frequent: list[bytes], start: dict[str, np.ndarray]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, net, seen = WordIds(frequent), new_network(), 0
+        ids, net, seen = WordIds(frequent), {k: v.copy() for k, v in start.items()}, 0
         squares = {k: np.full_like(v, 1e-4) for k, v in net.items()}
         for batch in batches:
             texts = batch.column(0).cast(pa.binary()).to_pylist()
@@ -216,6 +222,8 @@ def _network_row(net: dict[str, np.ndarray], seen: int) -> pa.RecordBatch:
 
 def _average(table: pa.Table) -> pa.Table:
     """Mean of a bounded number of networks, by the words they have seen."""
+    # In a fixed order, so that the sums are the same in every run.
+    table = table.sort_by([("seen", "ascending"), ("network", "ascending")])
     total, seen = {}, sum(table.column("seen").to_pylist())
     for n, content in zip(table.column("seen").to_pylist(), table.column("network"), strict=True):
         for k, v in pickle.loads(content.as_py()).items():
@@ -223,29 +231,50 @@ def _average(table: pa.Table) -> pa.Table:
     return pa.Table.from_batches([_network_row(total, seen)])
 
 
-def fit_network(texts: DataFrame, frequent: list[bytes]) -> dict[str, np.ndarray]:
-    """Train on the single column of ``texts``; one network reaches the driver."""
-    schema = "seen long, network binary"
-    networks = materialize(texts.mapInArrow(_trained(frequent), schema), "networks")
-    while (n := networks.count()) > 1:
-        groups = -(-n // _FAN_IN)
-        dealt = networks.withColumn("_part", F.pmod(F.xxhash64("network"), F.lit(groups)))
-        networks = materialize(dealt.groupBy("_part").applyInArrow(_average, schema), "networks")
-    row = networks.first()
-    return {k: v.astype(np.float32) for k, v in pickle.loads(row.network).items()} if row else new_network()
+def fit_network(docs: DataFrame, frequent: list[bytes], n_words: int) -> dict[str, np.ndarray]:
+    """Train on ``text`` of ``docs``, which have ``n_words`` words; one network a round reaches the driver."""
+    net, schema = new_network(), "seen long, network binary"
+    shards = max(1, round(n_words / ROUNDS / SHARD_WORDS))
+    # By id as well, so that copies of a text spread over the shards.
+    dealt = docs.select("text", F.xxhash64("doc_id", "text").alias("_dealt"))
+    for turn in range(ROUNDS):
+        own = dealt.where(F.pmod("_dealt", F.lit(ROUNDS)) == turn).repartition(shards, "_dealt")
+        texts = own.sortWithinPartitions("_dealt").select("text")
+        networks = materialize(texts.mapInArrow(_trained(frequent, net), schema), "networks")
+        while (n := networks.count()) > 1:
+            grouped = networks.withColumn("_part", F.pmod(F.xxhash64("network"), F.lit(-(-n // _FAN_IN))))
+            networks = materialize(grouped.groupBy("_part").applyInArrow(_average, schema), "networks")
+        if row := networks.first():
+            net = {k: v.astype(np.float32) for k, v in pickle.loads(row.network).items()}
+    return net
+
+
+def listed_words(counts: DataFrame, most: int) -> list[tuple[bytes, int]]:
+    """The most frequent words with their counts, at most ``most``.
+
+    Words are cut off at a count, so that no task sends words that aren't needed.
+    """
+    size = F.floor(F.log2("n") * 16)
+    left, least = most, None
+    for row in sorted(counts.groupBy(size.alias("size")).count().collect(), reverse=True):
+        left -= row["count"]
+        if left < 0:
+            break
+        least = row["size"]
+    return [] if least is None else [(bytes(row.word), row.n) for row in counts.where(size >= least).collect()]
 
 
-def _scored(listed: list[tuple[bytes, int]], group_sizes: np.ndarray, net: dict[str, np.ndarray]):
+def _scored(frequent: list[bytes], listed: list[tuple[bytes, int]], group_sizes: np.ndarray, net: dict[str, np.ndarray]):
     """Sums of log-probabilities that lack the log-counts of the words in ``unlisted``.
 
     ``group_sizes`` has the number of words in each hashed group.
     """
-    frequent, of_group = [word for word, _ in listed[:FREQUENT]], np.zeros(VOCABULARY)
+    of_group = np.zeros(VOCABULARY)
     of_group[FREQUENT : FREQUENT + GROUPS] = np.log(np.maximum(group_sizes, 1))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids = WordIds(frequent)
-        log_counts = dict.fromkeys(frequent, 0.0) | {word: math.log(n) for word, n in listed[FREQUENT:]}
+        log_counts = {word: math.log(n) for word, n in listed} | dict.fromkeys(frequent, 0.0)
         for batch in batches:
             texts, sums, sizes, unlisted = batch.column(2).cast(pa.binary()).to_pylist(), [], [], []
             for at in range(0, len(texts), 64):
@@ -273,22 +302,23 @@ def score_fluency(docs: DataFrame, n_listed: int = LISTED) -> DataFrame:
 
     Returns ``doc_id``, ``n_words``, ``log_likelihood`` (the words' sum) and
     ``mean_log_likelihood`` (null without a word). Null, empty and blank texts have no
-    words. Repeated rows get equal scores; other columns are ignored. ``n_listed`` (at
-    least FREQUENT) changes where counts are looked up, not the scores.
+    words. Repeated rows get equal scores; other columns are ignored. Scores don't depend on
+    the partitions of ``docs``. ``n_listed`` changes where counts are looked up, not the scores.
     """
-    texts = docs.select(F.col("text").cast("string").alias("text"))
+    texts = docs.select(F.col("text").cast("string").alias("text"), "doc_id")
     counts = texts.mapInArrow(_word_counts, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
     counts = materialize(counts, "word-counts")
-    listed = [(bytes(row.word), row.n) for row in counts.orderBy(F.desc("n"), "word").limit(max(n_listed, FREQUENT)).collect()]
-    frequent, group_sizes = [word for word, _ in listed[:FREQUENT]], np.zeros(GROUPS)
+    top = [(bytes(row.word), row.n) for row in counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()]
+    frequent, group_sizes = [word for word, _ in top], np.zeros(GROUPS)
     for group, n in counts.groupBy(F.crc32(F.expr("substring(word, -3, 3)")) % GROUPS).agg(F.sum("n")).collect():
         group_sizes[group] = n
-    for word, n in listed[:FREQUENT]:
+    n_words = int(group_sizes.sum())
+    for word, n in top:
         group_sizes[crc32(word[-3:]) % GROUPS] -= n
-    net = fit_network(texts, frequent)
+    net = fit_network(texts, frequent, n_words)
     schema = f"_row long, doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_words long, sum double, unlisted array<binary>"
     rows = docs.select(F.monotonically_increasing_id().alias("_row"), "doc_id", F.col("text").cast("string"))
-    scored = materialize(rows.mapInArrow(_scored(listed, group_sizes, net), schema), "scored")
+    scored = materialize(rows.mapInArrow(_scored(frequent, listed_words(counts, n_listed), group_sizes, net), schema), "scored")
     # Added as whole numbers, so that their order changes nothing. Words seen once add 0.
     log_count = F.round(F.ln("n") * 1e9).cast("long")
     unlisted = scored.select("_row", F.explode("unlisted").alias("word")).join(counts.where("n > 1"), "word")

@@ -323,10 +323,25 @@ def test_fluency_gradients_and_scores(spark):
 def test_fluency_learns_from_every_word():
     texts = [" ".join("abcde"[: k % 6]) for k in range(600)] + [None]
     batch = pa.RecordBatch.from_arrays([pa.array(texts)], ["text"])
-    (row,) = fluency._trained([b"a", b"b"])(iter([batch]))
+    (row,) = fluency._trained([b"a", b"b"], fluency.new_network())(iter([batch]))
     assert row.column("seen").to_pylist() == [sum(len(text.split()) for text in texts if text)]
 
 
+def test_fluency_does_not_depend_on_partitions(spark, monkeypatch):
+    monkeypatch.setattr(fluency, "SHARD_WORDS", 1_000)
+    rng = random.Random(3)
+    docs = spark.createDataFrame([*((k, _words(rng, k % 60)) for k in range(300)), *ODD], DOC)
+    one, many = [fluency.score_fluency(docs.repartition(n)).orderBy("doc_id", "log_likelihood").collect() for n in (1, 8)]
+    assert [r.doc_id for r in one] == [r.doc_id for r in many]
+    assert [r.log_likelihood for r in one] == pytest.approx([r.log_likelihood for r in many], abs=1e-3)
+
+
+def test_frequent_words_are_cut_off_at_a_count(spark):
+    counts = spark.createDataFrame([(b"a", 900), (b"b", 500), (b"c", 2), (b"d", 2), (b"e", 1)], "word binary, n long")
+    assert sorted(fluency.listed_words(counts, 3)) == [(b"a", 900), (b"b", 500)]
+    assert len(fluency.listed_words(counts, 5)) == 5 and fluency.listed_words(counts, 0) == []
+
+
 def test_rare_words_have_their_own_probability(spark):
     # Made-up words; the rare ones share their ending and so their hashed group.
     common = [f"w{k}" for k in range(fluency.FREQUENT)]
