@@ -12,8 +12,9 @@ epochs of mini-batch Adam inside one ``mapInPandas`` task, and the shards'
 results are averaged (weighted by rows) on the executors: one row per shard, merged in
 a tree. Only the averaged parameter vector reaches the driver, so a round is one Spark
 job, never one job per mini-batch. A task streams through its shard and runs the epochs
-on one chunk of rows after the other, so none holds a whole shard; more rows make more
-shards. With one shard and chunk this is plain mini-batch Adam.
+on one chunk of rows after the other, so none holds more than a chunk. More rows make more
+shards of the same size, so a round's time depends on the rows per core and not on the
+rows alone. With one shard and chunk this is plain mini-batch Adam.
 """
 
 from __future__ import annotations
@@ -38,10 +39,12 @@ ADAM_LR = 0.001
 ADAM_BETA1 = 0.9
 ADAM_BETA2 = 0.999
 ADAM_EPSILON = 1e-7
+#: Training computes in single precision, as the case model does; scoring in double.
+PRECISION = np.float32
 
-#: Rows that a task trains on at a time, rows from which on there are more shards, and
-#: vectors merged in one task.
-CHUNK_ROWS, SHARD_ROWS, MERGED = 65_536, 4_000_000, 16
+#: Rows that a task trains on at a time, most rows of a shard on average, and vectors
+#: merged in one task.
+CHUNK_ROWS, SHARD_ROWS, MERGED = 65_536, 32_768, 16
 TRAINED = "shard long, n long, step long, packed array<double>"
 
 
@@ -85,31 +88,47 @@ def predict_array(flat: np.ndarray, shapes: Sequence[tuple[int, int]], x: np.nda
     return h[:, 0]
 
 
+def _biased_layers(flat: np.ndarray, shapes: Sequence[tuple[int, int]]) -> list[np.ndarray]:
+    """Views of the flat parameter vector as one matrix per layer, whose last row is the bias."""
+    layers, at = [], 0
+    for a, b in shapes:
+        layers.append(flat[at : at + (a + 1) * b].reshape(a + 1, b))
+        at += (a + 1) * b
+    return layers
+
+
+def _biased_inputs(x: np.ndarray, dtype) -> np.ndarray:
+    """One column per row of ``x``, with a last input of 1 that the bias multiplies."""
+    return np.vstack([x.T, np.ones(len(x))]).astype(dtype)
+
+
+def _batch_space(shapes: Sequence[tuple[int, int]], size: int, dtype) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Arrays that batches of ``size`` rows reuse: each hidden layer's output and each layer's error."""
+    return [np.ones((b + 1, size), dtype) for _, b in shapes[:-1]], [np.empty((b, size), dtype) for _, b in shapes]
+
+
 def _backprop(
-    layers: list[tuple[np.ndarray, np.ndarray]],
-    grad_layers: list[tuple[np.ndarray, np.ndarray]],
+    layers: list[np.ndarray],
+    grad_layers: list[np.ndarray],
+    space: tuple[list[np.ndarray], list[np.ndarray]],
     x: np.ndarray,
     y: np.ndarray,
-) -> float:
-    """Fill ``grad_layers`` with the MSE gradient of one batch; return the loss."""
-    activations = [x]
-    h = x
-    last = len(layers) - 1
-    for i, (w, b) in enumerate(layers):
-        h = h @ w
-        h += b
-        if i < last:
-            np.maximum(h, 0.0, out=h)
-        activations.append(h)
-    err = activations[-1][:, 0] - y
-    delta = (2.0 / len(y)) * err[:, None]
-    for i in range(last, -1, -1):
-        gw, gb = grad_layers[i]
-        np.matmul(activations[i].T, delta, out=gw)
-        np.sum(delta, axis=0, out=gb)
-        if i > 0:
-            delta = (delta @ layers[i][0].T) * (activations[i] > 0)
-    return float(np.mean(err * err))
+) -> None:
+    """Fill ``grad_layers`` with the MSE gradient of one batch (see ``_biased_inputs``)."""
+    outputs, errors = space
+    inputs = [x, *outputs]
+    for layer, given, output in zip(layers, inputs, outputs, strict=False):
+        np.matmul(layer.T, given, out=output[:-1])
+        np.maximum(output, 0.0, out=output)
+    delta = np.matmul(layers[-1].T, inputs[-1], out=errors[-1])
+    delta -= y
+    delta *= 2.0 / len(y)
+    for i in range(len(layers) - 1, 0, -1):
+        np.matmul(inputs[i], delta.T, out=grad_layers[i])
+        delta = np.matmul(layers[i][:-1], delta, out=errors[i - 1])
+        # An output is 0 or more, so its sign is the slope of the ReLU.
+        delta *= np.sign(inputs[i], out=inputs[i])[:-1]
+    np.matmul(x, delta.T, out=grad_layers[0])
 
 
 def loss_gradient(
@@ -117,8 +136,9 @@ def loss_gradient(
 ) -> tuple[float, np.ndarray]:
     """Mean squared error of a batch and its gradient by back-propagation."""
     grad = np.zeros_like(flat)
-    loss = _backprop(unpack(flat, shapes), unpack(grad, shapes), x, y)
-    return loss, grad
+    space = _batch_space(shapes, len(y), flat.dtype)
+    _backprop(_biased_layers(flat, shapes), _biased_layers(grad, shapes), space, _biased_inputs(x, flat.dtype), y)
+    return float(np.mean((predict_array(flat, shapes, x) - y) ** 2)), grad
 
 
 @dataclass
@@ -146,29 +166,38 @@ def adam_epochs(
     batch_size: int,
     rng: np.random.Generator,
 ) -> AdamState:
-    """Run ``epochs`` of shuffled mini-batch Adam over (x, y)."""
-    params, m, v, step = state.params.copy(), state.m.copy(), state.v.copy(), state.step
-    grad = np.zeros_like(params)
-    layers, grad_layers = unpack(params, shapes), unpack(grad, shapes)
-    scratch = np.empty_like(params)
-    n = len(y)
+    """Run ``epochs`` of shuffled mini-batch Adam over (x, y), in single precision."""
+    params, step, n = state.params.astype(PRECISION), state.step, len(y)
+    # Both moments lack their factors (1 - beta), which the step size makes up for.
+    moments = np.stack([state.m / (1 - ADAM_BETA1), state.v / (1 - ADAM_BETA2)]).astype(PRECISION)
+    decay = np.array([[ADAM_BETA1], [ADAM_BETA2]], PRECISION)
+    powers, change = np.zeros_like(moments), np.empty_like(params)
+    (m, v), (grad, squared) = moments, powers
+    layers, grad_layers = _biased_layers(params, shapes), _biased_layers(grad, shapes)
+    spaces = {size: _batch_space(shapes, size, PRECISION) for size in {min(batch_size, n), n % batch_size} if size}
+    inputs, labels = _biased_inputs(x, PRECISION), y.astype(PRECISION)
     for _ in range(epochs):
         order = rng.permutation(n)
+        shuffled, wanted = inputs[:, order], labels[order]
         for start in range(0, n, batch_size):
-            idx = order[start : start + batch_size]
-            _backprop(layers, grad_layers, x[idx], y[idx])
+            batch = wanted[start : start + batch_size]
+            _backprop(layers, grad_layers, spaces[len(batch)], shuffled[:, start : start + batch_size], batch)
             step += 1
-            m *= ADAM_BETA1
-            m += (1 - ADAM_BETA1) * grad
-            v *= ADAM_BETA2
-            np.multiply(grad, grad, out=scratch)
-            scratch *= 1 - ADAM_BETA2
-            v += scratch
+            np.multiply(grad, grad, out=squared)
+            moments *= decay
+            moments += powers
             # params -= lr * m_hat / (sqrt(v_hat) + eps), with the bias corrections
-            np.sqrt(v / (1 - ADAM_BETA2**step), out=scratch)
-            scratch += ADAM_EPSILON
-            params -= (ADAM_LR / (1 - ADAM_BETA1**step)) * m / scratch
-    return AdamState(params, m, v, step)
+            root = math.sqrt((1 - ADAM_BETA2) / (1 - ADAM_BETA2**step))
+            np.sqrt(v, out=change)
+            change += ADAM_EPSILON / root
+            np.divide(m, change, out=change)
+            change *= ADAM_LR * (1 - ADAM_BETA1) / (1 - ADAM_BETA1**step) / root
+            params -= change
+            if step % 128 == 0:
+                # Moments of idle weights would fade into numbers that processors handle slowly.
+                moments[np.abs(moments) < 1e-30] = 0.0
+    m, v = moments.astype(np.float64)
+    return AdamState(params.astype(np.float64), m * (1 - ADAM_BETA1), v * (1 - ADAM_BETA2), step)
 
 
 def _features_matrix(pdf: pd.DataFrame, column: str) -> np.ndarray:
@@ -235,6 +264,11 @@ def _chunks(batches: Iterator[pd.DataFrame], rows: int) -> Iterator[pd.DataFrame
         yield pd.concat(held, ignore_index=True)
 
 
+def shard_count(rows: int, least: int) -> int:
+    """Shards for ``rows`` rows: ``least``, or more so that none has over ``SHARD_ROWS`` on average."""
+    return max(least, -(-rows // SHARD_ROWS))
+
+
 def _local_trainer(current, shapes, seed: int, round_no: int, epochs: int, batch_size: int):
     """The training function of one round; each partition holds one shard, in order."""
 
@@ -298,7 +332,7 @@ class NetworkRegressor:
         rows = df.select(*keys, F.col(self.features_col).alias("_x"), F.col(self.label_col).alias("_y"))
         # Shard i goes to partition i, in order; the lineage is cut once, so every round
         # trains all shards at once with a map-only pass over the checkpoint.
-        shards = max(self.shards, -(-rows.count() // SHARD_ROWS))
+        shards = shard_count(rows.count(), self.shards)
         shard = F.pmod(F.xxhash64(*[F.col(k) for k in keys], F.lit(self.seed)), F.lit(shards)).cast("int")
         placed = rows.withColumn("_shard", shard).repartitionById(shards, F.col("_shard"))
         sharded = placed.sortWithinPartitions(*keys).checkpoint()

@@ -67,6 +67,32 @@ def test_fit_repeats_exactly(spark):
     assert np.array_equal(a, b)
 
 
+def test_shards_keep_their_size_as_rows_grow():
+    assert mlp.shard_count(1000, 4) == 4
+    for rows in (1_000_000, 10_000_000):
+        assert rows / mlp.shard_count(rows, 4) <= 40_000
+
+
+def test_training_takes_the_steps_of_plain_adam():
+    shapes = mlp.layer_shapes(3, (8, 5))
+    rng = np.random.default_rng(4)
+    x, y = rng.random((70, 3)), rng.random(70)
+    params = mlp.glorot_init(shapes, 1)
+    start = mlp.AdamState(params, np.zeros_like(params), np.zeros_like(params), 0)
+    got = mlp.adam_epochs(start, shapes, x, y, 3, 32, np.random.default_rng(9))
+    m, v, step, order_rng = np.zeros_like(params), np.zeros_like(params), 0, np.random.default_rng(9)
+    for _ in range(3):
+        order = order_rng.permutation(70)
+        for rows in (order[:32], order[32:64], order[64:]):
+            step += 1
+            _, grad = mlp.loss_gradient(params, shapes, x[rows], y[rows])
+            m, v = 0.9 * m + 0.1 * grad, 0.999 * v + 0.001 * grad**2
+            params = params - 0.001 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-7)
+    assert got.step == 9
+    for ours, plain in ((got.params, params), (got.m, m), (got.v, v)):
+        assert np.allclose(ours, plain, rtol=1e-3, atol=1e-5)
+
+
 @pytest.mark.parametrize("n", [1, 4, 7, 100, 1001])
 def test_split_size_and_partition_independence(spark, n):
     df = spark.range(n).select(F.col("id").cast("string").alias("city"), F.lit("2020-01-01").alias("month_start"))
