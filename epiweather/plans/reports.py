@@ -7,6 +7,9 @@ fail the job.
 
 from __future__ import annotations
 
+from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +17,7 @@ from epiweather.functions import incidence_percent
 from epiweather.operators.keys import dense_keys
 from epiweather.operators.pivot import strict_cells, strict_pivot
 from epiweather.operators.scaling import zscore
-from epiweather.session import materialize
+from epiweather.session import materialize, work_dir
 
 Z_COLUMNS = {"cases": "cases_z", "temp_mean_c": "temp_mean_z", "precip_mm": "precip_z"}
 
@@ -24,6 +27,7 @@ PRECIP_WINDOW = ("2012-01-01", "2016-02-01")
 TEMP_WINDOW = ("2012-01-01", "2016-05-01")
 # Columns of one wide table; more cities go to further tables.
 MOST_COLUMNS = 1000
+GROUPS_AT_A_TIME = 8
 DEFAULT_CITY = "sao_tiberinho_da_serra"
 
 
@@ -139,28 +143,39 @@ def write_column_groups(
     Cities, by default those in ``cells``, are dealt to the groups in order of name. One
     group is written to ``path`` itself, several to a folder each below it; they join by
     ``month_start``, of which a group has those with a cell. Returns the groups' folders.
+
+    The cells are first stored by group, so that each group reads only its own; a few
+    groups are written at a time.
     """
+    spark = cells.sparkSession
     names = (cells if cities is None else cities).select("city").distinct()
     places = materialize(dense_keys(names, "place", [F.col("city")]), "city-columns")
     places = places.select("city", F.expr(f"(place - 1) div {max(1, most // len(values))}").alias("group"))
-    groups = (places.agg(F.max("group")).first()[0] or 0) + 1
+    columns = defaultdict(list)
+    for row in places.orderBy("city").collect():
+        columns[row["group"]].append(row["city"])
+    groups = max(len(columns), 1)
     folders = [path] if groups == 1 else [f"{path.rstrip('/')}/group-{group:05}" for group in range(groups)]
-    for group, folder in enumerate(folders):
-        own = places.where(F.col("group") == group).select("city")
-        keys = [row["city"] for row in own.orderBy("city").collect()]
-        wide = strict_pivot(cells.join(own, "city", "left_semi"), ["month_start"], "city", keys, values)
-        wide.write.mode("overwrite").parquet(folder)
+    stored = work_dir(spark, "grouped-cells")
+    grouped = cells.select("month_start", "city", *values).join(places, "city")
+    grouped.repartitionByRange("group", "month_start").write.partitionBy("group").parquet(stored)
+    schema = cells.select("month_start", "city", *values).schema
+
+    def write(group: int) -> None:
+        own = spark.read.schema(schema).parquet(f"{stored}/group={group}") if group in filled else cells.limit(0)
+        wide = strict_pivot(own, ["month_start"], "city", columns[group], values)
+        wide.write.mode("overwrite").parquet(folders[group])
+
+    filled = {row["group"] for row in spark.read.schema("group long").parquet(stored).distinct().collect()}
+    with ThreadPoolExecutor(GROUPS_AT_A_TIME) as writers:
+        list(writers.map(write, range(groups)))
     return folders
 
 
 def cases_weather_wide(cells: DataFrame, cities: DataFrame) -> DataFrame:
     """Per month, the scores of all ``cities`` side by side, NULL where a city has none."""
-    names = cities.select("city").distinct().agg(F.array_sort(F.collect_list("city")).alias("cities"))
-    months = cells.groupBy("month_start").agg(
-        F.map_from_entries(F.collect_list(F.struct("city", F.struct("cases_z", "weather_z")))).alias("scores")
-    )
-
-    def row_of(score: str):
-        return F.transform("cities", lambda city: F.try_element_at(F.col("scores"), city)[score]).alias(score)
-
-    return months.crossJoin(F.broadcast(names)).select("month_start", "cities", row_of("cases_z"), row_of("weather_z"))
+    names = materialize(cities.select("city").distinct(), "cities")
+    every = cells.select("month_start").distinct().crossJoin(names)
+    scores = every.join(cells, ["month_start", "city"], "left")
+    months = scores.groupBy("month_start").agg(F.array_sort(F.collect_list(F.struct("city", "cases_z", "weather_z"))).alias("row"))
+    return months.select("month_start", *(F.col(f"row.{c}").alias(name) for c, name in (("city", "cities"), ("cases_z", "cases_z"), ("weather_z", "weather_z"))))

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from epiweather import jobs
 from epiweather.operators.pivot import strict_cells, strict_pivot
+from epiweather.plans import reports as report_plans
+from epiweather.session import work_dir
 
 
 def test_approx_quantiles_are_within_one_percent_of_the_exact_rank(spark, data_root):
@@ -42,3 +44,31 @@ def test_correlations_lie_in_bounds(spark, data_root):
         assert r.months >= 3
         for v in (r.corr_precip, r.corr_temp):
             assert v is None or -1.0 <= v <= 1.0
+
+
+def _made_up_cells(spark, cities):
+    """Made-up cells of three months; every seventh is missing."""
+    cells = spark.range(3 * cities).where("id % 7 <> 3")
+    return cells.selectExpr(
+        "make_date(2020, cast(id % 3 as int) + 1, 1) month_start", "format_string('c%06d', id div 3) city",
+        "id cases", "id / 2D cases_z", "id / 4D weather_z",
+    )
+
+
+def test_each_column_group_reads_only_its_own_cells(spark, monkeypatch):
+    cells, read = _made_up_cells(spark, 9).localCheckpoint(), []
+    pivot = report_plans.strict_pivot
+    monkeypatch.setattr(report_plans, "strict_pivot", lambda df, *a: read.append(df) or pivot(df, *a))
+    groups = report_plans.write_column_groups(cells, ["cases"], work_dir(spark, "wide"), most=2)
+    assert len(groups) == 5 and sum(df.count() for df in read) == cells.count()
+    assert not any("Join" in df._jdf.queryExecution().analyzed().toString() for df in read)
+
+
+def test_side_by_side_scores_look_no_city_up_in_a_month(spark):
+    cells = _made_up_cells(spark, 40)
+    wide = report_plans.cases_weather_wide(cells, cells)
+    assert "try_element_at" not in wide._jdf.queryExecution().analyzed().toString()
+    want = {(r.month_start, r.city): (r.cases_z, r.weather_z) for r in cells.collect()}
+    for row in wide.collect():
+        assert row.cities == [f"c{k:06d}" for k in range(40)]
+        assert list(zip(row.cases_z, row.weather_z, strict=True)) == [want.get((row.month_start, c), (None, None)) for c in row.cities]
