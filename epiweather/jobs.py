@@ -506,10 +506,8 @@ def report_cases_by_city_wide(
     ``report_plans.write_column_groups``); the result joins the few months of all groups.
     """
     cells = materialize(report_cases_by_city(spark, tables_dir, location), "case-cells")
-    wide = cells.select("month_start").distinct()
-    for group in report_plans.write_column_groups(cells, ["cases"], out_dir or work_dir(spark, "cases-by-city-wide")):
-        wide = wide.join(spark.read.parquet(group), "month_start", "left")
-    return wide
+    groups = report_plans.write_column_groups(cells, ["cases"], out_dir or work_dir(spark, "cases-by-city-wide"))
+    return report_plans.joined_columns(materialize(cells.select("month_start").distinct(), "months"), groups)
 
 
 def report_cases_vs_precip(

@@ -172,6 +172,18 @@ def write_column_groups(
     return folders
 
 
+def joined_columns(months: DataFrame, folders: list[str]) -> DataFrame:
+    """The column groups in ``folders`` side by side, one row for each of ``months``.
+
+    Neighbours are joined in pairs, then the pairs, so that no column passes many joins.
+    """
+    tables = [months.join(months.sparkSession.read.parquet(folder), "month_start", "left") for folder in folders]
+    while len(tables) > 1:
+        pairs = [a.join(b, "month_start") for a, b in zip(tables[::2], tables[1::2], strict=False)]
+        tables = pairs + tables[2 * len(pairs) :]
+    return tables[0]
+
+
 def cases_weather_wide(cells: DataFrame, cities: DataFrame) -> DataFrame:
     """Per month, the scores of all ``cities`` side by side, NULL where a city has none."""
     names = materialize(cities.select("city").distinct(), "cities")

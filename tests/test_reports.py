@@ -62,6 +62,12 @@ def test_each_column_group_reads_only_its_own_cells(spark, monkeypatch):
     groups = report_plans.write_column_groups(cells, ["cases"], work_dir(spark, "wide"), most=2)
     assert len(groups) == 5 and sum(df.count() for df in read) == cells.count()
     assert not any("Join" in df._jdf.queryExecution().analyzed().toString() for df in read)
+    monkeypatch.undo()
+    wide = report_plans.joined_columns(cells.select("month_start").distinct(), groups)
+    assert wide.columns == ["month_start", *(f"c{k:06d}" for k in range(9))]
+    want = {(r.month_start, r.city): r.cases for r in cells.collect()}
+    for row in wide.collect():
+        assert [row[c] for c in wide.columns[1:]] == [want.get((row.month_start, c)) for c in wide.columns[1:]]
 
 
 def test_side_by_side_scores_look_no_city_up_in_a_month(spark):
