@@ -4,8 +4,8 @@ Fixed rules reject documents with few words or much repetition. Beyond them, eac
 signal below gets a cutoff per stratum (a language), taken from a fixed list. A
 cutoff may be used only if an exact binomial test on the labelled good documents
 shows that it rejects less than its share of ``risk``, so that all signals together
-reject less than ``risk`` of a stratum's good documents. The error probability is split
-over all strata and signals; within one, cutoffs are tested from the loosest on and
+reject less than ``risk`` of a stratum's good documents. Risk and error probability are
+split over the signals that find bad documents, the latter over all strata; within one, cutoffs are tested from the loosest on and
 testing stops at the first failure, so all conclusions hold together. A stratum with
 too few labels gets no cutoff and keeps what the fixed rules keep.
 
@@ -14,8 +14,6 @@ All steps are DataFrame expressions.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -92,10 +90,10 @@ def text_signals(docs: DataFrame) -> DataFrame:
     return repeated.select(*counts, F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"))
 
 
-def _chance(n: Column, rejected: Column, risk: float) -> Column:
+def _chance(n: Column, rejected: Column, risk: Column) -> Column:
     """Probability of at most ``rejected`` of ``n`` if each is rejected with ``risk``."""
-    odds = math.log(risk / (1 - risk))
-    first = F.struct((n * math.log(1 - risk)).alias("log"), F.exp(n * math.log(1 - risk)).alias("sum"))
+    odds = F.ln(risk / (1 - risk))
+    first = F.struct((n * F.ln(1 - risk)).alias("log"), F.exp(n * F.ln(1 - risk)).alias("sum"))
 
     def add(state: Column, k: Column) -> Column:
         log = state["log"] + F.ln((n - k + 1) / k) + odds
@@ -128,9 +126,12 @@ def certified_cutoffs(labelled: DataFrame, risk: float = 0.01, error: float = 0.
     )
     tests = Window.partitionBy(F.lit(0))
     looser = Window.partitionBy("stratum", "signal").orderBy("step").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    families = F.count_if(F.col("step") == 0).over(tests)
-    # Any signal may reject a document, so each has its share of the risk.
-    passed = _chance(F.col("n_good"), F.col("good_rejected"), risk / len(SIGNALS)) <= error / families
+    # Only signals that find some bad document, if only at their tightest cutoff, can be used.
+    # The good documents have no say in that, so these signals alone share risk and error.
+    useful = F.count_if((F.col("step") == len(CUTOFFS) - 1) & (F.col("bad_rejected") > 0))
+    share_of_risk = F.lit(risk) / F.greatest(useful.over(Window.partitionBy("stratum")), F.lit(1))
+    families = F.greatest(useful.over(tests), F.lit(1))
+    passed = _chance(F.col("n_good"), F.col("good_rejected"), share_of_risk) <= error / families
     return (
         tested.withColumn("passed", F.min(passed).over(looser))
         .where("passed AND bad_rejected > 0")
