@@ -153,13 +153,19 @@ class PhraseCounter:
         self.langs: list[int] = []
         self.words: dict[str, _Words] = {}
 
-    def _phrases(self, ids: np.ndarray, length: int, near: np.ndarray) -> list[bytes]:
+    def _phrases(self, ids: np.ndarray, length: int, near: np.ndarray) -> dict[bytes, int]:
+        """How often each phrase of ``length`` words stands in ``ids``."""
         n = len(ids) - length + 1
         if n <= 0:
-            return []
+            return {}
         whole = ids >= 0 if length == 1 else np.logical_and.reduce([near[k : n + k] for k in range(length - 1)])
         rows = np.stack([ids[k : n + k][whole] for k in range(length)], axis=1).astype(">u4")
-        return rows.view(f"V{4 * length}").ravel().tolist()
+        if length > 2:
+            return Counter(rows.view(f"V{4 * length}").ravel().tolist())
+        # One or two ids make one number, and numbers are sorted faster than bytes are hashed.
+        number = f"u{4 * length}"
+        found, counts = np.unique(rows.view(f">{number}").ravel().astype(number), return_counts=True)
+        return dict(zip(found.astype(f">{number}").view(f"V{4 * length}").tolist(), counts.tolist(), strict=True))
 
     def count(self, texts: dict[str, list[str]]) -> Iterator[pa.RecordBatch]:
         """Add texts by language; returns runs when memory is full."""
@@ -174,7 +180,7 @@ class PhraseCounter:
                 halves, at = np.array(self.halves, np.int64), np.flatnonzero(near)
                 near[at] = self.parts.has(halves[ids[at]] * _STEP + halves[ids[at + 1]])
             for length in self.lengths:
-                self.trie.add(Counter(self._phrases(ids, length, near)))
+                self.trie.add(self._phrases(ids, length, near))
         if self.known > KNOWN_WORDS:
             yield from self.runs(0)
             self._forget()
