@@ -547,7 +547,8 @@ def report_cases_weather_wide(
 
 
 def _model_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return model_plans.model_input_minmax(build_panel(spark, tables_dir))
+    """The scaled rows; ranges, ranks and counts all read one written panel, not the feeds again."""
+    return model_plans.model_input_minmax(materialize(build_panel(spark, tables_dir), "panel"))
 
 
 def model_input_minmax(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -120,6 +120,14 @@ def test_training_metrics_obey_their_laws(spark, data_root):
     assert metrics["test"].rows == math.ceil(0.15 * (metrics["train"].rows + metrics["test"].rows))
 
 
+def test_model_rows_come_from_one_written_panel(spark, golden):
+    """Ranges, split and counts read the panel several times, and never the feeds behind it."""
+    from epiweather import jobs
+
+    files = jobs.model_input_minmax(spark, golden).inputFiles()
+    assert files and not [name for name in files if golden in name]
+
+
 def test_training_streams_through_chunks_and_merges_in_a_tree(spark, monkeypatch):
     parts = [pd.DataFrame({"v": range(a, b)}) for a, b in ((0, 3), (3, 3), (3, 14), (14, 20))]
     chunks = [c["v"].tolist() for c in mlp._chunks(iter(parts), 8)]
