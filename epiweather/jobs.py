@@ -601,8 +601,8 @@ def case_model_training(
     The predictions of the test rows are written beside their labels.
     """
     csv_path = panel_csv_dir or work_dir(spark, "panel-csv")
-    write_panel_csv(build_panel(spark, tables_dir), csv_path)
-    scaled = model_plans.model_input_minmax(read_panel_csv(spark, csv_path))
+    monthly_panel(spark, tables_dir, csv_path)
+    scaled = model_plans.model_input_minmax(materialize(read_panel_csv(spark, csv_path), "panel-read"))
     rows, model = _fitted(spark, scaled, regressor)
     scored = model.transform(rows.filter(F.col("split") == "test")).select(
         "city", "month_start", "label", "prediction"
