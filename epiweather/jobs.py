@@ -621,7 +621,7 @@ def predict_unreported_months(
     ``model_dir`` and scored from there.
     """
     cases, climate = (materialize(df, "side") for df in _sides(spark, tables_dir))
-    panel = panel_plans.monthly_panel(cases, climate)
+    panel = materialize(panel_plans.monthly_panel(cases, climate), "panel")
     _, model = _fitted(spark, model_plans.model_input_minmax(panel), regressor)
     path = model_dir or work_dir(spark, "case-network")
     model.weights_frame(spark).write.mode("overwrite").parquet(f"{path}/weights")

@@ -126,8 +126,9 @@ def _backprop(
     for i in range(len(layers) - 1, 0, -1):
         np.matmul(inputs[i], delta.T, out=grad_layers[i])
         delta = np.matmul(layers[i][:-1], delta, out=errors[i - 1])
-        # An output is 0 or more, so its sign is the slope of the ReLU.
-        delta *= np.sign(inputs[i], out=inputs[i])[:-1]
+        # An output is 0 or more; cut at 1 and rounded up, it is the slope of the ReLU.
+        slope = np.minimum(inputs[i], 1.0, out=inputs[i])
+        delta *= np.ceil(slope, out=slope)[:-1]
     np.matmul(x, delta.T, out=grad_layers[0])
 
 
