@@ -164,6 +164,19 @@ def test_word_encoder_agrees_with_the_library():
     assert [np.frombuffer(x, "<u4").tolist() for x in encoder.encode([t.encode() for t in texts])] == want
 
 
+def test_words_are_remembered_without_capitals_and_marks_behind_them():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(path, encoding="utf-8") as file:
+        encoder = packing.WordEncoder(file.read())
+    texts = ["Foo. foo, FOO foo; fOO: foo! foo", "bar.. bar. ", ". a, , b.", "\u0416a. \u00c1b. q! [U]; <|endoftext|> A. b"]
+    want = [Tokenizer.from_file(path).encode(t, add_special_tokens=False).ids for t in texts]
+    assert [np.frombuffer(x, "<u4").tolist() for x in encoder.encode([texts[0].encode()])] == want[:1]
+    assert set(encoder.words) == {b"foo", b".", b",", b";", b":", b"!"}
+    assert [np.frombuffer(x, "<u4").tolist() for x in encoder.encode([t.encode() for t in texts])] == want
+
+
 def test_bounds_hold_for_the_best_packing():
     assert packing.bins_needed(np.array([6, 6, 6]), 10) == 3
     assert packing.bins_needed(np.array([4] * 5), 10) == 3
