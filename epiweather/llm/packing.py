@@ -21,6 +21,7 @@ from typing import AnyStr
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
@@ -29,9 +30,11 @@ from epiweather.session import materialize
 
 GROUP_ROWS = 20_000
 ROUNDS = 3
-#: Words, and parts of words, whose ids a worker remembers; half of them are kept until they
-#: are asked for again.
-_REMEMBERED = 300_000
+#: Words, and parts of words, whose ids a worker remembers; as many older ones are kept until
+#: they are asked for again. Most new parts are in new words, so few of them come back.
+_WORDS, _PARTS = 250_000, 50_000
+#: Bytes and number of texts that are encoded together, so that frequent words are looked up once.
+_TOGETHER = 4 << 20, 1024
 
 
 #: Words of ASCII and accented Latin letters, without apostrophes (which may start a
@@ -81,8 +84,8 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.words = _Known(self._new_words, _REMEMBERED // 2)
-        self.parts = _Known(self._new_parts, _REMEMBERED // 2)
+        self.words = _Known(self._new_words, _WORDS)
+        self.parts = _Known(self._new_parts, _PARTS)
         # How the vocabulary writes accented letters.
         written = {c: self.tokenizer.pre_tokenizer.pre_tokenize_str(c) for c in _ACCENTED} if self.tokenizer.pre_tokenizer else {}
         self.written = str.maketrans({c: x[0][0] for c, x in written.items() if len(x) == 1})
@@ -123,9 +126,13 @@ class WordEncoder:
         if self.by_parts:
             # Far fewer words differ without their capitals and the marks behind them.
             texts = [text if b"<|" in text else _CLAUSE_END.sub(rb" \g<0>", text.lower()) for text in texts]
-        lines = [text.split() for text in texts]
-        self.words.learn(set().union(*lines))
-        return [b"".join(map(self.words.__getitem__, words)) for words in lines]
+        # Words are looked up once for all texts; Arrow puts their ids in the place of each.
+        lines = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
+        coded = lines.flatten().dictionary_encode()
+        words = coded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
+        self.words.learn(set(words))
+        ids = pa.array(list(map(self.words.__getitem__, words)), pa.large_binary()).take(coded.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(lines.offsets, ids), pa.scalar(b"", pa.large_binary())).to_pylist()
 
 
 @lru_cache(maxsize=1)
@@ -133,12 +140,19 @@ def _encoder(definition: str) -> WordEncoder:
     return WordEncoder(definition)
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    size, most = _TOGETHER
+    for batch in batches:
+        rows = min(most, batch.num_rows * size // max(batch.nbytes, 1)) or 1
+        yield from (batch.slice(at, rows) for at in range(0, batch.num_rows, rows))
+
+
 def _pieces(definition: str, capacity: int, end_id: int):
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(definition)
-        for part in (batch.slice(at, 256) for batch in batches for at in range(0, batch.num_rows, 256)):
+        for part in _slices(batches):
             rows, piece, start, ids = [], [], [], []
             texts = [text or b"" for text in part.column(1).cast(pa.binary()).to_pylist()]
             for row, encoded in enumerate(encoder.encode(texts)):

@@ -177,6 +177,18 @@ def test_words_are_remembered_without_capitals_and_marks_behind_them():
     assert [np.frombuffer(x, "<u4").tolist() for x in encoder.encode([t.encode() for t in texts])] == want
 
 
+def test_repeated_words_are_looked_up_once_for_all_texts(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(path, encoding="utf-8") as file:
+        encoder = packing.WordEncoder(file.read())
+    texts = ["the rain and the river " * 50, "", " \x0b the river\x1c rises\n", "rain"]
+    asked = []
+    monkeypatch.setattr(encoder.words, "__getitem__", lambda word: asked.append(word) or encoder.words.get(word), raising=False)
+    got = encoder.encode([text.encode() for text in texts])
+    assert got == [np.array(encoder.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes() for text in texts]
+    assert len(asked) == len(set(asked))
+
+
 def test_bounds_hold_for_the_best_packing():
     assert packing.bins_needed(np.array([6, 6, 6]), 10) == 3
     assert packing.bins_needed(np.array([4] * 5), 10) == 3
