@@ -16,6 +16,7 @@ micro-batch computes the same months again.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType
@@ -65,6 +66,19 @@ CLIMATE = StructType(
 )
 PANEL = StructType([f for f in schemas.PANEL.fields if f.name != "month_start"] + [schemas.PANEL["month_start"]])
 
+#: Columns of the case feed that the tables are made from.
+CASE_COLUMNS = [
+    "report_id",
+    "source_file",
+    "week_start",
+    "epi_week",
+    "locality_id",
+    "cases",
+    "model_version",
+    "population",
+    "fetched_at",
+]
+
 TABLE_SCHEMAS = {"weekly": WEEKLY, "monthly_cases": MONTHLY_CASES, "climate": CLIMATE, "panel": PANEL}
 
 
@@ -102,6 +116,15 @@ class FeedUpserter:
         self.keep_panel = keep_panel
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        # Each table would otherwise read the landed files of both feeds again. The rows
+        # wait on the executors' disks, so they take no memory from the tasks.
+        batch.persist(StorageLevel.DISK_ONLY)
+        try:
+            self.upsert(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def upsert(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         # Two streams may share the state; each counts its own micro-batches.
         mark = f"{'panel' if self.keep_panel else 'cases'}-{batch_id}"
@@ -124,7 +147,7 @@ class FeedUpserter:
         return read_state(spark, self.state_dir, name).filter(F.col("month_start").isin(list(months)))
 
     def upsert_cases(self, spark: SparkSession, rows: DataFrame, mark: str) -> set:
-        raw = rows.select(*[f.name for f in schemas.CASE_REPORTS.fields])
+        raw = rows.select(*CASE_COLUMNS)
         rejected = case_plans.quarantine_bad_case_rows(raw, self.places)
         # One folder per micro-batch: a replayed batch rewrites its own folder.
         rejected.write.mode("overwrite").parquet(table_dir(self.state_dir, f"quarantine/batch={mark}"))
@@ -179,8 +202,11 @@ def climate_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger:
 
 def run_upserts(stream: DataFrame, handler: FeedUpserter, checkpoint_dir: str) -> None:
     """Process everything available now, then stop; a later run resumes from the checkpoint."""
+    # A micro-batch's plan ends where the handler begins, so columns have to be left out here.
+    used = {"_feed", *CASE_COLUMNS, *schemas.CLIMATE_READINGS.names}
     query = (
-        stream.writeStream.foreachBatch(handler)
+        stream.select(*[c for c in stream.columns if c in used])
+        .writeStream.foreachBatch(handler)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()

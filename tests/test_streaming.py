@@ -126,3 +126,21 @@ def test_quarantine_stream_is_exactly_once(spark):
         (7, "unknown_city"),
         (8, "bad_week_start"),
     ]
+
+
+def test_rows_of_a_micro_batch_are_read_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for rows in batches:
+            read.add(rows.num_rows)
+            yield rows
+
+    cases = spark.createDataFrame(WAVE_1 + WAVE_2, schemas.CASE_REPORTS).selectExpr("*", "'cases' AS _feed")
+    climate = spark.createDataFrame(CLIMATE_1, schemas.CLIMATE_READINGS).selectExpr("*", "'climate' AS _feed")
+    both = cases.unionByName(climate, allowMissingColumns=True)
+    state = work_dir(spark, "state")
+    streams.create_state_tables(spark, state)
+    streams.FeedUpserter(_places(spark), state, keep_panel=True)(both.mapInArrow(counted, both.schema), 0)
+    assert read.value == len(WAVE_1 + WAVE_2 + CLIMATE_1)
+    assert [(r.city, r.cases) for r in streams.read_state(spark, state, "panel").collect()] == [("alfa_sul", 21)]
