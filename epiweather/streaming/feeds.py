@@ -17,7 +17,7 @@ micro-batch computes the same months again.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType
 
@@ -132,16 +132,18 @@ class FeedUpserter:
         if "week_start" in batch.columns:
             touched |= self.upsert_cases(spark, batch.filter(F.col("_feed") == "cases"), mark)
         if "measured_on" in batch.columns:
-            touched |= self.add_climate(spark, batch.filter(F.col("_feed") == "climate"), mark)
+            touched |= self.add_climate(batch.filter(F.col("_feed") == "climate"), mark)
         if self.keep_panel and touched:
             self.refresh_panel(spark, sorted(touched))
 
-    def _add(self, spark: SparkSession, name: str, rows: DataFrame, mark: str) -> set:
+    def _add(self, name: str, rows: DataFrame, mark: str) -> set:
         """Store a micro-batch's rows; return their months (bounded by the calendar)."""
         rows = rows.withColumn("batch", F.lit(mark)).select(*TABLE_SCHEMAS[name].names)
+        # The write itself notes the months, so that no row is read back for them.
+        added = Observation()
+        rows = rows.observe(added, F.collect_set("month_start").alias("months"))
         _overwrite_partitions(rows, table_dir(self.state_dir, name))
-        added = read_state(spark, self.state_dir, name).filter(F.col("batch") == mark)
-        return {r[0] for r in added.select("month_start").distinct().collect()}
+        return set(added.get["months"])
 
     def _of_months(self, spark: SparkSession, name: str, months: set | list) -> DataFrame:
         return read_state(spark, self.state_dir, name).filter(F.col("month_start").isin(list(months)))
@@ -152,7 +154,7 @@ class FeedUpserter:
         # One folder per micro-batch: a replayed batch rewrites its own folder.
         rejected.write.mode("overwrite").parquet(table_dir(self.state_dir, f"quarantine/batch={mark}"))
         latest = case_plans.latest_weekly_reports(case_plans.scan_case_reports(raw, self.places))
-        months = self._add(spark, "weekly", latest.withColumn("month_start", month_start("week_start")), mark)
+        months = self._add("weekly", latest.withColumn("month_start", month_start("week_start")), mark)
         if months:
             current = latest_per_key(
                 self._of_months(spark, "weekly", months),
@@ -164,9 +166,9 @@ class FeedUpserter:
             _overwrite_partitions(monthly, table_dir(self.state_dir, "monthly_cases"))
         return months
 
-    def add_climate(self, spark: SparkSession, lines: DataFrame, mark: str) -> set:
+    def add_climate(self, lines: DataFrame, mark: str) -> set:
         raw = lines.select(*[f.name for f in schemas.CLIMATE_READINGS.fields])
-        return self._add(spark, "climate", climate_plans.latest_complete_climate(raw, self.places), mark)
+        return self._add("climate", climate_plans.latest_complete_climate(raw, self.places), mark)
 
     def refresh_panel(self, spark: SparkSession, months: list) -> None:
         climate = latest_per_key(

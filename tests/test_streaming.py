@@ -144,3 +144,28 @@ def test_rows_of_a_micro_batch_are_read_once(spark):
     streams.FeedUpserter(_places(spark), state, keep_panel=True)(both.mapInArrow(counted, both.schema), 0)
     assert read.value == len(WAVE_1 + WAVE_2 + CLIMATE_1)
     assert [(r.city, r.cases) for r in streams.read_state(spark, state, "panel").collect()] == [("alfa_sul", 21)]
+
+
+def test_months_of_a_micro_batch_are_known_without_reading_its_table(spark, monkeypatch):
+    state = work_dir(spark, "state")
+    streams.create_state_tables(spark, state)
+    handler = streams.FeedUpserter(_places(spark), state, keep_panel=True)
+    monkeypatch.setattr(streams, "read_state", None)
+
+    def months(rows):
+        return handler.add_climate(spark.createDataFrame(rows, schemas.CLIMATE_READINGS), "panel-0")
+
+    unusable = [("clima/gama_clima.csv", 2, "2020-01-31", "1", "1", "1", "1", "1", None, T1)]
+    unusable += [("clima/beta_clima.csv", 2, "2020-01-31", None, "1", "1", "1", "1", None, T1)]
+    assert months(CLIMATE_1 + CLIMATE_2 + CLIMATE_2 + unusable) == {dt.date(2020, 1, 1), dt.date(2020, 2, 1)}
+    assert months(unusable) == months([]) == set()
+
+
+def test_micro_batches_without_usable_rows_change_nothing(spark):
+    cases_in, climate_in, state = work_dir(spark, "cases"), work_dir(spark, "climate"), work_dir(spark, "state")
+    places = _places(spark)
+    _land(spark, WAVE_1, schemas.CASE_REPORTS, cases_in)
+    _land(spark, CLIMATE_1, schemas.CLIMATE_READINGS, climate_in)
+    first = _sorted(streams.stream_monthly_panel(spark, cases_in, climate_in, places, state))
+    _land(spark, [case_row(7, "gama", "2020-01-05", 3, 10.0), case_row(8, "beta", None, 3, 10.0)], schemas.CASE_REPORTS, cases_in)
+    assert len(first) == 1 and _sorted(streams.stream_monthly_panel(spark, cases_in, climate_in, places, state)) == first
