Find frequent pairs by their hashes before spelling phrases out (op12_collocations)

Symptom: Shuffled data grew faster than the texts, with a power of 1.28 from 51,282 to 256,410 documents.
Evidence: On the larger table the pairs of words took 733 of 1,133 MB of shuffle and 481 of 1,160 task seconds. Tens of millions of pairs were sent and added up as text, and 73,100 of them were frequent.
Fix: Send and add up hashes of pairs, which take 375 MB, and count frequent pairs exactly in the pass that counts longer phrases. Rare pairs that pass by an equal hash are dropped there, so results stay the same.
Effect: at 0.6 GB of input CPU 1437 -> 1101 s, shuffle 1.38 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 2.00 -> 2.00 GB, longest task 50 -> 31 s, peak JVM execution memory of a task 470 -> 403 MB; at 6 GB of input CPU 18779 -> 12929 s, shuffle 23.27 -> 21.58 GB, spill 0.00 -> 0.00 GB, read 19.00 -> 18.99 GB, longest task 184 -> 178 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 0.6 GB of input CPU 515 -> 373 s, shuffle 0.25 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 185 -> 141 MB.

@@ -2,13 +2,14 @@
 
 Texts are lower-cased (A-Z) and cut at ``.,;:!?`` and line ends; within these pieces
 words are what spaces and tabs separate. All phrases of up to five words are counted
-over all documents, in three passes: words, pairs, and longer phrases. A phrase cannot
-be frequent if a part of it is not, so each pass skips what the one before found rare.
-
-Every task counts in a trie of word ids. Its leaves are hash tables; one that grows too
-large bursts into one table for each next word. When the trie is full, its largest
-subtrees are written out as sorted runs, one row for each partition of first words. The
-runs of all tasks meet in their partition and are added up there.
+over all documents. A phrase cannot be frequent if a part of it is not, so each of three
+passes skips what the one before found rare: the first counts words, the second hashes of
+pairs, and the third phrases. Most pairs are rare, and their hashes are shorter than they.
+
+Every task counts words and phrases in a trie of word ids. Its leaves are hash tables;
+one that grows too large bursts into one table for each next word. When the trie is full,
+its largest subtrees are written out as sorted runs, one row for each partition of first
+words. The runs of all tasks meet in their partition and are added up there.
 """
 
 from __future__ import annotations
@@ -38,6 +39,7 @@ FILTER_BITS, SHARES = 2**28, 64
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz.........")
 _HALF, _STEP = 2**31 - 1, 1_000_003
 _RUN = "part long, lang string, phrases string, counts array<long>"
+_PAIRS = "part long, hashes array<int>, counts array<int>"
 
 
 @dataclass
@@ -60,13 +62,15 @@ class FrequentParts:
         return self.cells.item(place >> 6) >> (place & 63) & 1 > 0
 
     @classmethod
-    def of(cls, frequent: DataFrame) -> FrequentParts:
-        """The filter of ``frequent`` words and pairs (``lang``, ``phrase``)."""
+    def of(cls, words: DataFrame, pairs: DataFrame | None = None) -> FrequentParts:
+        """The filter of frequent ``words`` (``lang``, ``phrase``) and of ``pairs`` (``place``)."""
+        frequent = words.select(F.xxhash64("lang", "phrase").bitwiseAND(_HALF).alias("place"))
+        if pairs is not None:
+            frequent = frequent.unionByName(pairs)
         bits = 2**16
         while bits < min(FILTER_BITS, 32 * frequent.count()):
             bits *= 2
-        halves = F.transform(F.split("phrase", " "), lambda word: F.xxhash64("lang", word).bitwiseAND(_HALF))
-        place = F.aggregate(halves, F.lit(0).cast("long"), lambda before, half: before * _STEP + half).bitwiseAND(bits - 1)
+        place = F.col("place").bitwiseAND(bits - 1)
         set_bits = frequent.select(place.alias("place")).selectExpr("place >> 6 AS cell", "shiftleft(1L, CAST(place & 63 AS INT)) AS bit")
         found = set_bits.groupBy("cell").agg(F.bit_or("bit").alias("bits")).toArrow()
         cells = np.zeros(bits // 64, np.uint64)
@@ -167,18 +171,43 @@ class PhraseCounter:
         found, counts = np.unique(rows.view(f">{number}").ravel().astype(number), return_counts=True)
         return dict(zip(found.astype(f">{number}").view(f"V{4 * length}").tolist(), counts.tolist(), strict=True))
 
+    def _ids(self, lang: str, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The words' ids, and where a pair begins that is not known to be rare."""
+        words = "\n".join(texts).encode().translate(_LOWER).replace(b".", b" . ").split()
+        if lang not in self.words:
+            self.words[lang] = _Words(lang, self)
+        ids = np.fromiter(map(self.words[lang].__getitem__, words), np.int64, len(words))
+        return ids, (ids[:-1] >= 0) & (ids[1:] >= 0)
+
+    def _hashes(self, ids: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Hashes of the pairs that begin ``at`` these places."""
+        halves = np.array(self.halves, np.int64)
+        return halves[ids[at]] * _STEP + halves[ids[at + 1]]
+
+    def pairs(self, texts: dict[str, list[str]]) -> Iterator[pa.RecordBatch]:
+        """How often the hash of each pair stands in the texts, a row for each partition."""
+        found = [np.zeros(0, np.int64)]
+        for lang, some in texts.items():
+            ids, near = self._ids(lang, some)
+            found.append(self._hashes(ids, np.flatnonzero(near)))
+        hashes = np.concatenate(found)
+        # The lower bits depend on both words, so a frequent first word spreads over all partitions.
+        hashes, counts = np.unique(hashes % PARTITIONS << 31 | hashes // PARTITIONS & _HALF, return_counts=True)
+        part = hashes >> 31
+        starts = np.flatnonzero(np.diff(part, prepend=-1))
+        ends = pa.array([*starts, len(part)], pa.int32())
+        lists = (pa.ListArray.from_arrays(ends, pa.array(x.astype(np.int32))) for x in (hashes & _HALF, counts))
+        yield pa.RecordBatch.from_arrays([pa.array(part[starts]), *lists], ["part", "hashes", "counts"])
+        if self.known > KNOWN_WORDS:
+            self._forget()
+
     def count(self, texts: dict[str, list[str]]) -> Iterator[pa.RecordBatch]:
         """Add texts by language; returns runs when memory is full."""
         for lang, some in texts.items():
-            words = "\n".join(some).encode().translate(_LOWER).replace(b".", b" . ").split()
-            if lang not in self.words:
-                self.words[lang] = _Words(lang, self)
-            known = self.words[lang]
-            ids = np.fromiter(map(known.__getitem__, words), np.int64, len(words))
-            near = (ids[:-1] >= 0) & (ids[1:] >= 0)
-            if max(self.lengths) > 2 and self.parts is not None:
-                halves, at = np.array(self.halves, np.int64), np.flatnonzero(near)
-                near[at] = self.parts.has(halves[ids[at]] * _STEP + halves[ids[at + 1]])
+            ids, near = self._ids(lang, some)
+            if max(self.lengths) > 1 and self.parts is not None:
+                at = np.flatnonzero(near)
+                near[at] = self.parts.has(self._hashes(ids, at))
             for length in self.lengths:
                 self.trie.add(self._phrases(ids, length, near))
         if self.known > KNOWN_WORDS:
@@ -214,6 +243,37 @@ class PhraseCounter:
             yield pa.RecordBatch.from_pydict(columns)
 
 
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, list[str]]]:
+    """Texts by language, about ``BLOCK`` characters at a time."""
+    held, size = defaultdict(list), 0
+    for part in (batch.slice(at, 256) for batch in batches for at in range(0, batch.num_rows, 256)):
+        for lang, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True):
+            held[lang].append(text)
+            size += len(text)
+            if size > BLOCK:
+                yield held
+                held, size = defaultdict(list), 0
+    yield held
+
+
+def frequent_pairs(texts: DataFrame, words: FrequentParts, least: int) -> DataFrame:
+    """The ``place`` in a filter of every pair that is found ``least`` times.
+
+    Pairs with equal hashes are counted together. So a rare pair may pass, but a frequent
+    one is never missed.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counter = PhraseCounter((2,), words)
+        for block in _blocks(batches):
+            yield from counter.pairs(block)
+
+    runs = texts.select("lang", "text").mapInArrow(run, _PAIRS).repartition("part")
+    each = runs.select("part", F.explode(F.arrays_zip("hashes", "counts")).alias("pair")).select("part", "pair.*")
+    counted = each.groupBy("part", "hashes").agg(F.sum("counts").alias("n")).where(F.col("n") >= least)
+    return counted.select((F.col("hashes").cast("long") * PARTITIONS + F.col("part")).alias("place"))
+
+
 def phrase_counts(texts: DataFrame, lengths: tuple[int, ...], parts: FrequentParts | None = None) -> DataFrame:
     """How often each phrase of the given ``lengths`` occurs per ``lang``.
 
@@ -222,15 +282,9 @@ def phrase_counts(texts: DataFrame, lengths: tuple[int, ...], parts: FrequentPar
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter, held, size = PhraseCounter(lengths, parts), defaultdict(list), 0
-        for part in (batch.slice(at, 256) for batch in batches for at in range(0, batch.num_rows, 256)):
-            for lang, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True):
-                held[lang].append(text)
-                size += len(text)
-                if size > BLOCK:
-                    yield from counter.count(held)
-                    held, size = defaultdict(list), 0
-        yield from counter.count(held)
+        counter = PhraseCounter(lengths, parts)
+        for block in _blocks(batches):
+            yield from counter.count(block)
         yield from counter.runs(0)
 
     runs = texts.select("lang", "text").mapInArrow(run, _RUN).repartition("part")
@@ -291,10 +345,9 @@ def collocations(docs: DataFrame, least: int = 100, top: int = 2000, share: int
     words = materialize(phrase_counts(texts, (1,)), "word-counts")
     totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
     frequent = words.where(enough)
-    pairs = materialize(phrase_counts(texts, (2,), FrequentParts.of(frequent)).where(enough), "pair-counts")
-    frequent = frequent.unionByName(pairs)
-    longer = phrase_counts(texts, tuple(range(3, LONGEST + 1)), FrequentParts.of(frequent)).where(enough)
-    frequent = frequent.unionByName(materialize(longer, "phrase-counts"))
+    pairs = materialize(frequent_pairs(texts, FrequentParts.of(frequent), least), "pair-places")
+    phrases = phrase_counts(texts, tuple(range(2, LONGEST + 1)), FrequentParts.of(frequent, pairs)).where(enough)
+    frequent = frequent.unionByName(materialize(phrases, "phrase-counts"))
     candidates = materialize(_scored(frequent, totals), "candidates")
     own = candidates.join(_inside_longer(candidates), ["lang", "phrase"], "left").where(
         F.col("longer").isNull() | (100 * F.col("longer") < share * F.col("a"))

@@ -16,7 +16,7 @@ from epiweather.llm import jobs, phrases
 from epiweather.llm.byte_pairs import decode_ids, encode_texts
 from epiweather.llm.manifest import merkle_manifest
 from epiweather.llm.memory import Remembered
-from epiweather.llm.phrases import PhraseTrie, collocations
+from epiweather.llm.phrases import FrequentParts, PhraseTrie, collocations
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -110,6 +110,20 @@ def test_collocations_match_a_plain_count(spark):
     assert collocations(docs.limit(0)).count() == 0
 
 
+def test_no_frequent_pair_is_missed_and_rare_ones_are_not_spelled_out(spark):
+    # Made-up texts: one first word with many successors, frequent and rare ones.
+    rows = [("the w%d the x%d. the" % (k % 7, k), lang) for k in range(140) for lang in ("en", "de")]
+    texts = spark.createDataFrame(rows, "text string, lang string").repartition(3)
+    words = phrases.phrase_counts(texts, (1,)).where("n >= 20")
+    pairs = phrases.frequent_pairs(texts, FrequentParts.of(words), 20)
+    # "the w0" to "the w6" and "w0 the" to "w6 the", in two languages.
+    assert pairs.distinct().count() == pairs.count() == 28
+    parts = FrequentParts.of(words, pairs)
+    found = {(r.lang, r.phrase): r.n for r in phrases.phrase_counts(texts, (2,), parts).collect()}
+    assert found == {(lang, p): 20 for lang in ("en", "de") for k in range(7) for p in (f"the w{k}", f"w{k} the")}
+    assert phrases.frequent_pairs(texts.limit(0), FrequentParts.of(words), 20).count() == 0
+
+
 def test_the_trie_bursts_and_gives_up_whole_subtrees(monkeypatch):
     monkeypatch.setattr(phrases, "BURST", 5)
     rng, trie, want = random.Random(4), PhraseTrie(), Counter()
